@@ -1,0 +1,7 @@
+"""DuckDB statements that state what some queries return.
+
+They run over views named after the input tables and serve as independent
+formulations in the tests (for example ``ASOF JOIN`` instead of a carried
+window)."""
+
+ORACLE_SQL: dict[str, str] = {}
