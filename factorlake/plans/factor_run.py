@@ -61,10 +61,14 @@ def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
 
 def compute_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
     """Registered factors with their declared inputs: price factors over the
-    lookback window, book-to-market from the latest P/B up to ``as_of``."""
+    lookback window, book-to-market from the latest P/B up to ``as_of``.
+    Every universe symbol gets a row per factor, NULL when it has no input."""
     frames = price_factor_values(inp, as_of)
-    frames["book_to_market"] = book_to_market(inp.metrics, as_of).join(inp.universe, "symbol", "left_semi")
-    return frames
+    frames["book_to_market"] = book_to_market(inp.metrics, as_of)
+    d = date_lit(as_of)
+    return {name: inp.universe.join(df.select("symbol", "value"), "symbol", "left")
+            .select("symbol", d.alias("date"), "value")
+            for name, df in frames.items()}
 
 
 @dataclass
