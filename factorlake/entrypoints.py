@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.functions.dates import as_date, date_lit, normalize_symbols
+from factorlake.functions.dates import as_date, date_lit, days_before, normalize_symbols
 from factorlake.functions.labels import market_cap_label, rsi_label, value_label
 from factorlake.operators import cross_section, quality, reports, technical, value
 from factorlake.operators.custom import LAST_CLOSE_FACTOR
@@ -37,6 +37,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> ResearchInputs:
     return ResearchInputs(spark, data_dir)
 
 
+def _window_prices(inp: ResearchInputs, as_of, lookback_days: int = technical.LOOKBACK_DAYS):
+    """Clean prices of the factor lookback window ending at ``as_of``."""
+    return inp.prices_between(days_before(as_of, lookback_days), as_of)
+
+
 def _warehouse(spark: SparkSession, warehouse: str | None, label: str) -> str:
     return warehouse or fresh_dir(spark, label)
 
@@ -88,7 +93,7 @@ def date_dimension(spark, data_dir):
 
 
 def price_history(spark, data_dir, symbols=None, start=None, end=None):
-    return prices.price_history(_inputs(spark, data_dir).prices, symbols, start, end)
+    return prices.price_history(_inputs(spark, data_dir).prices_between(None, end), symbols, start, end)
 
 
 def daily_price_changes(spark, data_dir):
@@ -211,7 +216,7 @@ def append_new_market_metrics(spark, data_dir, start=None, end=None, existing: D
 
 def market_metrics_on_date(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None):
     inp = _inputs(spark, data_dir)
-    m = inp.metrics.where(F.col("date") == date_lit(as_of))
+    m = inp.metrics_between(as_of, as_of).where(F.col("date") == date_lit(as_of))
     syms = normalize_symbols(symbols)
     if syms is not None:
         m = m.where(F.col("symbol").isin(syms))
@@ -228,7 +233,8 @@ def market_cap_category(spark, data_dir):
 def recent_market_metrics(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None, n=15):
     inp = _inputs(spark, data_dir)
     d = date_lit(as_of)
-    m = inp.metrics.where((F.col("date") >= F.date_sub(d, 30)) & (F.col("date") <= d))
+    m = (inp.metrics_between(days_before(as_of, 30), as_of)
+         .where((F.col("date") >= F.date_sub(d, 30)) & (F.col("date") <= d)))
     syms = normalize_symbols(symbols)
     if syms is not None:
         m = m.where(F.col("symbol").isin(syms))
@@ -253,34 +259,34 @@ def monthly_pe(spark, data_dir):
 
 
 def latest_pb(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return value.latest_pb(_inputs(spark, data_dir).metrics, as_of)
+    return value.latest_pb(_inputs(spark, data_dir).metrics_between(None, as_of), as_of)
 
 
 # ------------------------------------------------------------- factors
 
 def momentum_12_1(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return technical.price_factor(_inputs(spark, data_dir).prices, "momentum_12_1", as_of)
+    return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "momentum_12_1", as_of)
 
 
 def rsi_14(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return technical.price_factor(_inputs(spark, data_dir).prices, "rsi_14", as_of)
+    return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "rsi_14", as_of)
 
 
 def rsi_14_simple(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return technical.price_factor(_inputs(spark, data_dir).prices, "rsi_14_simple", as_of)
+    return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "rsi_14_simple", as_of)
 
 
 def rsi_14_sma(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return technical.price_factor(_inputs(spark, data_dir).prices, "rsi_14_sma", as_of)
+    return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "rsi_14_sma", as_of)
 
 
 def book_to_market(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return value.book_to_market(_inputs(spark, data_dir).metrics, as_of)
+    return value.book_to_market(_inputs(spark, data_dir).metrics_between(None, as_of), as_of)
 
 
 def book_to_market_fundamental(spark, data_dir, as_of=DEFAULT_AS_OF):
     inp = _inputs(spark, data_dir)
-    return value.book_to_market_fundamental(inp.prices, inp.filings, as_of)
+    return value.book_to_market_fundamental(inp.prices_between(as_of, as_of), inp.filings, as_of)
 
 
 def gross_profitability(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -288,12 +294,12 @@ def gross_profitability(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 
 def last_value_factor(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return value.last_value_factor(_inputs(spark, data_dir).prices, as_of)
+    return value.last_value_factor(_inputs(spark, data_dir).prices_between(None, as_of), as_of)
 
 
 def custom_factor(spark, data_dir, factor=LAST_CLOSE_FACTOR, as_of=DEFAULT_AS_OF):
     inp = _inputs(spark, data_dir)
-    panel = inp.prices.where(F.col("date") <= date_lit(as_of))
+    panel = inp.prices_between(None, as_of).where(F.col("date") <= date_lit(as_of))
     return factor.apply(panel, as_date(as_of))
 
 
@@ -331,14 +337,14 @@ def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):
 
 def rsi_signal(spark, data_dir, as_of=DEFAULT_AS_OF):
     inp = _inputs(spark, data_dir)
-    rsi = technical.price_factor(inp.prices, "rsi_14", as_of).select("symbol", F.col("value").alias("rsi"))
+    rsi = technical.price_factor(_window_prices(inp, as_of), "rsi_14", as_of).select("symbol", F.col("value").alias("rsi"))
     out = inp.universe.join(rsi, "symbol", "left")
     return out.select("symbol", "rsi", rsi_label(F.col("rsi")).alias("label"))
 
 
 def value_style(spark, data_dir, as_of=DEFAULT_AS_OF):
     inp = _inputs(spark, data_dir)
-    bm = value.book_to_market(inp.metrics, as_of).select("symbol", F.col("value").alias("book_to_market"))
+    bm = value.book_to_market(inp.metrics_between(None, as_of), as_of).select("symbol", F.col("value").alias("book_to_market"))
     out = inp.universe.join(bm, "symbol", "left")
     return out.select("symbol", "book_to_market", value_label(F.col("book_to_market")).alias("label"))
 

@@ -34,6 +34,15 @@ def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value).strip())
 
 
+def date_key_of(value) -> int:
+    """A date (or ISO string) as its YYYYMMDD integer key."""
+    return int(as_date(value).strftime("%Y%m%d"))
+
+
+def days_before(value, days: int) -> _dt.date:
+    return as_date(value) - _dt.timedelta(days=days)
+
+
 def date_lit(value) -> Column:
     return F.lit(as_date(value))
 

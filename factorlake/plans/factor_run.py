@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.functions.dates import date_lit
+from factorlake.functions.dates import date_lit, days_before
 from factorlake.functions.numeric import is_finite, is_infinite, is_missing
 from factorlake.operators.cross_section import standardize, with_sector
 from factorlake.operators.technical import (LOOKBACK_DAYS, PRICE_FACTORS, price_window_arrays,
@@ -48,14 +48,16 @@ def price_factor_values(inp: ResearchInputs, as_of, names=("momentum_12_1", "rsi
                         lookback_days: int = LOOKBACK_DAYS) -> dict[str, DataFrame]:
     """Per factor name, (symbol, date, value) for universe symbols with rows
     in the lookback window.  The window arrays are shared by all factors."""
-    arrays = price_window_arrays(inp.prices, as_of, lookback_days).join(inp.universe, "symbol", "left_semi")
+    window = inp.prices_between(days_before(as_of, lookback_days), as_of)
+    arrays = price_window_arrays(window, as_of, lookback_days).join(inp.universe, "symbol", "left_semi")
     return {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value")) for n in names}
 
 
 def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
     """The three daily factors as (symbol, date, value), values possibly NULL."""
     frames = price_factor_values(inp, as_of)
-    frames["book_to_market"] = book_to_market_on_date(inp.metrics, as_of).join(inp.universe, "symbol", "left_semi")
+    frames["book_to_market"] = (book_to_market_on_date(inp.metrics_between(as_of, as_of), as_of)
+                                .join(inp.universe, "symbol", "left_semi"))
     return frames
 
 
@@ -64,7 +66,7 @@ def compute_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
     lookback window, book-to-market from the latest P/B up to ``as_of``.
     Every universe symbol gets a row per factor, NULL when it has no input."""
     frames = price_factor_values(inp, as_of)
-    frames["book_to_market"] = book_to_market(inp.metrics, as_of)
+    frames["book_to_market"] = book_to_market(inp.metrics_between(None, as_of), as_of)
     d = date_lit(as_of)
     return {name: inp.universe.join(df.select("symbol", "value"), "symbol", "left")
             .select("symbol", d.alias("date"), "value")
@@ -206,13 +208,13 @@ def evaluation_points(prices: DataFrame, universe: DataFrame, start, end,
 
 def backfill_frames(inp: ResearchInputs, start, end) -> dict[str, DataFrame]:
     lo, hi = date_lit(start), date_lit(end)
-    prices = inp.prices.where((F.col("date") >= F.date_sub(lo, LOOKBACK_DAYS)) & (F.col("date") <= hi))
-    points = evaluation_points(inp.prices, inp.universe, start, end)
+    prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end)
+    points = evaluation_points(inp.prices_between(None, end), inp.universe, start, end)
     arrays = rolling_price_arrays(prices, points)
     frames = {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value"))
               for n in ("momentum_12_1", "rsi_14")}
     # Metrics rows exist only on clean price dates, so they are trading dates.
-    pb = inp.metrics.where(F.col("date").between(lo, hi)).join(inp.universe, "symbol", "left_semi")
+    pb = inp.metrics_between(start, end).where(F.col("date").between(lo, hi)).join(inp.universe, "symbol", "left_semi")
     frames["book_to_market"] = pb.select(
         "symbol", "date", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("value"))
     return frames

@@ -11,6 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorlake.functions.dates import date_key_of
 
 from factorlake.operators.fundamentals import financial_ratios, ttm_financials
 from factorlake.operators.valuation import market_metrics
@@ -44,6 +47,19 @@ class ResearchInputs:
         """Clean daily prices: one row per symbol and trading day."""
         return clean_prices(self.price_feed, self.companies)
 
+    def prices_between(self, start=None, end=None) -> DataFrame:
+        """Clean prices dated in [start, end] (either bound optional).
+
+        The bounds are applied to the feed's ``date_key`` before the merge,
+        so they reach the Parquet scan as pushed filters and skip row groups
+        outside the window."""
+        feed = self.price_feed
+        if start is not None:
+            feed = feed.where(F.col("date_key") >= date_key_of(start))
+        if end is not None:
+            feed = feed.where(F.col("date_key") <= date_key_of(end))
+        return clean_prices(feed, self.companies)
+
     @cached_property
     def filings(self) -> DataFrame:
         """Clean filings: one row per filing with a valid period type."""
@@ -62,6 +78,13 @@ class ResearchInputs:
         """Daily valuation metrics of every clean price row."""
         return market_metrics(self.prices, self.filings, self.ratios, self.ttm)
 
+    def metrics_between(self, start=None, end=None) -> DataFrame:
+        """Valuation metrics of the clean price rows dated in [start, end].
+
+        Only the price side is bounded; filings and TTM records keep their
+        whole history, since the latest public one may be old."""
+        return market_metrics(self.prices_between(start, end), self.filings, self.ratios, self.ttm)
+
     @cached_property
     def universe(self) -> DataFrame:
         return active_universe(self.companies)

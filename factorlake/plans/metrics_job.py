@@ -19,7 +19,7 @@ from factorlake.plans.sinks import append_rows, table_exists
 def new_market_metrics(inp: ResearchInputs, existing: DataFrame | None, start=None, end=None) -> DataFrame:
     """Metrics rows for clean prices in [start, end] whose (symbol, date) is
     not in ``existing``; filings are never bounded below (no age limit)."""
-    prices = inp.prices
+    prices = inp.prices_between(start, end)
     if start is not None:
         prices = prices.where(F.col("date") >= date_lit(start))
     if end is not None:

@@ -44,6 +44,12 @@ def merge_load_batch(batch: DataFrame, landing_path: str, staging_path: str) ->
         new_partitions = recomputed.select(*STAGING_COLUMNS)
     frozen = new_partitions.checkpoint(eager=True)
     replace_partitions(frozen, staging_path, ["date"])
+    # A date whose keys all came from a load rejected in this batch has no
+    # rows left; dynamic overwrite skips it, so it is overwritten as empty.
+    emptied = dates.join(frozen.select("date").distinct(), "date", "left_anti").collect()
+    empty = spark.createDataFrame([], frozen.drop("date").schema)
+    for row in emptied:
+        empty.write.mode("overwrite").parquet(f"{staging_path}/date={row.date.isoformat()}")
 
 
 def rejected_loads(landing_path: str, spark: SparkSession) -> DataFrame:
