@@ -21,7 +21,7 @@ from factorlake.operators.fundamentals import latest_quarter as _latest_quarter
 from factorlake.operators.valuation import attach_fundamentals, quarterly_side, ttm_side
 from factorlake.plans import audited_load, factor_run, metrics_job, publish, report_job
 from factorlake.plans.inputs import ResearchInputs
-from factorlake.plans.sinks import upsert_rows
+from factorlake.plans.sinks import by_partition, upsert_rows
 from factorlake.session import fresh_dir, shared_dir
 from factorlake.sources import calendar, companies, filings, prices, sql
 from factorlake.sources.factor_loads import STAGING_COLUMNS, STAGING_KEY, finite_factor_values as _finite
@@ -329,10 +329,10 @@ def backfill_factors(spark, data_dir, start=None, end=None):
 def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'history_panel')}/factor_history_panel"
-    factor_run.factor_history_panel(inp, start, end).write.mode("overwrite").partitionBy("date").parquet(path)
-    return spark.read.parquet(path).select(
-        "symbol", "date", "factor_name", "raw_value", "z_score", "percentile_rank",
-        "sector_z_score", "sector_percentile_rank")
+    panel = factor_run.factor_history_panel(inp, start, end).checkpoint(eager=True)
+    by_partition(panel, ["date"]).write.mode("overwrite").partitionBy("date").parquet(path)
+    return panel.select("symbol", "date", "factor_name", "raw_value", "z_score", "percentile_rank",
+                        "sector_z_score", "sector_percentile_rank")
 
 
 def rsi_signal(spark, data_dir, as_of=DEFAULT_AS_OF):

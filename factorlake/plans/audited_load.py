@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factorlake.plans.inputs import ResearchInputs
+from factorlake.plans.sinks import by_partition
 from factorlake.sources.prices import CLEAN_PRICE_COLUMNS, clean_prices, unknown_company_deliveries
 
 AUDIT_COLUMNS = ["rows_read", "rows_loaded", "rows_invalid", "status"]
@@ -33,7 +34,7 @@ def price_issue_rows(prices: DataFrame) -> DataFrame:
 
 def write_clean_prices(prices: DataFrame, path: str) -> None:
     """Write the clean price table partitioned by date (full replace)."""
-    (prices.select(*CLEAN_PRICE_COLUMNS).repartition("date")
+    (by_partition(prices.select(*CLEAN_PRICE_COLUMNS), ["date"])
      .write.mode("overwrite").partitionBy("date").parquet(path))
 
 

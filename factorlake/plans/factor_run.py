@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from factorlake.functions.dates import date_lit, days_before
 from factorlake.functions.numeric import is_finite, is_infinite, is_missing
 from factorlake.operators.cross_section import standardize, with_sector
-from factorlake.operators.technical import (LOOKBACK_DAYS, PRICE_FACTORS, price_window_arrays,
-                                            rolling_price_arrays)
+from factorlake.operators.rolling import rolling_price_factors
+from factorlake.operators.technical import LOOKBACK_DAYS, PRICE_FACTORS, price_window_arrays
 from factorlake.operators.value import book_to_market, book_to_market_on_date
 from factorlake.plans.inputs import ResearchInputs
 from factorlake.plans.sinks import append_rows, upsert_rows
@@ -206,29 +206,24 @@ def evaluation_points(prices: DataFrame, universe: DataFrame, start, end,
     return days.join(trading, "date", "left_semi")
 
 
-def backfill_frames(inp: ResearchInputs, start, end) -> dict[str, DataFrame]:
+def backfill_book_to_market(inp: ResearchInputs, start, end) -> DataFrame:
+    """1 / P/B of each universe symbol's metrics row on every date in range
+    (metrics rows exist only on clean price dates, so on trading dates)."""
     lo, hi = date_lit(start), date_lit(end)
-    prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end)
-    points = evaluation_points(inp.prices_between(None, end), inp.universe, start, end)
-    arrays = rolling_price_arrays(prices, points)
-    frames = {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value"))
-              for n in ("momentum_12_1", "rsi_14")}
-    # Metrics rows exist only on clean price dates, so they are trading dates.
     pb = inp.metrics_between(start, end).where(F.col("date").between(lo, hi)).join(inp.universe, "symbol", "left_semi")
-    frames["book_to_market"] = pb.select(
-        "symbol", "date", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("value"))
-    return frames
+    return pb.select("symbol", "date", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("value"))
 
 
 def backfill_factors(inp: ResearchInputs, start=None, end=None) -> DataFrame:
     """Daily-run rows for every trading date in [start, end] (the whole price
-    history when omitted), in one pass."""
+    history when omitted), in one pass: the price factors of all dates come
+    from one grouped pass per symbol, stacked with ``unpivot``."""
     start, end = _range_or_history(inp, start, end)
-    frames = backfill_frames(inp, start, end)
-    out = None
-    for name, df in frames.items():
-        long = _long(df, name)
-        out = long if out is None else out.unionByName(long)
+    prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end).join(inp.universe, "symbol", "left_semi")
+    points = evaluation_points(inp.prices_between(None, end), inp.universe, start, end)
+    rolled = rolling_price_factors(prices, points).unpivot(
+        ["symbol", "date"], ["momentum_12_1", "rsi_14"], "factor_name", "factor_value")
+    out = rolled.unionByName(_long(backfill_book_to_market(inp, start, end), "book_to_market"))
     return finite_rows(out)
 
 

@@ -21,6 +21,15 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Hash-distribute rows on the partition columns so that each partition
+    value is written by exactly one task (one file per value).  The count is
+    explicit: adaptive execution would otherwise coalesce a small shuffle
+    into a single task that writes every partition folder serially."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_by)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
@@ -50,16 +59,17 @@ def append_rows(df: DataFrame, path: str, partition_by=None) -> None:
     if table_exists(spark, path):
         existing = spark.read.parquet(path).columns
         df = df.select(*existing)
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # One writing task per partition value: one file per partition.
+        by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite).
     With no rows, nothing is replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -84,7 +94,7 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
     assert set(partition_by) <= set(keys), "partition columns must be part of the key"
     check_unique(batch, keys)
     if not table_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        by_partition(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     existing = spark.read.parquet(path).select(*batch.columns)
     touched = batch.select(*partition_by).distinct()
