@@ -2,16 +2,12 @@
 
 A factor value at date ``d`` depends on the symbol's clean prices dated from
 ``d - lookback_days`` to ``d``, by position: rows with NULL prices still count.
-The window is gathered into one date-sorted array per (symbol, d) and the
-factors are Column expressions over that array, so
-
-* a single-date run groups the window once per symbol, and
-* a backfill builds the same arrays with a range-framed window over the
-  whole history (see :func:`rolling_price_arrays`),
-
-and both feed identical expressions: a backfilled date equals the single-date
-run by construction.  The arrays are bounded by the lookback (about 270 rows
-for 378 days), never by the length of a symbol's history.
+For a single date the window is gathered into one date-sorted array per
+symbol and the factors are Column expressions over that array, bounded by
+the lookback (about 270 rows for 378 days), never by the length of a
+symbol's history.  A backfill over many dates uses the grouped pass in
+:mod:`factorlake.operators.rolling`, which repeats this arithmetic in the
+same order.
 
 Wilder's RSI is a recurrence, which no window aggregate computes; it is a fold
 (``aggregate``) over the array of price changes.
@@ -45,23 +41,6 @@ def price_window_arrays(prices: DataFrame, as_of, lookback_days: int = LOOKBACK_
             .select("symbol", d.alias("date"), "window"))
 
 
-def rolling_price_arrays(prices: DataFrame, points: DataFrame,
-                         lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """(symbol, date, window) for every evaluation point (symbol, date).
-
-    Points need not be trading days of the symbol: marker rows are unioned
-    into the price stream and a range frame of ``lookback_days`` calendar days
-    collects the real rows before each marker.
-    """
-    real = prices.select("symbol", "date", _price_struct().alias("_v"))
-    marks = points.select("symbol", "date", F.lit(None).cast(real.schema["_v"].dataType).alias("_v"))
-    stream = real.withColumn("_mark", F.lit(False)).unionByName(marks.withColumn("_mark", F.lit(True)))
-    w = (Window.partitionBy("symbol").orderBy(F.unix_date(F.col("date")))
-         .rangeBetween(-lookback_days, 0))
-    return (stream.select("symbol", "date", "_mark", F.collect_list("_v").over(w).alias("window"))
-            .where(F.col("_mark")).drop("_mark"))
-
-
 def _price_at(window: Column, pos: Column) -> Column:
     return F.element_at(window, pos).getField("p")
 

@@ -126,3 +126,27 @@ def test_publish_replaces_only_its_date(spark, odd_dir):
     before = spark.read.parquet(f"{folder}/fact_daily_factors").count()
     ep.publish_daily_factors(spark, odd_dir, as_of=dates[0], warehouse=folder)
     assert spark.read.parquet(f"{folder}/fact_daily_factors").count() == before
+
+
+def test_load_rejected_by_a_later_batch_is_removed_everywhere(spark):
+    # Made-up deliveries in two files: load 1 first looks clean, then its
+    # second file brings a different value for a key it already set.
+    base = fresh_dir(spark, "late-conflict-test")
+    schema = ("load_id bigint, symbol string, trade_date date, factor_name string, factor_value double, "
+              "calculated_at timestamp_ntz")
+    at = dt.datetime(2025, 1, 5, 18)
+    d1, d2, d3 = dt.date(2025, 1, 2), dt.date(2025, 1, 3), dt.date(2025, 1, 4)
+    spark.createDataFrame([(1, "AAA", d1, "rsi_14", 1.0, at), (1, "BBB", d2, "rsi_14", 2.0, at)],
+                          schema).coalesce(1).write.parquet(f"{base}/loads/part=1")
+    import time
+    time.sleep(1.1)
+    spark.createDataFrame([(1, "AAA", d1, "rsi_14", 5.0, at), (2, "CCC", d3, "rsi_14", 3.0, at)],
+                          schema).coalesce(1).write.parquet(f"{base}/loads/part=2")
+    src = f"{base}/loads"
+    q = start_factor_load_stream(spark, src, f"{base}/landing", f"{base}/staging", f"{base}/ck",
+                                 max_files_per_trigger=1)
+    q.awaitTermination()
+    got = rows(spark.read.parquet(f"{base}/staging"), ["symbol", "date", "factor_value", "load_id"])
+    assert [(r.symbol, r.factor_value, r.load_id) for r in got] == [("CCC", 3.0, 2)]
+    batch = staged_factor_values(spark.read.parquet(src).drop("part"))
+    assert rows(batch, ["symbol", "factor_value"]) == [("CCC", 3.0)]
