@@ -46,8 +46,9 @@ def build_session(master: str | None = None, app_name: str = "factorlake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint directory, registered on the context.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    when neither is set (local runs and tests) a private folder is created.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    When neither is set, a private folder is created for a local master
+    (single-machine runs and tests); a cluster must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="factorlake-checkpoints-")
     sc.setCheckpointDir(local)
     return local
