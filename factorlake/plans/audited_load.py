@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from factorlake.plans.inputs import ResearchInputs
 from factorlake.plans.sinks import by_partition
-from factorlake.sources.prices import CLEAN_PRICE_COLUMNS, clean_prices, unknown_company_deliveries
+from factorlake.sources.prices import (CLEAN_PRICE_COLUMNS, clean_prices, keyed_feed, latest_deliveries,
+                                      unknown_company_deliveries)
 
 AUDIT_COLUMNS = ["rows_read", "rows_loaded", "rows_invalid", "status"]
 
@@ -65,10 +66,14 @@ def unknown_company_count(inp: ResearchInputs) -> int:
 
 def load_daily_prices(inp: ResearchInputs, table_path: str) -> tuple[DataFrame, int]:
     """Write the clean daily price table (partitioned by date) and return it
-    with the number of deliveries dropped for an unknown company.  The table
-    depends only on the set of deliveries, so reruns and replays give the
-    same table."""
-    dropped = unknown_company_count(inp)
-    frozen = inp.prices.select(*CLEAN_PRICE_COLUMNS).checkpoint(eager=True)
+    with the number of deliveries dropped for an unknown company.  The drops
+    are counted in the same scan of the feed that builds the table.  The
+    table depends only on the set of deliveries, so reruns and replays give
+    the same table."""
+    dropped = Observation("unknown_company")
+    keyed = keyed_feed(inp.price_feed, inp.companies).observe(
+        dropped, F.count_if(F.col("symbol").isNull()).alias("dropped"))
+    clean = latest_deliveries(keyed.where(F.col("symbol").isNotNull()))
+    frozen = clean.select(*CLEAN_PRICE_COLUMNS).checkpoint(eager=True)
     write_clean_prices(frozen, table_path)
-    return frozen, dropped
+    return frozen, int(dropped.get.get("dropped", 0))

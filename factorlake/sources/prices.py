@@ -42,7 +42,17 @@ def clean_prices(price_feed: DataFrame, companies: DataFrame) -> DataFrame:
     :func:`unknown_company_deliveries`).  The result does not depend on the
     order or repetition of deliveries.
     """
-    keyed = price_feed.join(company_symbols(companies), "company_key", "inner")
+    return latest_deliveries(price_feed.join(company_symbols(companies), "company_key", "inner"))
+
+
+def keyed_feed(price_feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """Feed rows with the symbol of their company version; NULL symbol when
+    the company_key has no version (those rows are dropped by the merge)."""
+    return price_feed.join(company_symbols(companies), "company_key", "left")
+
+
+def latest_deliveries(keyed: DataFrame) -> DataFrame:
+    """The merge step of :func:`clean_prices` over feed rows carrying a symbol."""
     latest = (keyed.groupBy("symbol", "date_key")
               .agg(F.max(F.struct("loaded_at", "price_key", *[c for c in _PAYLOAD if c != "date_key"]))
                    .alias("w")))

@@ -55,3 +55,16 @@ def test_history_panel_standardizes_the_backfill(spark, odd_dir):
     assert np.allclose(m["z_score"], m["z"], atol=1e-9)
     assert np.allclose(m["percentile_rank"], m["r"], atol=1e-12)
     assert panel["sector_z_score"].notna().all()
+
+
+def test_deliveries_of_unknown_companies_are_counted_and_dropped(spark, small_dir):
+    from factorlake.plans.audited_load import load_daily_prices
+    folder = fresh_dir(spark, "unknown-company")
+    inp = ResearchInputs(spark, small_dir)
+    # Made-up deliveries for a company key with no version.
+    stray = inp.price_feed.limit(3).withColumn("company_key", F.lit(-1).cast("bigint"))
+    inp.price_feed.unionByName(stray).write.parquet(f"{folder}/price_feed.parquet")
+    inp.companies.write.parquet(f"{folder}/company_versions.parquet")
+    table, dropped = load_daily_prices(ResearchInputs(spark, folder), f"{folder}/clean")
+    assert dropped == 3
+    assert sorted(table.collect()) == sorted(inp.prices.collect())
