@@ -31,7 +31,7 @@ WINDOW g AS (PARTITION BY date, factor_name)
 
 STANDARDIZE_FACTORS_SQL = over_staging(STANDARDIZED_SQL, finite=FINITE_STAGING_SQL)
 
-SECTOR_NEUTRALIZE_SQL = over_staging("""
+SECTOR_SCORES_SQL = """
 SELECT symbol, date, factor_name, sector,
        CASE WHEN count(*) OVER g > 1 AND stddev_samp(raw_value) OVER g > 0
             THEN (raw_value - avg(raw_value) OVER g) / stddev_samp(raw_value) OVER g ELSE 0.0 END
@@ -41,7 +41,9 @@ SELECT symbol, date, factor_name, sector,
          AS sector_percentile_rank
 FROM sectored
 WINDOW g AS (PARTITION BY date, factor_name, sector)
-""", finite=FINITE_STAGING_SQL, sectored=SECTOR_OF_ROW_SQL)
+"""
+
+SECTOR_NEUTRALIZE_SQL = over_staging(SECTOR_SCORES_SQL, finite=FINITE_STAGING_SQL, sectored=SECTOR_OF_ROW_SQL)
 
 MONTHLY_FACTOR_ROLLUP_SQL = over_staging("""
 SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, factor_name, count(*) AS days,

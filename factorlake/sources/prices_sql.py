@@ -97,3 +97,11 @@ SELECT (SELECT count(*) FROM price_feed) AS rows_read,
        'SUCCESS' AS status
 FROM clean_prices
 """)
+
+# The newest five rows of the first symbol of the current universe.
+RECENT_PRICES_SQL = over_clean_prices("""
+SELECT date, open_price, high_price, low_price, close_price, adj_close, volume
+FROM clean_prices
+WHERE symbol = (SELECT min(upper(trim(symbol))) FROM company_versions WHERE is_current)
+ORDER BY date DESC LIMIT 5
+""")

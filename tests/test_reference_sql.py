@@ -83,6 +83,9 @@ CASES = {
     "compute_factors": (ep.compute_factors, factor_run_sql.COMPUTE_FACTORS_SQL),
     "daily_factor_run": (ep.daily_factor_run, factor_run_sql.DAILY_FACTOR_RUN_SQL),
     "log_factor_run": (ep.log_factor_run, factor_run_sql.LOG_FACTOR_RUN_SQL),
+    "backfill_factors": (ep.backfill_factors, factor_run_sql.BACKFILL_FACTORS_SQL),
+    "factor_history_panel": (ep.factor_history_panel, factor_run_sql.FACTOR_HISTORY_PANEL_SQL),
+    "recent_prices": (ep.recent_prices, prices_sql.RECENT_PRICES_SQL),
     "factor_report": (ep.factor_report, report_job_sql.FACTOR_REPORT_SQL),
     "export_factor_csv": (ep.export_factor_csv, report_job_sql.EXPORT_FACTOR_CSV_SQL),
     "cross_factor_screen": (ep.cross_factor_screen, report_job_sql.CROSS_FACTOR_SCREEN_SQL),
