@@ -137,7 +137,8 @@ def price_summary(spark, data_dir):
 def audited_price_load(spark, data_dir, warehouse=None):
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "audited_load")
-    return audited_load.audited_price_load(inp, f"{base}/clean_prices", f"{base}/price_issues")
+    return audited_load.audited_price_load(inp, f"{base}/clean_prices", f"{base}/price_issues",
+                                           f"{base}/load_audit")
 
 
 # ------------------------------------------------------------- filings

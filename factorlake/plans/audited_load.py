@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factorlake.plans.inputs import ResearchInputs
-from factorlake.plans.sinks import by_partition
+from factorlake.plans.sinks import append_rows, by_partition
 from factorlake.sources.prices import (CLEAN_PRICE_COLUMNS, clean_prices, keyed_feed, latest_deliveries,
                                       unknown_company_deliveries)
 
@@ -39,9 +39,11 @@ def write_clean_prices(prices: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
-def audited_price_load(inp: ResearchInputs, table_path: str, issues_path: str) -> DataFrame:
-    """Load prices with stage counts; returns one audit row.  An empty feed
-    succeeds with 0 loaded and writes nothing."""
+def audited_price_load(inp: ResearchInputs, table_path: str, issues_path: str,
+                       audit_path: str | None = None) -> DataFrame:
+    """Load prices with stage counts; returns one audit row, also appended to
+    ``audit_path`` with the run's metadata when given.  An empty feed
+    succeeds with 0 loaded and writes no table."""
     spark = inp.spark
     feed_obs = Observation("feed")
     feed = inp.price_feed.observe(feed_obs, F.count(F.lit(1)).alias("rows_read"))
@@ -55,8 +57,13 @@ def audited_price_load(inp: ResearchInputs, table_path: str, issues_path: str) -
     if loaded > 0:
         write_clean_prices(frozen, table_path)
         price_issue_rows(frozen).write.mode("append").parquet(issues_path)
-    return spark.createDataFrame([(int(read), int(loaded), int(invalid), "SUCCESS")],
-                                 "rows_read bigint, rows_loaded bigint, rows_invalid bigint, status string")
+    audit = spark.createDataFrame([(int(read), int(loaded), int(invalid), "SUCCESS")],
+                                  "rows_read bigint, rows_loaded bigint, rows_invalid bigint, status string")
+    if audit_path:
+        meta = F.create_map(F.lit("source"), F.lit(inp.data_dir), F.lit("table"), F.lit(table_path))
+        append_rows(audit.select("*", meta.alias("metadata"), F.localtimestamp().alias("run_timestamp")),
+                    audit_path)
+    return audit
 
 
 def unknown_company_count(inp: ResearchInputs) -> int:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlake.functions.columns import json_payload_columns
 from factorlake.session import shared_dir
 
 
@@ -54,8 +55,10 @@ def create_table_if_absent(spark: SparkSession, path: str, schema, partition_by=
 
 
 def append_rows(df: DataFrame, path: str, partition_by=None) -> None:
-    """Append rows by column name, aligned to the existing table's columns."""
+    """Append rows by column name, aligned to the existing table's columns;
+    payload columns (metadata, raw data, error details) are stored as JSON."""
     spark = df.sparkSession
+    df = json_payload_columns(df)
     if table_exists(spark, path):
         existing = spark.read.parquet(path).columns
         df = df.select(*existing)

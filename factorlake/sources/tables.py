@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorlake.functions.columns import normalize_columns
+
 # The raw inputs of the equity research job.
 INPUT_TABLES = (
     "company_versions",
@@ -27,5 +29,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table by name from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table by name from ``data_dir``, with lower-case
+    column names and decimals read as doubles."""
+    return normalize_columns(spark.read.parquet(table_path(data_dir, name)))

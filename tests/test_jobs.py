@@ -68,3 +68,16 @@ def test_deliveries_of_unknown_companies_are_counted_and_dropped(spark, small_di
     table, dropped = load_daily_prices(ResearchInputs(spark, folder), f"{folder}/clean")
     assert dropped == 3
     assert sorted(table.collect()) == sorted(inp.prices.collect())
+
+
+def test_audited_load_appends_one_audit_row_per_run(spark, small_dir):
+    import json
+    folder = fresh_dir(spark, "audit")
+    inp = ResearchInputs(spark, small_dir)
+    for _ in range(2):
+        audited_price_load(inp, f"{folder}/clean", f"{folder}/issues", f"{folder}/audit")
+    audit = spark.read.parquet(f"{folder}/audit").collect()
+    assert len(audit) == 2
+    assert json.loads(audit[0].metadata)["source"] == small_dir
+    issues = spark.read.parquet(f"{folder}/issues").count()
+    assert issues == 2 * audit[0].rows_invalid
