@@ -58,20 +58,24 @@ def _staged_day(inp: ResearchInputs, as_of):
 # ------------------------------------------------------------- companies
 
 def active_universe(spark, data_dir):
+    """Symbols with a current company version, whatever the date."""
     return companies.active_universe(_inputs(spark, data_dir).companies)
 
 
 def universe_as_of(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The company version valid on ``as_of`` for each symbol."""
     return companies.universe_as_of(_inputs(spark, data_dir).companies, as_of)
 
 
 def company_counts(spark, data_dir):
+    """Distinct company keys overall and current, and distinct current symbols."""
     return companies.company_counts(_inputs(spark, data_dir).companies)
 
 
 # ------------------------------------------------------------- prices
 
 def load_daily_prices(spark, data_dir, warehouse=None):
+    """Write the clean daily price table (latest delivery per symbol and day) and return it."""
     inp = _inputs(spark, data_dir)
     path = _warehouse(spark, warehouse, "clean_prices")
     df, _dropped = audited_load.load_daily_prices(inp, path)
@@ -79,6 +83,7 @@ def load_daily_prices(spark, data_dir, warehouse=None):
 
 
 def star_join_prices(spark, data_dir):
+    """Clean prices with company name, sector and calendar attributes."""
     inp = _inputs(spark, data_dir)
     cal = calendar.date_dimension_covering(inp.prices)
     # The calendar holds one row per day of the price span: a bounded broadcast.
@@ -89,27 +94,33 @@ def star_join_prices(spark, data_dir):
 
 
 def date_dimension(spark, data_dir):
+    """Calendar rows covering the span of the clean prices."""
     return calendar.date_dimension_covering(_inputs(spark, data_dir).prices)
 
 
 def price_history(spark, data_dir, symbols=None, start=None, end=None):
+    """Clean prices of some symbols over an inclusive range, with the daily change percent."""
     return prices.price_history(_inputs(spark, data_dir).prices_between(None, end), symbols, start, end)
 
 
 def daily_price_changes(spark, data_dir):
+    """Change and percent change against each symbol's previous trading row."""
     return prices.daily_price_changes(_inputs(spark, data_dir).prices).select(
         "symbol", "date", "change_amount", "change_percent")
 
 
 def forward_filled_prices(spark, data_dir):
+    """Adjusted closes with gaps filled from the symbol's last known value."""
     return prices.forward_filled_prices(_inputs(spark, data_dir).prices)
 
 
 def latest_n_per_symbol(spark, data_dir, n=5):
+    """Each symbol's ``n`` most recent price rows, ranked newest first."""
     return prices.latest_n_per_symbol(_inputs(spark, data_dir).prices, n)
 
 
 def recent_prices(spark, data_dir, symbol=None, n=5):
+    """The newest ``n`` prices of one symbol (the first universe symbol by default)."""
     inp = _inputs(spark, data_dir)
     if symbol is not None:
         return prices.recent_prices(inp.prices, symbol, n)
@@ -119,22 +130,27 @@ def recent_prices(spark, data_dir, symbol=None, n=5):
 
 
 def price_coverage(spark, data_dir):
+    """Per symbol: rows, first and last date, span and coverage percent."""
     return quality.price_coverage(_inputs(spark, data_dir).prices)
 
 
 def history_sufficiency(spark, data_dir, min_rows=253):
+    """Overall date range and whether every symbol has enough rows for momentum."""
     return quality.history_sufficiency(_inputs(spark, data_dir).prices, min_rows)
 
 
 def price_quality_audit(spark, data_dir):
+    """Symbols with missing adjusted closes, missing volumes or zero volumes."""
     return quality.price_quality_audit(_inputs(spark, data_dir).prices)
 
 
 def price_summary(spark, data_dir):
+    """Per symbol: date count, date range and adjusted-close range and mean."""
     return quality.price_summary(_inputs(spark, data_dir).prices)
 
 
 def audited_price_load(spark, data_dir, warehouse=None):
+    """Load the clean price table with stage counts, issue rows and an audit row."""
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "audited_load")
     return audited_load.audited_price_load(inp, f"{base}/clean_prices", f"{base}/price_issues",
@@ -144,6 +160,7 @@ def audited_price_load(spark, data_dir, warehouse=None):
 # ------------------------------------------------------------- filings
 
 def load_filings(spark, data_dir, warehouse=None):
+    """Write the clean filings table (rejected filings kept aside) and return it."""
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "clean_filings")
     raw = inp.raw("filings")
@@ -153,15 +170,18 @@ def load_filings(spark, data_dir, warehouse=None):
 
 
 def quarterly_filings(spark, data_dir):
+    """Clean quarterly filings (Q1-Q4); annual ones dropped."""
     return filings.quarterly_filings(_inputs(spark, data_dir).filings).select(
         "financial_key", "symbol", "fiscal_date", "period_type", "accepted_date")
 
 
 def fundamental_coverage(spark, data_dir):
+    """Per symbol: filings, fiscal date range and distinct period types."""
     return quality.fundamental_coverage(_inputs(spark, data_dir).filings)
 
 
 def ttm_financials(spark, data_dir, warehouse=None):
+    """Write the trailing-twelve-month table from four consecutive quarters and return it."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'ttm')}/fact_financials_ttm"
     inp.ttm.write.mode("overwrite").parquet(path)
@@ -169,6 +189,7 @@ def ttm_financials(spark, data_dir, warehouse=None):
 
 
 def financial_ratios(spark, data_dir, warehouse=None):
+    """Write the per-filing ratio table and return it."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'ratios')}/fact_financial_ratios"
     inp.ratios.write.mode("overwrite").parquet(path)
@@ -176,18 +197,22 @@ def financial_ratios(spark, data_dir, warehouse=None):
 
 
 def ttm_coverage(spark, data_dir):
+    """Per symbol: TTM rows and the latest calculation date."""
     return quality.ttm_coverage(_inputs(spark, data_dir).ttm)
 
 
 def fundamentals_as_of(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Per company version, the latest filing accepted by ``as_of``."""
     return _fundamentals_as_of(_inputs(spark, data_dir).filings, as_of)
 
 
 def latest_quarter(spark, data_dir, as_of=None):
+    """Per symbol, the latest quarterly filing, optionally as public at ``as_of``."""
     return _latest_quarter(_inputs(spark, data_dir).filings, as_of)
 
 
 def asof_quarterly(spark, data_dir):
+    """For each clean price, the latest quarterly filing public that day."""
     inp = _inputs(spark, data_dir)
     side = quarterly_side(inp.filings, inp.ratios)
     out = attach_fundamentals(inp.prices.select("symbol", "date"), [side])
@@ -196,6 +221,7 @@ def asof_quarterly(spark, data_dir):
 
 
 def asof_ttm(spark, data_dir):
+    """For each clean price, the latest TTM record public that day."""
     inp = _inputs(spark, data_dir)
     out = attach_fundamentals(inp.prices.select("symbol", "date"), [ttm_side(inp.ttm)])
     return out.select("symbol", "date", F.col("t.calculation_date").alias("calculation_date"),
@@ -205,17 +231,20 @@ def asof_ttm(spark, data_dir):
 # ------------------------------------------------------------- valuation
 
 def market_metrics_load(spark, data_dir, warehouse=None):
+    """Append valuation metrics for prices not yet in the metrics table; return the new rows."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'metrics')}/fact_market_metrics"
     return metrics_job.load_market_metrics(inp, path)
 
 
 def append_new_market_metrics(spark, data_dir, start=None, end=None, existing: DataFrame | None = None):
+    """Metrics for prices in a date range that the ``existing`` table lacks."""
     inp = _inputs(spark, data_dir)
     return metrics_job.new_market_metrics(inp, existing, start, end)
 
 
 def market_metrics_on_date(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None):
+    """Valuation snapshot of some symbols on one exact date."""
     inp = _inputs(spark, data_dir)
     m = inp.metrics_between(as_of, as_of).where(F.col("date") == date_lit(as_of))
     syms = normalize_symbols(symbols)
@@ -227,11 +256,13 @@ def market_metrics_on_date(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None):
 
 
 def market_cap_category(spark, data_dir):
+    """Size label (Mega to Micro) of every metrics row."""
     m = _inputs(spark, data_dir).metrics
     return m.select("symbol", "date", "market_cap", market_cap_label(F.col("market_cap")).alias("category"))
 
 
 def recent_market_metrics(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None, n=15):
+    """The first ``n`` metric rows of the 30 days before ``as_of`` by symbol, newest first."""
     inp = _inputs(spark, data_dir)
     d = date_lit(as_of)
     m = (inp.metrics_between(days_before(as_of, 30), as_of)
@@ -244,14 +275,17 @@ def recent_market_metrics(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None, n=
 
 
 def pb_coverage(spark, data_dir):
+    """Per symbol: metric rows, date range and P/B statistics."""
     return quality.pb_coverage(_inputs(spark, data_dir).metrics)
 
 
 def book_to_market_range(spark, data_dir):
+    """Book-to-market range implied by each symbol's P/B range."""
     return quality.book_to_market_range(quality.pb_coverage(_inputs(spark, data_dir).metrics))
 
 
 def monthly_pe(spark, data_dir):
+    """Per symbol and month: mean, minimum and maximum trailing P/E."""
     m = _inputs(spark, data_dir).metrics.where(F.col("pe_ratio_ttm").isNotNull())
     pe = F.col("pe_ratio_ttm")
     return m.groupBy("symbol", F.year("date").alias("year"), F.month("date").alias("month")).agg(
@@ -260,56 +294,68 @@ def monthly_pe(spark, data_dir):
 
 
 def latest_pb(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Each symbol's latest metrics row with a P/B, up to ``as_of``."""
     return value.latest_pb(_inputs(spark, data_dir).metrics_between(None, as_of), as_of)
 
 
 # ------------------------------------------------------------- factors
 
 def momentum_12_1(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """12-1 momentum per symbol at ``as_of`` over its 378-day price window."""
     return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "momentum_12_1", as_of)
 
 
 def rsi_14(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Wilder 14-period RSI per symbol at ``as_of``."""
     return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "rsi_14", as_of)
 
 
 def rsi_14_simple(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """RSI averaging gains over up days and losses over down days of the last 14 changes."""
     return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "rsi_14_simple", as_of)
 
 
 def rsi_14_sma(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """RSI from plain 14-change means of gains and losses."""
     return technical.price_factor(_window_prices(_inputs(spark, data_dir), as_of), "rsi_14_sma", as_of)
 
 
 def book_to_market(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """1 / P/B of each symbol's latest non-null P/B up to ``as_of``."""
     return value.book_to_market(_inputs(spark, data_dir).metrics_between(None, as_of), as_of)
 
 
 def book_to_market_fundamental(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Book equity per share over the close, from the latest public quarter."""
     inp = _inputs(spark, data_dir)
     return value.book_to_market_fundamental(inp.prices_between(as_of, as_of), inp.filings, as_of)
 
 
 def gross_profitability(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Gross profit over total assets from each symbol's latest public filing."""
     return value.gross_profitability(_inputs(spark, data_dir).filings, as_of)
 
 
 def last_value_factor(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The example user factor: each symbol's last non-null close up to ``as_of``."""
     return value.last_value_factor(_inputs(spark, data_dir).prices_between(None, as_of), as_of)
 
 
 def custom_factor(spark, data_dir, factor=LAST_CLOSE_FACTOR, as_of=DEFAULT_AS_OF):
+    """Apply a user factor (column checks first) to the price panel up to ``as_of``."""
     inp = _inputs(spark, data_dir)
     panel = inp.prices_between(None, as_of).where(F.col("date") <= date_lit(as_of))
     return factor.apply(panel, as_date(as_of))
 
 
 def compute_factors(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Every registered factor for ``as_of`` in long form, failures isolated."""
     rows, _outcomes = factor_run.compute_factors(_inputs(spark, data_dir), as_of)
     return rows
 
 
 def daily_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
+    """Run the daily factors for ``as_of``, upsert them into staging, log each factor."""
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "daily_run")
     factor_run.daily_factor_run(inp, as_of, f"{base}/stg_factor_values", f"{base}/factor_calculation_log")
@@ -319,15 +365,18 @@ def daily_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
 
 
 def log_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The calculation-log rows of a daily run for ``as_of``."""
     _rows, logs, _result = factor_run.daily_factor_run(_inputs(spark, data_dir), as_of)
     return logs.select(*factor_run.LOG_COLUMNS)
 
 
 def backfill_factors(spark, data_dir, start=None, end=None):
+    """Daily-run factor values for every trading date of a range, in one pass."""
     return factor_run.backfill_factors(_inputs(spark, data_dir), start, end)
 
 
 def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):
+    """Backfilled factors standardized market-wide and within sectors, written by date."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'history_panel')}/factor_history_panel"
     panel = factor_run.factor_history_panel(inp, start, end).checkpoint(eager=True)
@@ -337,15 +386,19 @@ def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):
 
 
 def rsi_signal(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """RSI label (overbought to oversold) per universe symbol."""
     inp = _inputs(spark, data_dir)
-    rsi = technical.price_factor(_window_prices(inp, as_of), "rsi_14", as_of).select("symbol", F.col("value").alias("rsi"))
+    rsi = (technical.price_factor(_window_prices(inp, as_of), "rsi_14", as_of)
+           .select("symbol", F.col("value").alias("rsi")))
     out = inp.universe.join(rsi, "symbol", "left")
     return out.select("symbol", "rsi", rsi_label(F.col("rsi")).alias("label"))
 
 
 def value_style(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Book-to-market style label (deep value to growth) per universe symbol."""
     inp = _inputs(spark, data_dir)
-    bm = value.book_to_market(inp.metrics_between(None, as_of), as_of).select("symbol", F.col("value").alias("book_to_market"))
+    bm = (value.book_to_market(inp.metrics_between(None, as_of), as_of)
+          .select("symbol", F.col("value").alias("book_to_market")))
     out = inp.universe.join(bm, "symbol", "left")
     return out.select("symbol", "book_to_market", value_label(F.col("book_to_market")).alias("label"))
 
@@ -353,6 +406,7 @@ def value_style(spark, data_dir, as_of=DEFAULT_AS_OF):
 # ------------------------------------------------------------- report
 
 def factor_report(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
+    """Wide factor matrix with labels and tags; writes its quality report, correlations and CSV."""
     inp = _inputs(spark, data_dir)
     folder = _warehouse(spark, warehouse, "factor_report")
     rep = report_job.factor_report(inp, as_of, folder)
@@ -362,22 +416,27 @@ def factor_report(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
 
 
 def cross_factor_screen(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Symbols tagged by agreeing momentum and RSI or an extreme book-to-market."""
     return reports.cross_factor_screen(report_job.report_matrix(_inputs(spark, data_dir), as_of))
 
 
 def factor_quality_report(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Per factor of the report matrix: coverage, range, spread and implausible values."""
     return reports.factor_quality_report(report_job.report_matrix(_inputs(spark, data_dir), as_of))
 
 
 def factor_sanity_checks(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Range checks of the report matrix's factor values."""
     return reports.factor_sanity_checks(report_job.report_matrix(_inputs(spark, data_dir), as_of))
 
 
 def factor_correlation(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Pairwise Pearson correlations of the report matrix's factors."""
     return reports.factor_correlation(report_job.report_matrix(_inputs(spark, data_dir), as_of))
 
 
 def export_factor_csv(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
+    """Write the report matrix to a dated CSV and read it back."""
     inp = _inputs(spark, data_dir)
     folder = _warehouse(spark, warehouse, "csv_export")
     path = report_job.export_factor_csv(report_job.report_matrix(inp, as_of), folder, as_of)
@@ -387,6 +446,7 @@ def export_factor_csv(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
 # ------------------------------------------------------------- staging
 
 def upsert_factor_values(spark, data_dir, warehouse=None):
+    """Merge every delivered factor load into a keyed staging table and return it."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'staging')}/stg_factor_values"
     upsert_rows(inp.staging.select(*STAGING_COLUMNS), path, STAGING_KEY, ["date"],
@@ -395,19 +455,23 @@ def upsert_factor_values(spark, data_dir, warehouse=None):
 
 
 def finite_factor_values(spark, data_dir):
+    """Delivered factor values that are finite, with normalized keys."""
     return _finite(_inputs(spark, data_dir).factor_loads)
 
 
 def standardize_factors(spark, data_dir):
+    """Z-score and percent rank of staged values per date and factor."""
     return cross_section.standardize_factors(_inputs(spark, data_dir).staging)
 
 
 def sector_neutralize(spark, data_dir):
+    """Z-score and percent rank of staged values within sector, date and factor."""
     inp = _inputs(spark, data_dir)
     return cross_section.sector_neutralize(inp.staging, inp.companies)
 
 
 def publish_daily_factors(spark, data_dir, as_of=None, warehouse=None):
+    """Replace one date of the daily factor fact table with standardized values."""
     inp = _inputs(spark, data_dir)
     d = _staged_day(inp, as_of)
     path = f"{_warehouse(spark, warehouse, 'publish')}/fact_daily_factors"
@@ -420,25 +484,30 @@ def publish_daily_factors(spark, data_dir, as_of=None, warehouse=None):
 
 
 def seed_factor_catalog(spark, data_dir, warehouse=None):
+    """Create the output tables if absent and add the standard factor definitions."""
     inp = _inputs(spark, data_dir)
     return publish.seed_factor_catalog(spark, inp.factor_definitions, _warehouse(spark, warehouse, "catalog"))
 
 
 def monthly_factor_rollup(spark, data_dir):
+    """Per symbol, month and factor: mean, spread and mean z-score."""
     return cross_section.monthly_factor_rollup(cross_section.standardize_factors(_inputs(spark, data_dir).staging))
 
 
 def composite_factor_score(spark, data_dir, weights=None):
+    """Weighted mean of factor z-scores per symbol and date."""
     std = cross_section.standardize_factors(_inputs(spark, data_dir).staging)
     return cross_section.composite_factor_score(std, weights)
 
 
 def factor_information_coefficient(spark, data_dir, horizon=21):
+    """Rank correlation of each factor with forward returns, and quintile turnover."""
     inp = _inputs(spark, data_dir)
     return cross_section.factor_information_coefficient(inp.staging, inp.prices, horizon)
 
 
 def factor_matrix(spark, data_dir, as_of=None, symbols=None):
+    """Staged factor values of a date as one column per factor, on a symbol list."""
     inp = _inputs(spark, data_dir)
     d = _staged_day(inp, as_of)
     syms = normalize_symbols(symbols)
@@ -447,17 +516,20 @@ def factor_matrix(spark, data_dir, as_of=None, symbols=None):
 
 
 def stack_factors(spark, data_dir, as_of=None):
+    """The factor matrix stacked back into long form."""
     inp = _inputs(spark, data_dir)
     d = _staged_day(inp, as_of)
     return reports.stack_factors(reports.factor_matrix(inp.staging, inp.universe, d), d)
 
 
 def staging_summary(spark, data_dir, as_of=None, symbols=None):
+    """Per factor: count, mean and range of staged finite values on a date."""
     inp = _inputs(spark, data_dir)
     return quality.staging_summary(inp.staging, _staged_day(inp, as_of), normalize_symbols(symbols))
 
 
 def factor_history(spark, data_dir, factor_name="momentum_12_1", start=None, end=None, symbols=None):
+    """Stored values of one factor over a date range for some symbols."""
     inp = _inputs(spark, data_dir)
     rows = inp.staging.where(F.col("factor_name") == factor_name.strip().lower())
     rows = prices.filter_symbols_dates(rows, symbols, start, end)
@@ -465,22 +537,27 @@ def factor_history(spark, data_dir, factor_name="momentum_12_1", start=None, end
 
 
 def factor_diagnostics(spark, data_dir):
+    """Per date and factor: null, inf, zero and distinct counts and finite statistics."""
     return quality.factor_diagnostics(_inputs(spark, data_dir).staging)
 
 
 def validation_summary(spark, data_dir):
+    """Per date and factor: valid, missing, infinite and outlier counts and batch issues."""
     return quality.validation_summary(_inputs(spark, data_dir).staging)
 
 
 def validation_issues(spark, data_dir):
+    """One row per missing, infinite or outlying staged value."""
     return quality.validation_issues(_inputs(spark, data_dir).staging)
 
 
 def quality_issue_rows(spark, data_dir):
+    """Quality-log records of the validation issues."""
     return quality.quality_issue_rows(quality.validation_issues(_inputs(spark, data_dir).staging))
 
 
 def validate_table(spark, data_dir):
+    """Validate the staging table and the price feed by their schemas."""
     inp = _inputs(spark, data_dir)
     staged = quality.validate_table(inp.staging).withColumn("table_name", F.lit("factor_staging"))
     feed = quality.validate_table(inp.price_feed).withColumn("table_name", F.lit("price_feed"))
@@ -489,33 +566,40 @@ def validate_table(spark, data_dir):
 
 
 def factor_distribution(spark, data_dir):
+    """Per date and factor: mean, spread, skewness, missing share and inf count."""
     return quality.factor_distribution(_inputs(spark, data_dir).staging)
 
 
 def factor_drift(spark, data_dir):
+    """Day-over-day change of each factor's mean and ratio of its spread."""
     return quality.factor_drift(quality.factor_distribution(_inputs(spark, data_dir).staging))
 
 
 def approx_factor_quantiles(spark, data_dir):
+    """Approximate deciles of each factor per date."""
     return quality.approx_factor_quantiles(_inputs(spark, data_dir).staging)
 
 
 def factor_coverage(spark, data_dir, as_of=None):
+    """Share of the universe with a finite staged value per factor on a date."""
     inp = _inputs(spark, data_dir)
     return quality.factor_coverage(inp.staging, inp.universe, _staged_day(inp, as_of))
 
 
 def rsi_market_breadth(spark, data_dir):
+    """Per date: overbought, oversold and neutral RSI counts and mean RSI."""
     return quality.rsi_market_breadth(_inputs(spark, data_dir).staging)
 
 
 def run_status(spark, data_dir):
+    """Per calculation date: factors logged, error rows and runs."""
     return quality.run_status(_inputs(spark, data_dir).calculation_log)
 
 
 # ------------------------------------------------------------- catalog
 
 def factors_due(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Active factors to compute on ``as_of``: daily ones, plus monthly ones at month end."""
     defs = _inputs(spark, data_dir).factor_definitions
     d = date_lit(as_of)
     freq = F.coalesce(F.lower(F.trim(F.col("calculation_frequency"))), F.lit("daily"))
@@ -524,6 +608,7 @@ def factors_due(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 
 def factor_catalog(spark, data_dir, category=None):
+    """Factor names, sorted, optionally of one category."""
     defs = _inputs(spark, data_dir).factor_definitions
     if category is not None:
         defs = defs.where(F.col("factor_category") == category)
@@ -531,6 +616,7 @@ def factor_catalog(spark, data_dir, category=None):
 
 
 def factor_categories(spark, data_dir):
+    """The distinct factor categories of the catalog."""
     defs = _inputs(spark, data_dir).factor_definitions
     return defs.select("factor_category").distinct().orderBy("factor_category")
 
@@ -538,10 +624,12 @@ def factor_categories(spark, data_dir):
 # ------------------------------------------------------------- access
 
 def table_inventory(spark, data_dir):
+    """Row counts and column types of the input tables."""
     return _inventory(spark, data_dir)
 
 
 def sql_query(spark, data_dir, statement=sql.PRICE_ROWS_PER_SYMBOL_SQL, params=None):
+    """Run a parameterized SQL statement over the registered tables."""
     sql.register_tables(spark, data_dir)
     params = params or {"start_date": as_date("1900-01-01"), "end_date": as_date("2999-12-31")}
     return sql.query(spark, statement, params)
@@ -550,6 +638,7 @@ def sql_query(spark, data_dir, statement=sql.PRICE_ROWS_PER_SYMBOL_SQL, params=N
 # ------------------------------------------------------------- streams
 
 def stream_price_ingest(spark, data_dir, source=None, warehouse=None):
+    """Stream the price feed's files into the clean price table and return it."""
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "price_stream")
     q = start_price_ingest(spark, source or table_path(data_dir, "price_feed"), inp.companies,
@@ -559,6 +648,7 @@ def stream_price_ingest(spark, data_dir, source=None, warehouse=None):
 
 
 def stream_factor_loads(spark, data_dir, source=None, warehouse=None):
+    """Stream factor loads into the staging table and return it."""
     base = _warehouse(spark, warehouse, "load_stream")
     shared_dir(spark)
     q = start_factor_load_stream(spark, source or table_path(data_dir, "factor_loads"), f"{base}/received",
