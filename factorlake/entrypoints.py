@@ -370,9 +370,16 @@ def log_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF):
     return logs.select(*factor_run.LOG_COLUMNS)
 
 
-def backfill_factors(spark, data_dir, start=None, end=None):
-    """Daily-run factor values for every trading date of a range, in one pass."""
-    return factor_run.backfill_factors(_inputs(spark, data_dir), start, end)
+def backfill_factors(spark, data_dir, start=None, end=None, dry_run=True, warehouse=None):
+    """Daily-run factor values for every trading date of a range, in one pass.
+    Unless ``dry_run``, they are upserted into staging with log rows."""
+    inp = _inputs(spark, data_dir)
+    if dry_run:
+        return factor_run.backfill_factors(inp, start, end)
+    base = _warehouse(spark, warehouse, "backfill")
+    start, end = factor_run.range_or_history(inp, start, end)
+    return factor_run.run_backfill(inp, start, end, f"{base}/stg_factor_values",
+                                   f"{base}/factor_calculation_log")
 
 
 def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):

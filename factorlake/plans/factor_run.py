@@ -218,7 +218,7 @@ def backfill_factors(inp: ResearchInputs, start=None, end=None) -> DataFrame:
     """Daily-run rows for every trading date in [start, end] (the whole price
     history when omitted), in one pass: the price factors of all dates come
     from one grouped pass per symbol, stacked with ``unpivot``."""
-    start, end = _range_or_history(inp, start, end)
+    start, end = range_or_history(inp, start, end)
     prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end).join(inp.universe, "symbol", "left_semi")
     points = evaluation_points(inp.prices_between(None, end), inp.universe, start, end)
     rolled = rolling_price_factors(prices, points).unpivot(
@@ -227,7 +227,7 @@ def backfill_factors(inp: ResearchInputs, start=None, end=None) -> DataFrame:
     return finite_rows(out)
 
 
-def _range_or_history(inp: ResearchInputs, start, end):
+def range_or_history(inp: ResearchInputs, start, end):
     if start is not None and end is not None:
         return start, end
     bounds = inp.prices.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()

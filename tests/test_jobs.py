@@ -81,3 +81,16 @@ def test_audited_load_appends_one_audit_row_per_run(spark, small_dir):
     assert json.loads(audit[0].metadata)["source"] == small_dir
     issues = spark.read.parquet(f"{folder}/issues").count()
     assert issues == 2 * audit[0].rows_invalid
+
+
+def test_backfill_writes_staging_and_one_log_row_per_date_and_factor(spark, odd_dir):
+    folder = fresh_dir(spark, "backfill-run")
+    rows = ep.backfill_factors(spark, odd_dir, start="2025-12-01", end="2025-12-31", dry_run=False,
+                               warehouse=folder)
+    staged = spark.read.parquet(f"{folder}/stg_factor_values")
+    cols = ["symbol", "date", "factor_name", "factor_value"]
+    assert sorted(staged.select(*cols).collect()) == sorted(rows.select(*cols).collect())
+    log = spark.read.parquet(f"{folder}/factor_calculation_log")
+    pairs = rows.select("date", "factor_name").distinct().count()
+    assert log.count() == pairs
+    assert log.select("calculation_date", "factor_name").distinct().count() == pairs
