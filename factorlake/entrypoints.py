@@ -85,11 +85,11 @@ def load_daily_prices(spark, data_dir, warehouse=None):
 def star_join_prices(spark, data_dir):
     """Clean prices with company name, sector and calendar attributes."""
     inp = _inputs(spark, data_dir)
-    cal = calendar.date_dimension_covering(inp.prices)
-    # The calendar holds one row per day of the price span: a bounded broadcast.
+    # The standing calendar has one row per day of a fixed span: a bounded broadcast.
+    cal = calendar.standing_calendar(spark).select("date", "year", "quarter", "day_of_week")
     joined = (inp.prices.select("symbol", "date", "company_key", "close_price")
               .join(inp.companies.select("company_key", "company_name", "sector"), "company_key")
-              .join(F.broadcast(cal.select("date", "year", "quarter", "day_of_week")), "date"))
+              .join(F.broadcast(cal), "date"))
     return joined.select("symbol", "date", "company_name", "sector", "year", "quarter", "day_of_week", "close_price")
 
 

@@ -1,5 +1,6 @@
 """Physical-plan checks: built-in queries stay in the JVM, never build a
-cartesian product, and push date bounds into the Parquet scan."""
+cartesian product or gather a table into one partition, and push date
+bounds into the Parquet scan."""
 
 from __future__ import annotations
 
@@ -9,7 +10,9 @@ from factorlake import entrypoints as ep
 
 PLANNED = ["load_filings", "price_history", "market_metrics_on_date", "momentum_12_1", "rsi_14",
            "book_to_market", "standardize_factors", "sector_neutralize", "factor_diagnostics",
-           "asof_quarterly", "ttm_financials", "financial_ratios", "backfill_factors"]
+           "asof_quarterly", "ttm_financials", "financial_ratios", "daily_price_changes",
+           "forward_filled_prices", "monthly_factor_rollup", "validation_issues", "factor_drift",
+           "market_cap_category", "star_join_prices"]
 
 
 def plan_text(df) -> str:
@@ -19,7 +22,8 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", PLANNED)
 def test_plan_has_no_python_and_no_cartesian_product(spark, small_dir, name):
     text = plan_text(getattr(ep, name)(spark, small_dir))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SinglePartition"):
         assert bad not in text, f"{name} plans {bad}"
 
 
