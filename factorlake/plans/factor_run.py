@@ -228,10 +228,14 @@ def backfill_factors(inp: ResearchInputs, start=None, end=None) -> DataFrame:
 
 
 def range_or_history(inp: ResearchInputs, start, end):
+    """The given bounds, or the feed's first and last trading day.  Only the
+    feed's ``date_key`` column is read; dates without a clean price are never
+    evaluated, so a wider raw range changes nothing."""
     if start is not None and end is not None:
         return start, end
-    bounds = inp.prices.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    return (start if start is not None else bounds["lo"]), (end if end is not None else bounds["hi"])
+    keys = inp.price_feed.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).first()
+    lo, hi = (None if k is None else _dt.datetime.strptime(str(k), "%Y%m%d").date() for k in keys)
+    return (start if start is not None else lo), (end if end is not None else hi)
 
 
 def run_backfill(inp: ResearchInputs, start, end, staging_path: str | None = None,
