@@ -14,6 +14,7 @@ from factorlake.functions.dates import date_lit
 from factorlake.operators.valuation import METRIC_COLUMNS, market_metrics
 from factorlake.plans.inputs import ResearchInputs
 from factorlake.plans.sinks import append_rows, table_exists
+from factorlake.sources.prices import filter_symbols_dates
 
 
 def new_market_metrics(inp: ResearchInputs, existing: DataFrame | None, start=None, end=None) -> DataFrame:
@@ -25,7 +26,9 @@ def new_market_metrics(inp: ResearchInputs, existing: DataFrame | None, start=No
     if end is not None:
         prices = prices.where(F.col("date") <= date_lit(end))
     if existing is not None:
-        prices = prices.join(existing.select("symbol", "date"), ["symbol", "date"], "left_anti")
+        # Bounded like the prices, so a date-partitioned table is pruned.
+        done = filter_symbols_dates(existing.select("symbol", "date"), None, start, end)
+        prices = prices.join(done, ["symbol", "date"], "left_anti")
     return market_metrics(prices, inp.filings, inp.ratios, inp.ttm).select(*METRIC_COLUMNS)
 
 
