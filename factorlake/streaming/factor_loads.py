@@ -20,7 +20,6 @@ split or arrival order; a replayed batch changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorlake.plans.sinks import append_rows, replace_partitions, table_exists
