@@ -45,17 +45,30 @@ def _long(df: DataFrame, name: str) -> DataFrame:
 
 
 def price_factor_values(inp: ResearchInputs, as_of, names=("momentum_12_1", "rsi_14"),
-                        lookback_days: int = LOOKBACK_DAYS) -> dict[str, DataFrame]:
+                        lookback_days: int = LOOKBACK_DAYS, materialize: bool = False) -> dict[str, DataFrame]:
     """Per factor name, (symbol, date, value) for universe symbols with rows
-    in the lookback window.  The window arrays are shared by all factors."""
+    in the lookback window.  The window arrays are shared by all factors;
+    with ``materialize`` they are computed once (one scan of the window)
+    before the factors are evaluated one by one."""
     window = inp.prices_between(days_before(as_of, lookback_days), as_of)
     arrays = price_window_arrays(window, as_of, lookback_days).join(inp.universe, "symbol", "left_semi")
+    if materialize:
+        arrays = checkpoint_or_plan(arrays)
     return {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value")) for n in names}
 
 
+def checkpoint_or_plan(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, or its plan unchanged when computing it fails: the
+    factors built on it then fail one by one and are logged as errors."""
+    try:
+        return df.checkpoint(eager=True)
+    except Exception:  # reported per factor by materialize_isolated
+        return df
+
+
 def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
     """The three daily factors as (symbol, date, value), values possibly NULL."""
-    frames = price_factor_values(inp, as_of)
+    frames = price_factor_values(inp, as_of, materialize=True)
     frames["book_to_market"] = (book_to_market_on_date(inp.metrics_between(as_of, as_of), as_of)
                                 .join(inp.universe, "symbol", "left_semi"))
     return frames
