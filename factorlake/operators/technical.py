@@ -72,20 +72,30 @@ def _mean(arr: Column) -> Column:
 
 
 def rsi_wilder_expr(window: Column, period: int = RSI_PERIOD) -> Column:
-    """Wilder RSI: seeds are the means of the first ``period`` gains and
-    losses, then avg = (avg * (period - 1) + x) / period for each later change."""
-    x = price_changes(window)
-    m = F.size(x)
-    gains = F.transform(x, lambda v: F.greatest(v, F.lit(0.0)))
-    losses = F.transform(x, lambda v: F.greatest(-v, F.lit(0.0)))
-    rest_len = F.greatest(m - period, F.lit(0))
-
-    def smoothed(arr: Column) -> Column:
-        seed = _mean(F.slice(arr, 1, period))
-        return F.aggregate(F.slice(arr, period + 1, rest_len), seed,
-                           lambda acc, v: (acc * (period - 1) + v) / period)
-
-    return F.when(F.size(window) >= period + 1, _rsi_from(smoothed(gains), smoothed(losses)))
+    """Wilder RSI in one pass over the window.  The state carries the count
+    of rows seen, the previous price and the gain and loss averages: the
+    first ``period`` changes are summed from 0.0 and divided by ``period``
+    (the seeds), then each later change updates avg = (avg * (period - 1) + x)
+    / period.  A change involving a missing price is 0."""
+    init = F.struct(F.lit(0).alias("k"), F.lit(None).cast("double").alias("prev"),
+                    F.lit(0.0).alias("g"), F.lit(0.0).alias("l"))
+
+    def step(acc: Column, row: Column) -> Column:
+        k, price = acc.getField("k"), row.getField("p")
+        x = F.coalesce(price - acc.getField("prev"), F.lit(0.0))
+
+        def update(avg: Column, v: Column) -> Column:
+            return (F.when(k == 0, F.lit(0.0))
+                    .when(k < period, avg + v)
+                    .when(k == period, (avg + v) / period)
+                    .otherwise((avg * (period - 1) + v) / period))
+
+        return F.struct((k + 1).alias("k"), price.alias("prev"),
+                        update(acc.getField("g"), F.greatest(x, F.lit(0.0))).alias("g"),
+                        update(acc.getField("l"), F.greatest(-x, F.lit(0.0))).alias("l"))
+
+    state = F.aggregate(window, init, step)
+    return F.when(F.size(window) >= period + 1, _rsi_from(state.getField("g"), state.getField("l")))
 
 
 def rsi_simple_expr(window: Column, period: int = RSI_PERIOD) -> Column:
