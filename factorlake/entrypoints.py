@@ -295,7 +295,7 @@ def monthly_pe(spark, data_dir):
 
 def latest_pb(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Each symbol's latest metrics row with a P/B, up to ``as_of``."""
-    return value.latest_pb(_inputs(spark, data_dir).metrics_between(None, as_of), as_of)
+    return value.latest_pb(_inputs(spark, data_dir).pb_between(None, as_of), as_of)
 
 
 # ------------------------------------------------------------- factors
@@ -322,7 +322,7 @@ def rsi_14_sma(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def book_to_market(spark, data_dir, as_of=DEFAULT_AS_OF):
     """1 / P/B of each symbol's latest non-null P/B up to ``as_of``."""
-    return value.book_to_market(_inputs(spark, data_dir).metrics_between(None, as_of), as_of)
+    return value.book_to_market(_inputs(spark, data_dir).pb_between(None, as_of), as_of)
 
 
 def book_to_market_fundamental(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -404,7 +404,7 @@ def rsi_signal(spark, data_dir, as_of=DEFAULT_AS_OF):
 def value_style(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Book-to-market style label (deep value to growth) per universe symbol."""
     inp = _inputs(spark, data_dir)
-    bm = (value.book_to_market(inp.metrics_between(None, as_of), as_of)
+    bm = (value.book_to_market(inp.pb_between(None, as_of), as_of)
           .select("symbol", F.col("value").alias("book_to_market")))
     out = inp.universe.join(bm, "symbol", "left")
     return out.select("symbol", "book_to_market", value_label(F.col("book_to_market")).alias("label"))

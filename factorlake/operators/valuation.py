@@ -60,6 +60,26 @@ def _nonzero_or(first: Column, second: Column) -> Column:
     return F.coalesce(F.when(a != 0, a), nan_to_null(second).cast("double"), F.lit(0.0))
 
 
+def pb_ratio_expr(close: Column, book_value_per_share: Column) -> Column:
+    """close / book value per share, rounded half-even to 2 places, when the
+    book value is positive; a missing close counts as 0."""
+    bvps = _zero(book_value_per_share)
+    return F.when(positive(bvps), round_half_even(_zero(close) / bvps))
+
+
+def price_to_book(prices: DataFrame, clean_filings: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(symbol, date, close_price, pb_ratio) for every price row with a public
+    quarterly filing: the rows and P/B values of the metrics table.  A TTM
+    record is public only once its four quarters are, so every metrics row
+    has a quarterly match, and P/B needs nothing else: only the quarterly
+    side goes through the as-of join."""
+    attached = attach_fundamentals(prices.select("symbol", "date", "close_price"),
+                                   [quarterly_side(clean_filings, ratios)])
+    return attached.where(F.col("q").isNotNull()).select(
+        "symbol", "date", "close_price",
+        pb_ratio_expr(F.col("close_price"), F.col("q.book_value_per_share")).alias("pb_ratio"))
+
+
 def valuation_metrics(attached: DataFrame) -> DataFrame:
     """Compute the metrics from prices carrying ``q`` and ``t`` structs."""
     close = _zero(F.col("close_price"))
@@ -93,7 +113,7 @@ def valuation_metrics(attached: DataFrame) -> DataFrame:
         "market_cap", "enterprise_value",
         F.when(positive(F.col("_q_eps")), r2(c / F.col("_q_eps"))).alias("pe_ratio"),
         F.when(positive(F.col("_t_eps")), r2(c / F.col("_t_eps"))).alias("pe_ratio_ttm"),
-        F.when(positive(F.col("_bvps")), r2(c / F.col("_bvps"))).alias("pb_ratio"),
+        pb_ratio_expr(F.col("close_price"), F.col("_bvps")).alias("pb_ratio"),
         F.when(positive(F.col("_rps")), r2(c / F.col("_rps"))).alias("ps_ratio"),
         F.when(positive(F.col("_ttm_rev")) & positive(s), r2(c / (F.col("_ttm_rev") / s))).alias("ps_ratio_ttm"),
         F.when(ev_ok & positive(F.col("_rps")) & positive(s), r2(e / (F.col("_rps") * s))).alias("ev_to_revenue"),

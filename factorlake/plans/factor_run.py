@@ -69,7 +69,7 @@ def checkpoint_or_plan(df: DataFrame) -> DataFrame:
 def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
     """The three daily factors as (symbol, date, value), values possibly NULL."""
     frames = price_factor_values(inp, as_of, materialize=True)
-    frames["book_to_market"] = (book_to_market_on_date(inp.metrics_between(as_of, as_of), as_of)
+    frames["book_to_market"] = (book_to_market_on_date(inp.pb_between(as_of, as_of), as_of)
                                 .join(inp.universe, "symbol", "left_semi"))
     return frames
 
@@ -79,7 +79,7 @@ def compute_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
     lookback window, book-to-market from the latest P/B up to ``as_of``.
     Every universe symbol gets a row per factor, NULL when it has no input."""
     frames = price_factor_values(inp, as_of)
-    frames["book_to_market"] = book_to_market(inp.metrics_between(None, as_of), as_of)
+    frames["book_to_market"] = book_to_market(inp.pb_between(None, as_of), as_of)
     d = date_lit(as_of)
     return {name: inp.universe.join(df.select("symbol", "value"), "symbol", "left")
             .select("symbol", d.alias("date"), "value")
@@ -223,7 +223,7 @@ def backfill_book_to_market(inp: ResearchInputs, start, end) -> DataFrame:
     """1 / P/B of each universe symbol's metrics row on every date in range
     (metrics rows exist only on clean price dates, so on trading dates)."""
     lo, hi = date_lit(start), date_lit(end)
-    pb = inp.metrics_between(start, end).where(F.col("date").between(lo, hi)).join(inp.universe, "symbol", "left_semi")
+    pb = inp.pb_between(start, end).where(F.col("date").between(lo, hi)).join(inp.universe, "symbol", "left_semi")
     return pb.select("symbol", "date", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("value"))
 
 

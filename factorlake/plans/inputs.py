@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from factorlake.functions.dates import date_key_of
 
 from factorlake.operators.fundamentals import financial_ratios, ttm_financials
-from factorlake.operators.valuation import market_metrics
+from factorlake.operators.valuation import market_metrics, price_to_book
 from factorlake.sources.companies import active_universe
 from factorlake.sources.factor_loads import staged_factor_values
 from factorlake.sources.filings import clean_filings
@@ -85,6 +85,11 @@ class ResearchInputs:
         whole history, since the latest public one may be old."""
         return market_metrics(self.prices_between(start, end), self.filings, self.ratios, self.ttm)
 
+    def pb_between(self, start=None, end=None) -> DataFrame:
+        """(symbol, date, close_price, pb_ratio) of the metrics rows dated in
+        [start, end], without the metrics that P/B does not need."""
+        return price_to_book(self.prices_between(start, end), self.filings, self.ratios)
+
     @cached_property
     def universe(self) -> DataFrame:
         return active_universe(self.companies)

@@ -22,7 +22,7 @@ def report_matrix(inp: ResearchInputs, as_of) -> DataFrame:
     """One row per universe symbol: momentum and RSI over the last 730 days of
     prices, book-to-market from the latest non-null P/B up to ``as_of``."""
     frames = price_factor_values(inp, as_of, lookback_days=REPORT_LOOKBACK_DAYS)
-    pb = latest_pb(inp.metrics_between(None, as_of), as_of).select(
+    pb = latest_pb(inp.pb_between(None, as_of), as_of).select(
         "symbol", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("book_to_market"))
     out = inp.universe
     for name in ("momentum_12_1", "rsi_14"):
