@@ -56,7 +56,7 @@ def word_count(text: Column) -> Column:
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], cap: float = 3.0) -> list[float]:
     """Shares of all words by weight; what exceeds `cap` times a source's size
     is shared out again among the others until none exceeds it."""
-    limits = [cap * size for size in sizes]
+    limits = [float(cap * size) for size in sizes]
     targets, open_, rest = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
     while open_:
         whole = sum(weights[i] for i in open_)
