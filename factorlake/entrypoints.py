@@ -21,10 +21,11 @@ from factorlake.operators.fundamentals import latest_quarter as _latest_quarter
 from factorlake.operators.valuation import attach_fundamentals, quarterly_side, ttm_side
 from factorlake.plans import audited_load, factor_run, metrics_job, publish, report_job
 from factorlake.plans.inputs import ResearchInputs
-from factorlake.plans.sinks import by_partition, upsert_rows
+from factorlake.plans.sinks import append_rows, replace_partitions, stored_rows, upsert_rows
 from factorlake.session import fresh_dir, shared_dir
 from factorlake.sources import calendar, companies, filings, prices, sql
-from factorlake.sources.factor_loads import STAGING_COLUMNS, STAGING_KEY, finite_factor_values as _finite
+from factorlake.sources.factor_loads import STAGING_COLUMNS, STAGING_KEY, conflicting_loads, normalized_loads
+from factorlake.sources.factor_loads import finite_factor_values as _finite
 from factorlake.sources.inventory import table_inventory as _inventory
 from factorlake.sources.tables import table_path
 from factorlake.streaming.factor_loads import start_factor_load_stream
@@ -77,20 +78,21 @@ def company_counts(spark, data_dir):
 def load_daily_prices(spark, data_dir, warehouse=None):
     """Write the clean daily price table (latest delivery per symbol and day) and return it."""
     inp = _inputs(spark, data_dir)
-    path = _warehouse(spark, warehouse, "clean_prices")
-    df, _dropped = audited_load.load_daily_prices(inp, path)
+    base = _warehouse(spark, warehouse, "clean_prices")
+    df, dropped = audited_load.load_daily_prices(inp, f"{base}/daily_prices")
+    append_rows(spark.range(1).select(F.lit(dropped).cast("bigint").alias("unknown_company_deliveries"),
+                                      F.localtimestamp().alias("run_timestamp")), f"{base}/price_load_log")
     return df
 
 
 def star_join_prices(spark, data_dir):
     """Clean prices with company name, sector and calendar attributes."""
     inp = _inputs(spark, data_dir)
-    # The standing calendar has one row per day of a fixed span: a bounded broadcast.
-    cal = calendar.standing_calendar(spark).select("date", "year", "quarter", "day_of_week")
-    joined = (inp.prices.select("symbol", "date", "company_key", "close_price")
-              .join(inp.companies.select("company_key", "company_name", "sector"), "company_key")
-              .join(F.broadcast(cal), "date"))
-    return joined.select("symbol", "date", "company_name", "sector", "year", "quarter", "day_of_week", "close_price")
+    d = F.col("date")
+    return (inp.prices.select("symbol", "date", "company_key", "close_price")
+            .join(inp.companies.select("company_key", "company_name", "sector"), "company_key")
+            .select("symbol", "date", "company_name", "sector", F.year(d).alias("year"), F.quarter(d).alias("quarter"),
+                    (F.weekday(d) + 1).alias("day_of_week"), "close_price"))
 
 
 def date_dimension(spark, data_dir):
@@ -214,7 +216,7 @@ def latest_quarter(spark, data_dir, as_of=None):
 def asof_quarterly(spark, data_dir):
     """For each clean price, the latest quarterly filing public that day."""
     inp = _inputs(spark, data_dir)
-    side = quarterly_side(inp.filings, inp.ratios)
+    side = quarterly_side(inp.filings)
     out = attach_fundamentals(inp.prices.select("symbol", "date"), [side])
     return out.select("symbol", "date", F.col("q.financial_key").alias("financial_key"),
                       F.col("q.accepted_date").alias("accepted_date"))
@@ -237,10 +239,11 @@ def market_metrics_load(spark, data_dir, warehouse=None):
     return metrics_job.load_market_metrics(inp, path)
 
 
-def append_new_market_metrics(spark, data_dir, start=None, end=None, existing: DataFrame | None = None):
-    """Metrics for prices in a date range that the ``existing`` table lacks."""
+def append_new_market_metrics(spark, data_dir, start=None, end=None, warehouse=None):
+    """Append metrics for prices in a date range that the metrics table lacks; return the new rows."""
     inp = _inputs(spark, data_dir)
-    return metrics_job.new_market_metrics(inp, existing, start, end)
+    path = f"{_warehouse(spark, warehouse, 'metrics')}/fact_market_metrics"
+    return metrics_job.load_market_metrics(inp, path, start, end)
 
 
 def market_metrics_on_date(spark, data_dir, as_of=DEFAULT_AS_OF, symbols=None):
@@ -348,9 +351,13 @@ def custom_factor(spark, data_dir, factor=LAST_CLOSE_FACTOR, as_of=DEFAULT_AS_OF
     return factor.apply(panel, as_date(as_of))
 
 
-def compute_factors(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Every registered factor for ``as_of`` in long form, failures isolated."""
-    rows, _outcomes = factor_run.compute_factors(_inputs(spark, data_dir), as_of)
+def compute_factors(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
+    """Every registered factor for ``as_of`` in long form, failures isolated;
+    each factor's success or error is appended to the calculation log."""
+    inp = _inputs(spark, data_dir)
+    rows, outcomes = factor_run.compute_factors(inp, as_of)
+    factor_run.append_log(factor_run.log_rows(inp, as_of, outcomes),
+                          f"{_warehouse(spark, warehouse, 'compute_factors')}/factor_calculation_log")
     return rows
 
 
@@ -360,13 +367,14 @@ def daily_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
     base = _warehouse(spark, warehouse, "daily_run")
     factor_run.daily_factor_run(inp, as_of, f"{base}/stg_factor_values", f"{base}/factor_calculation_log")
     d = date_lit(as_of)
-    return (spark.read.parquet(f"{base}/stg_factor_values").where(F.col("date") == d)
+    return (stored_rows(spark, f"{base}/stg_factor_values", publish.STAGING_SCHEMA).where(F.col("date") == d)
             .select(*factor_run.LONG_COLUMNS))
 
 
-def log_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """The calculation-log rows of a daily run for ``as_of``."""
-    _rows, logs, _result = factor_run.daily_factor_run(_inputs(spark, data_dir), as_of)
+def log_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
+    """Append the log rows of a daily run for ``as_of`` to the calculation log and return them."""
+    log_path = f"{_warehouse(spark, warehouse, 'daily_run')}/factor_calculation_log"
+    _rows, logs, _result = factor_run.daily_factor_run(_inputs(spark, data_dir), as_of, log_path=log_path)
     return logs.select(*factor_run.LOG_COLUMNS)
 
 
@@ -383,12 +391,17 @@ def backfill_factors(spark, data_dir, start=None, end=None, dry_run=True, wareho
 
 
 def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):
-    """Backfilled factors standardized market-wide and within sectors, written by date."""
+    """Backfilled factors standardized market-wide and within sectors.  Written by date: a rerun
+    replaces the dates that it computes and leaves the others."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'history_panel')}/factor_history_panel"
-    panel = factor_run.factor_history_panel(inp, start, end).checkpoint(eager=True)
-    by_partition(panel, ["date"]).write.mode("overwrite").partitionBy("date").parquet(path)
-    return panel.select("symbol", "date", "factor_name", "raw_value", "z_score", "percentile_rank",
+    start, end = factor_run.range_or_history(inp, start, end)
+    panel = factor_run.factor_history_panel(inp, start, end)
+    replace_partitions(panel, path, ["date"])
+    written = stored_rows(spark, path, panel.schema)
+    if start is not None:
+        written = written.where(F.col("date").between(date_lit(start), date_lit(end)))
+    return written.select("symbol", "date", "factor_name", "raw_value", "z_score", "percentile_rank",
                         "sector_z_score", "sector_percentile_rank")
 
 
@@ -453,11 +466,14 @@ def export_factor_csv(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
 # ------------------------------------------------------------- staging
 
 def upsert_factor_values(spark, data_dir, warehouse=None):
-    """Merge every delivered factor load into a keyed staging table and return it."""
+    """Merge every delivered factor load into a keyed staging table and return it;
+    the ids of loads with conflicting rows, which are rejected, are written beside it."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'staging')}/stg_factor_values"
     upsert_rows(inp.staging.select(*STAGING_COLUMNS), path, STAGING_KEY, ["date"],
                 order_by=["calculated_at", "load_id"])
+    rejected = conflicting_loads(normalized_loads(inp.factor_loads))
+    rejected.write.mode("overwrite").parquet(f"{path}_rejected_loads")
     return spark.read.parquet(path).select(*STAGING_COLUMNS)
 
 
@@ -558,9 +574,12 @@ def validation_issues(spark, data_dir):
     return quality.validation_issues(_inputs(spark, data_dir).staging)
 
 
-def quality_issue_rows(spark, data_dir):
-    """Quality-log records of the validation issues."""
-    return quality.quality_issue_rows(quality.validation_issues(_inputs(spark, data_dir).staging))
+def quality_issue_rows(spark, data_dir, warehouse=None):
+    """Append the validation issues to the quality log and return them."""
+    issues = quality.quality_issue_rows(quality.validation_issues(_inputs(spark, data_dir).staging))
+    append_rows(issues.withColumn("created_timestamp", F.localtimestamp()),
+                f"{_warehouse(spark, warehouse, 'quality_log')}/data_quality_log")
+    return issues
 
 
 def validate_table(spark, data_dir):

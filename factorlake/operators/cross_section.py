@@ -106,7 +106,7 @@ def factor_information_coefficient(staging: DataFrame, prices: DataFrame, horizo
     ic = ranked.groupBy(*grp).agg(
         F.try_divide(F.regr_sxy("_rr", "_rv"), F.sqrt(F.regr_sxx("_rr", "_rv") * F.regr_syy("_rr", "_rv"))).alias("ic"),
         F.count("*").alias("n"))
-    q = vals.withColumn("_q", F.ntile(5).over(Window.partitionBy(*grp).orderBy("factor_value")))
+    q = vals.withColumn("_q", F.ntile(5).over(Window.partitionBy(*grp).orderBy("factor_value", "symbol")))
     dates = vals.select("factor_name", "date").distinct().withColumn(
         "_prev_date", F.lag("date").over(Window.partitionBy("factor_name").orderBy("date")))
     prev = q.select("symbol", "factor_name", F.col("date").alias("_prev_date"), F.col("_q").alias("_prev_q"))

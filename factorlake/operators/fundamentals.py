@@ -37,10 +37,11 @@ def ttm_financials(clean: DataFrame) -> DataFrame:
     exactly 3, 6 and 9 calendar months earlier (month ends); it becomes
     public when the last of the four was accepted.
     """
-    q = quarterly_filings(clean)
+    q = quarterly_filings(clean).where(F.col("fiscal_date") == F.last_day("fiscal_date"))
     first = Window.partitionBy("symbol", "fiscal_date").orderBy("accepted_date", "financial_key")
     kept = q.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
-    w = Window.partitionBy("symbol").orderBy("fiscal_date")
+    # Quarters of one cycle only: a filing off the cycle stands in no one's way.
+    w = Window.partitionBy("symbol", F.month("fiscal_date") % 3).orderBy("fiscal_date")
     lags = {k: {c: F.lag(c, k).over(w) for c in TTM_FLOWS + ["fiscal_date", "accepted_date"]}
             for k in (1, 2, 3)}
     with_lags = kept.select(
@@ -50,7 +51,6 @@ def ttm_financials(clean: DataFrame) -> DataFrame:
     for k in (1, 2, 3):
         consecutive = consecutive & (F.col(f"_l{k}_fiscal_date") ==
                                      F.last_day(F.add_months(F.col("fiscal_date"), -3 * k)))
-    consecutive = consecutive & (F.col("fiscal_date") == F.last_day(F.col("fiscal_date")))
     sums = [(F.col(f"_l3_{c}") + F.col(f"_l2_{c}") + F.col(f"_l1_{c}") + F.col(c)).alias(f"ttm_{c}")
             for c in TTM_FLOWS]
     return (with_lags.where(F.coalesce(consecutive, F.lit(False)))
@@ -65,20 +65,32 @@ def _pct(numerator: str, denominator) -> "F.Column":
     return guarded_div(F.col(numerator), denominator) * 100
 
 
-def financial_ratios(clean: DataFrame) -> DataFrame:
-    """Per-filing ratios; averages use (opening + closing) / 2 where the
-    opening balance is the previous filing of the same kind (quarterly or
-    annual) of the symbol, or the closing value alone when there is none.
-    A ratio is NULL when its denominator is missing or not positive, or its
-    numerator is missing.  Ratios needing lines the filings lack are NULL."""
-    kind = F.when(F.col("period_type") == "FY", F.lit("annual")).otherwise(F.lit("quarterly"))
-    w = Window.partitionBy("symbol", "_kind").orderBy("fiscal_date", "accepted_date", "financial_key")
-    base = clean.withColumn("_kind", kind).withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull())
-    for c in ("total_equity", "total_assets"):
-        base = base.withColumn(f"_avg_{c}", F.when(F.col("_has_prev"), (F.lag(c).over(w) + F.col(c)) / 2)
-                               .otherwise(F.col(c)))
+def with_opening_balances(filings: DataFrame, balances: list[str]) -> DataFrame:
+    """Adds ``_avg_<balance>``: the mean of the opening and closing balance.
+
+    The opening balance is from the symbol's filing of the same kind
+    (quarterly or annual) with the latest earlier fiscal date among those
+    accepted no later than this one; without one, the closing balance counts
+    alone.  A symbol's filings are few, so they are held as one array."""
+    past = Window.partitionBy("symbol", F.col("period_type") == "FY").orderBy("accepted_date")
+    known = F.collect_list(F.struct("fiscal_date", "accepted_date", "financial_key", *balances)).over(past)
+    opened = filings.withColumn("_known", known).withColumn(
+        "_opening", F.array_max(F.filter("_known", lambda x: x["fiscal_date"] < F.col("fiscal_date"))))
+    return opened.withColumns({
+        f"_avg_{c}": F.when(F.col("_opening").isNull(), F.col(c)).otherwise((F.col(f"_opening.{c}") + F.col(c)) / 2)
+        for c in balances}).drop("_known", "_opening")
+
+
+def financial_ratios(clean: DataFrame, details: DataFrame) -> DataFrame:
+    """Per-filing ratios from the filings and their further lines
+    (``details``; copies count once).  A ratio is NULL when its denominator
+    is missing or not positive, or its numerator is missing."""
+    lines = details.dropDuplicates(["financial_key"])
+    base = with_opening_balances(clean.join(lines, "financial_key", "left"),
+                                 ["total_equity", "total_assets", "inventory", "accounts_receivable"])
     shares = F.col("shares_outstanding").cast("double")
-    null = F.lit(None).cast("double")
+    after_tax = F.col("operating_income") - F.col("income_tax_expense")
+    quick = F.col("current_assets") - F.col("inventory")
     return base.select(
         "financial_key", "symbol",
         _pct("gross_profit", F.col("revenue")).alias("gross_margin"),
@@ -86,15 +98,15 @@ def financial_ratios(clean: DataFrame) -> DataFrame:
         _pct("net_income", F.col("revenue")).alias("net_margin"),
         _pct("net_income", F.col("_avg_total_equity")).alias("roe"),
         _pct("net_income", F.col("_avg_total_assets")).alias("roa"),
-        null.alias("roic"),
+        (guarded_div(after_tax, F.col("invested_capital")) * 100).alias("roic"),
         guarded_div(F.col("revenue"), F.col("_avg_total_assets")).alias("asset_turnover"),
-        null.alias("inventory_turnover"),
-        null.alias("receivables_turnover"),
+        guarded_div(F.col("cost_of_revenue"), F.col("_avg_inventory")).alias("inventory_turnover"),
+        guarded_div(F.col("revenue"), F.col("_avg_accounts_receivable")).alias("receivables_turnover"),
         guarded_div(F.col("total_debt"), F.col("total_equity")).alias("debt_to_equity"),
         guarded_div(F.col("total_debt"), F.col("total_assets")).alias("debt_to_assets"),
-        null.alias("interest_coverage"),
+        guarded_div(F.col("operating_income"), F.col("interest_expense")).alias("interest_coverage"),
         guarded_div(F.col("current_assets"), F.col("current_liabilities")).alias("current_ratio"),
-        null.alias("quick_ratio"),
+        guarded_div(quick, F.col("current_liabilities")).alias("quick_ratio"),
         guarded_div(F.col("cash_and_equivalents"), F.col("current_liabilities")).alias("cash_ratio"),
         guarded_div(F.col("total_equity"), shares).alias("book_value_per_share"),
         guarded_div(F.col("revenue"), shares).alias("revenue_per_share"),

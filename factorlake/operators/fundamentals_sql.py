@@ -45,7 +45,14 @@ SELECT symbol, count(*) AS ttm_rows, max(calculation_date) AS latest_calculation
 FROM ttm GROUP BY symbol
 """, **TTM_VIEWS)
 
-# Opening balances: the previous filing of the same kind by fiscal date.
+# Filings with their further lines, copies of which count once.
+FILING_LINES_SQL = """
+SELECT * FROM clean_filings
+LEFT JOIN (SELECT DISTINCT ON (financial_key) * FROM filing_details) USING (financial_key)
+"""
+
+# Opening balances: the latest earlier fiscal date of the same kind that was
+# accepted no later.
 RATIOS_BODY = """
 SELECT financial_key, symbol,
   CASE WHEN revenue > 0 AND gross_profit IS NOT NULL THEN gross_profit / revenue * 100 END AS gross_margin,
@@ -53,16 +60,20 @@ SELECT financial_key, symbol,
   CASE WHEN revenue > 0 AND net_income IS NOT NULL THEN net_income / revenue * 100 END AS net_margin,
   CASE WHEN avg_equity > 0 AND net_income IS NOT NULL THEN net_income / avg_equity * 100 END AS roe,
   CASE WHEN avg_assets > 0 AND net_income IS NOT NULL THEN net_income / avg_assets * 100 END AS roa,
-  CAST(NULL AS DOUBLE) AS roic,
+  CASE WHEN invested_capital > 0 AND operating_income IS NOT NULL AND income_tax_expense IS NOT NULL
+       THEN (operating_income - income_tax_expense) / invested_capital * 100 END AS roic,
   CASE WHEN avg_assets > 0 AND revenue IS NOT NULL THEN revenue / avg_assets END AS asset_turnover,
-  CAST(NULL AS DOUBLE) AS inventory_turnover,
-  CAST(NULL AS DOUBLE) AS receivables_turnover,
+  CASE WHEN avg_inventory > 0 AND cost_of_revenue IS NOT NULL
+       THEN cost_of_revenue / avg_inventory END AS inventory_turnover,
+  CASE WHEN avg_receivable > 0 AND revenue IS NOT NULL THEN revenue / avg_receivable END AS receivables_turnover,
   CASE WHEN total_equity > 0 AND total_debt IS NOT NULL THEN total_debt / total_equity END AS debt_to_equity,
   CASE WHEN total_assets > 0 AND total_debt IS NOT NULL THEN total_debt / total_assets END AS debt_to_assets,
-  CAST(NULL AS DOUBLE) AS interest_coverage,
+  CASE WHEN interest_expense > 0 AND operating_income IS NOT NULL
+       THEN operating_income / interest_expense END AS interest_coverage,
   CASE WHEN current_liabilities > 0 AND current_assets IS NOT NULL
        THEN current_assets / current_liabilities END AS current_ratio,
-  CAST(NULL AS DOUBLE) AS quick_ratio,
+  CASE WHEN current_liabilities > 0 AND current_assets IS NOT NULL AND inventory IS NOT NULL
+       THEN (current_assets - inventory) / current_liabilities END AS quick_ratio,
   CASE WHEN current_liabilities > 0 AND cash_and_equivalents IS NOT NULL
        THEN cash_and_equivalents / current_liabilities END AS cash_ratio,
   CASE WHEN shares_outstanding > 0 AND total_equity IS NOT NULL
@@ -73,17 +84,23 @@ SELECT financial_key, symbol,
   CASE WHEN shares_outstanding > 0 AND free_cash_flow IS NOT NULL
        THEN free_cash_flow / shares_outstanding END AS fcf_per_share
 FROM (
-  SELECT *,
-    CASE WHEN row_number() OVER k > 1 THEN (lag(total_equity) OVER k + total_equity) / 2
-         ELSE total_equity END AS avg_equity,
-    CASE WHEN row_number() OVER k > 1 THEN (lag(total_assets) OVER k + total_assets) / 2
-         ELSE total_assets END AS avg_assets
-  FROM clean_filings
-  WINDOW k AS (PARTITION BY symbol, period_type = 'FY' ORDER BY fiscal_date, accepted_date, financial_key)
+  SELECT f.*,
+    CASE WHEN o.of_key IS NULL THEN f.total_equity ELSE (o.total_equity + f.total_equity) / 2 END AS avg_equity,
+    CASE WHEN o.of_key IS NULL THEN f.total_assets ELSE (o.total_assets + f.total_assets) / 2 END AS avg_assets,
+    CASE WHEN o.of_key IS NULL THEN f.inventory ELSE (o.inventory + f.inventory) / 2 END AS avg_inventory,
+    CASE WHEN o.of_key IS NULL THEN f.accounts_receivable
+         ELSE (o.accounts_receivable + f.accounts_receivable) / 2 END AS avg_receivable
+  FROM lines f LEFT JOIN (
+    SELECT a.financial_key AS of_key, b.*,
+      row_number() OVER (PARTITION BY a.financial_key
+                         ORDER BY b.fiscal_date DESC, b.accepted_date DESC, b.financial_key DESC) AS place
+    FROM lines a JOIN lines b ON a.symbol = b.symbol AND (a.period_type = 'FY') = (b.period_type = 'FY')
+      AND b.fiscal_date < a.fiscal_date AND b.accepted_date <= a.accepted_date
+  ) o ON o.of_key = f.financial_key AND o.place = 1
 )
 """
 
-FINANCIAL_RATIOS_SQL = with_views(RATIOS_BODY, clean_filings=CLEAN_FILINGS_SQL)
+FINANCIAL_RATIOS_SQL = with_views(RATIOS_BODY, clean_filings=CLEAN_FILINGS_SQL, lines=FILING_LINES_SQL)
 
 # Latest filing accepted by 2025-12-31 00:00, per company version.
 FUNDAMENTALS_AS_OF_SQL = with_views("""

@@ -95,6 +95,20 @@ def quality_issue_rows(issues: DataFrame) -> DataFrame:
         F.lit("WARNING").alias("severity"))
 
 
+def pooled_summary(df: DataFrame, threshold: float = OUTLIER_Z) -> DataFrame:
+    """The factor rules over all rows together, in two aggregations: the
+    statistics first, then the issues counted against them."""
+    v, fv = F.col("factor_value"), finite_or_null(F.col("factor_value"))
+    stats = df.agg(F.avg(fv).alias("_mean"), F.stddev_samp(fv).alias("_std"))  # one row
+    rows = df.select("factor_value").join(F.broadcast(stats))
+    outlier = is_finite(v) & (F.col("_std") > 0) & (F.abs(v - F.col("_mean")) / F.col("_std") > threshold)
+    found = rows.agg(F.count("*").alias("total"), F.count_if(is_missing(v)).alias("nan_count"),
+                     F.count_if(is_infinite(v) & ~is_missing(v)).alias("inf_count"), F.count_if(outlier).alias("outlier_count"))
+    invalid = F.col("nan_count") + F.col("inf_count") + F.col("outlier_count")
+    return found.select(F.lit("factor").alias("validation_type"), "total", (F.col("total") - invalid).alias("valid"),
+                        invalid.alias("invalid"), "nan_count", "inf_count", "outlier_count")
+
+
 def validate_table(df: DataFrame, validation_type: str | None = None) -> DataFrame:
     """Validate any table by its schema: factor-shaped tables (factor_name and
     factor_value, or when asked for) get the factor rules pooled over the
@@ -103,9 +117,7 @@ def validate_table(df: DataFrame, validation_type: str | None = None) -> DataFra
     factor_mode = validation_type == "factor" or (validation_type is None and
                                                   {"factor_name", "factor_value"} <= cols)
     if factor_mode and "factor_value" in cols:
-        s = validation_summary(df, group=[])
-        return s.select(F.lit("factor").alias("validation_type"), "total", "valid", "invalid",
-                        "nan_count", "inf_count", "outlier_count")
+        return pooled_summary(df)
     total = df.agg(F.count("*").alias("total"))
     if factor_mode:
         return total.select(F.lit("factor").alias("validation_type"), "total", F.lit(0).cast("bigint").alias("valid"),

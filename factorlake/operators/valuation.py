@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import midnight
-from factorlake.functions.numeric import nan_to_null, positive, round_half_even
+from factorlake.functions.numeric import guarded_div, nan_to_null, positive, round_half_even
 from factorlake.operators.asof import AsOfSide, asof_attach
 from factorlake.sources.filings import quarterly_filings
 
@@ -34,9 +34,11 @@ _T_PAYLOAD = ["calculation_date", "accepted_date", "ttm_revenue", "ttm_net_incom
               "latest_shares_outstanding", "latest_total_debt", "latest_cash_and_equivalents"]
 
 
-def quarterly_side(clean_filings: DataFrame, ratios: DataFrame) -> AsOfSide:
-    q = quarterly_filings(clean_filings).join(
-        ratios.select("financial_key", "book_value_per_share", "revenue_per_share"), "financial_key", "left")
+def quarterly_side(clean_filings: DataFrame) -> AsOfSide:
+    shares = F.col("shares_outstanding").cast("double")
+    q = quarterly_filings(clean_filings).withColumns({
+        "book_value_per_share": guarded_div(F.col("total_equity"), shares),
+        "revenue_per_share": guarded_div(F.col("revenue"), shares)})
     return AsOfSide(q, "accepted_date", _Q_PAYLOAD, "q", tie_break=["fiscal_date", "financial_key"])
 
 
@@ -67,14 +69,14 @@ def pb_ratio_expr(close: Column, book_value_per_share: Column) -> Column:
     return F.when(positive(bvps), round_half_even(_zero(close) / bvps))
 
 
-def price_to_book(prices: DataFrame, clean_filings: DataFrame, ratios: DataFrame) -> DataFrame:
+def price_to_book(prices: DataFrame, clean_filings: DataFrame) -> DataFrame:
     """(symbol, date, close_price, pb_ratio) for every price row with a public
     quarterly filing: the rows and P/B values of the metrics table.  A TTM
     record is public only once its four quarters are, so every metrics row
     has a quarterly match, and P/B needs nothing else: only the quarterly
     side goes through the as-of join."""
     attached = attach_fundamentals(prices.select("symbol", "date", "close_price"),
-                                   [quarterly_side(clean_filings, ratios)])
+                                   [quarterly_side(clean_filings)])
     return attached.where(F.col("q").isNotNull()).select(
         "symbol", "date", "close_price",
         pb_ratio_expr(F.col("close_price"), F.col("q.book_value_per_share")).alias("pb_ratio"))
@@ -128,11 +130,11 @@ def valuation_metrics(attached: DataFrame) -> DataFrame:
     )
 
 
-def market_metrics(prices: DataFrame, clean_filings: DataFrame, ratios: DataFrame,
+def market_metrics(prices: DataFrame, clean_filings: DataFrame,
                    ttm: DataFrame) -> DataFrame:
     """Valuation metrics for every price row that has a public quarterly
     filing or TTM record."""
-    attached = attach_fundamentals(prices, [quarterly_side(clean_filings, ratios), ttm_side(ttm)])
+    attached = attach_fundamentals(prices, [quarterly_side(clean_filings), ttm_side(ttm)])
     return valuation_metrics(attached)
 
 

@@ -6,7 +6,7 @@ are settled first, so the as-of match is unambiguous.
 """
 
 from factorlake.functions.sqltext import with_views
-from factorlake.operators.fundamentals_sql import FIRST_QUARTERS_SQL, RATIOS_BODY, TTM_BODY
+from factorlake.operators.fundamentals_sql import FILING_LINES_SQL, FIRST_QUARTERS_SQL, RATIOS_BODY, TTM_BODY
 from factorlake.sources.filings_sql import CLEAN_FILINGS_SQL
 from factorlake.sources.prices_sql import CLEAN_PRICES_SQL
 
@@ -45,7 +45,7 @@ ASOF LEFT JOIN ttm_side t ON p.symbol = t.symbol AND CAST(p.date AS TIMESTAMP) >
 
 POINT_IN_TIME_VIEWS = {
     "clean_prices": CLEAN_PRICES_SQL, "clean_filings": CLEAN_FILINGS_SQL,
-    "first_quarters": FIRST_QUARTERS_SQL, "ttm": TTM_BODY, "ratios": RATIOS_BODY,
+    "first_quarters": FIRST_QUARTERS_SQL, "ttm": TTM_BODY, "lines": FILING_LINES_SQL, "ratios": RATIOS_BODY,
     "quarter_side": QUARTER_SIDE_SQL, "ttm_side": TTM_SIDE_SQL, "attached": ATTACHED_SQL,
 }
 

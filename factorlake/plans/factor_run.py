@@ -18,7 +18,9 @@ a single-date run would build.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -34,6 +36,8 @@ from factorlake.plans.inputs import ResearchInputs
 from factorlake.plans.sinks import append_rows, upsert_rows
 from factorlake.sources.factor_loads import STAGING_KEY
 
+LOGGER = logging.getLogger(__name__)
+
 DAILY_FACTORS = ["momentum_12_1", "rsi_14", "book_to_market"]
 LONG_COLUMNS = ["symbol", "date", "factor_name", "factor_value"]
 LOG_COLUMNS = ["calculation_date", "factor_name", "symbols_processed", "records_calculated",
@@ -45,45 +49,38 @@ def _long(df: DataFrame, name: str) -> DataFrame:
 
 
 def price_factor_values(inp: ResearchInputs, as_of, names=("momentum_12_1", "rsi_14"),
-                        lookback_days: int = LOOKBACK_DAYS, materialize: bool = False) -> dict[str, DataFrame]:
+                        lookback_days: int = LOOKBACK_DAYS) -> dict[str, DataFrame]:
     """Per factor name, (symbol, date, value) for universe symbols with rows
-    in the lookback window.  The window arrays are shared by all factors;
-    with ``materialize`` they are computed once (one scan of the window)
-    before the factors are evaluated one by one."""
+    in the lookback window; all factors share the window's arrays."""
     window = inp.prices_between(days_before(as_of, lookback_days), as_of)
     arrays = price_window_arrays(window, as_of, lookback_days).join(inp.universe, "symbol", "left_semi")
-    if materialize:
-        arrays = checkpoint_or_plan(arrays)
     return {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value")) for n in names}
 
 
-def checkpoint_or_plan(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed, or its plan unchanged when computing it fails: the
-    factors built on it then fail one by one and are logged as errors."""
-    try:
-        return df.checkpoint(eager=True)
-    except Exception:  # reported per factor by materialize_isolated
-        return df
-
+def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
+    """For each daily factor, a function that plans its (symbol, date, value)
+    rows, values possibly NULL.  What one factor's plan raises stays its own."""
+    def price(name: str) -> Callable[[], DataFrame]:
+        return lambda: price_factor_values(inp, as_of, [name])[name]
 
-def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
-    """The three daily factors as (symbol, date, value), values possibly NULL."""
-    frames = price_factor_values(inp, as_of, materialize=True)
-    frames["book_to_market"] = (book_to_market_on_date(inp.pb_between(as_of, as_of), as_of)
-                                .join(inp.universe, "symbol", "left_semi"))
-    return frames
+    return {"momentum_12_1": price("momentum_12_1"), "rsi_14": price("rsi_14"),
+            "book_to_market": lambda: (book_to_market_on_date(inp.pb_between(as_of, as_of), as_of)
+                                       .join(inp.universe, "symbol", "left_semi"))}
 
 
-def compute_factor_frames(inp: ResearchInputs, as_of) -> dict[str, DataFrame]:
+def compute_factor_frames(inp: ResearchInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
     """Registered factors with their declared inputs: price factors over the
     lookback window, book-to-market from the latest P/B up to ``as_of``.
     Every universe symbol gets a row per factor, NULL when it has no input."""
-    frames = price_factor_values(inp, as_of)
-    frames["book_to_market"] = book_to_market(inp.pb_between(None, as_of), as_of)
+    plans = {**daily_factor_frames(inp, as_of),
+             "book_to_market": lambda: book_to_market(inp.pb_between(None, as_of), as_of)}
     d = date_lit(as_of)
-    return {name: inp.universe.join(df.select("symbol", "value"), "symbol", "left")
-            .select("symbol", d.alias("date"), "value")
-            for name, df in frames.items()}
+
+    def for_universe(plan: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: (inp.universe.join(plan().select("symbol", "value"), "symbol", "left")
+                        .select("symbol", d.alias("date"), "value"))
+
+    return {name: for_universe(plan) for name, plan in plans.items()}
 
 
 @dataclass
@@ -95,8 +92,9 @@ class FactorOutcome:
     seconds: float = 0.0
 
 
-def materialize_isolated(frames: dict[str, DataFrame]) -> list[FactorOutcome]:
-    """Evaluate each factor separately so one failure cannot stop the rest.
+def materialize_isolated(frames: dict[str, DataFrame | Callable[[], DataFrame]]) -> list[FactorOutcome]:
+    """Plan and evaluate each factor separately so one failure cannot stop
+    the rest.
 
     Lazy plans only fail at an action, so each factor's rows are computed and
     frozen with a reliable checkpoint before the results are combined."""
@@ -104,10 +102,10 @@ def materialize_isolated(frames: dict[str, DataFrame]) -> list[FactorOutcome]:
     for name, df in frames.items():
         start = time.time()
         try:
-            frozen = _long(df, name).checkpoint(eager=True)
+            frozen = _long(df() if callable(df) else df, name).checkpoint(eager=True)
             outcomes.append(FactorOutcome(name, "SUCCESS", frame=frozen, seconds=time.time() - start))
         except Exception as exc:  # a failing factor is reported, not raised
-            outcomes.append(FactorOutcome(name, "ERROR", error=str(exc).splitlines()[0][:1000],
+            outcomes.append(FactorOutcome(name, "ERROR", error=str(exc),
                                           seconds=time.time() - start))
     return outcomes
 
@@ -160,6 +158,17 @@ def finite_rows(long: DataFrame) -> DataFrame:
     return long.where(is_finite(F.col("factor_value")))
 
 
+def append_log(logs: DataFrame, path: str) -> bool:
+    """Append rows to the calculation log.  A log that cannot be written is
+    reported and does not fail the run."""
+    try:
+        append_rows(logs.withColumn("created_timestamp", F.localtimestamp()), path)
+    except Exception:
+        LOGGER.exception("the calculation log %s could not be written", path)
+        return False
+    return True
+
+
 @dataclass
 class RunResult:
     status: str
@@ -184,13 +193,10 @@ def daily_factor_run(inp: ResearchInputs, as_of, staging_path: str | None = None
     result = RunResult(run_status_of(outcomes), _dt.date.fromisoformat(str(as_of)),
                        factors={o.name: o.status for o in outcomes})
     if staging_path:
-        upsert_rows(rows, staging_path, STAGING_KEY, ["date"])
+        upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path, STAGING_KEY, ["date"])
         result.rows_written = rows.count()
-    if log_path:
-        try:
-            append_rows(logs.withColumn("created_timestamp", F.localtimestamp()), log_path)
-        except Exception:  # logging must never fail the run
-            result.factors["log_write"] = "ERROR"
+    if log_path and not append_log(logs, log_path):
+        result.factors["log_write"] = "ERROR"
     return rows, logs, result
 
 
@@ -229,15 +235,20 @@ def backfill_book_to_market(inp: ResearchInputs, start, end) -> DataFrame:
 
 def backfill_factors(inp: ResearchInputs, start=None, end=None) -> DataFrame:
     """Daily-run rows for every trading date in [start, end] (the whole price
-    history when omitted), in one pass: the price factors of all dates come
-    from one grouped pass per symbol, stacked with ``unpivot``."""
+    history when omitted): the finite ones of :func:`backfill_values`."""
+    return finite_rows(backfill_values(inp, start, end))
+
+
+def backfill_values(inp: ResearchInputs, start=None, end=None) -> DataFrame:
+    """Every factor value of the range, missing ones included, in one pass:
+    the price factors of all dates come from one grouped pass per symbol,
+    stacked with ``unpivot``."""
     start, end = range_or_history(inp, start, end)
     prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end).join(inp.universe, "symbol", "left_semi")
-    points = evaluation_points(inp.prices_between(None, end), inp.universe, start, end)
+    points = evaluation_points(inp.prices_between(days_before(start, LOOKBACK_DAYS), end), inp.universe, start, end)
     rolled = rolling_price_factors(prices, points).unpivot(
         ["symbol", "date"], ["momentum_12_1", "rsi_14"], "factor_name", "factor_value")
-    out = rolled.unionByName(_long(backfill_book_to_market(inp, start, end), "book_to_market"))
-    return finite_rows(out)
+    return rolled.unionByName(_long(backfill_book_to_market(inp, start, end), "book_to_market"))
 
 
 def range_or_history(inp: ResearchInputs, start, end):
@@ -255,28 +266,33 @@ def run_backfill(inp: ResearchInputs, start, end, staging_path: str | None = Non
                  log_path: str | None = None, dry_run: bool = False) -> DataFrame:
     """Backfill a range; unless ``dry_run``, upsert into staging and log one
     row per date and factor."""
-    rows = backfill_factors(inp, start, end)
     if dry_run:
-        return rows
-    frozen = rows.checkpoint(eager=True)
+        return backfill_factors(inp, start, end)
+    values = backfill_values(inp, start, end).checkpoint(eager=True)
+    rows = finite_rows(values)
     if staging_path:
-        upsert_rows(frozen, staging_path, STAGING_KEY, ["date"])
+        upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path, STAGING_KEY, ["date"])
     if log_path:
-        size = inp.universe.agg(F.count("*")).scalar()
-        v = F.col("factor_value")
-        logs = frozen.groupBy(F.col("date").alias("calculation_date"), "factor_name").agg(
-            F.count("*").alias("records_calculated"), F.count_if(is_missing(v)).alias("null_count"),
-            F.count_if(is_infinite(v)).alias("inf_count"))
-        logs = logs.select("calculation_date", "factor_name", size.alias("symbols_processed"),
-                           "records_calculated", "null_count", "inf_count", F.lit("SUCCESS").alias("status"),
-                           F.lit(None).cast("string").alias("error_message"),
-                           F.lit(0.0).alias("calculation_time_seconds"),
-                           F.localtimestamp().alias("created_timestamp"))
-        try:
-            append_rows(logs, log_path)
-        except Exception:  # logging must never fail the run
-            pass
-    return frozen
+        append_log(backfill_log_rows(inp, values, start, end), log_path)
+    return rows
+
+
+def backfill_log_rows(inp: ResearchInputs, values: DataFrame, start, end) -> DataFrame:
+    """One calculation-log row per trading date and factor, also for dates on
+    which a factor has no value; missing and infinite values are counted."""
+    v = F.col("factor_value")
+    found = values.groupBy("date", "factor_name").agg(
+        F.count("*").alias("records_calculated"), F.count_if(is_missing(v)).alias("null_count"),
+        F.count_if(is_infinite(v)).alias("inf_count"))
+    names = F.array(*[F.lit(name) for name in DAILY_FACTORS])
+    days = (inp.prices_between(start, end).select("date").distinct()
+            .select("date", F.explode(names).alias("factor_name")))
+    return days.join(found, ["date", "factor_name"], "left").select(
+        F.col("date").alias("calculation_date"), "factor_name",
+        inp.universe.agg(F.count("*")).scalar().alias("symbols_processed"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("records_calculated", "null_count", "inf_count")],
+        F.lit("SUCCESS").alias("status"), F.lit(None).cast("string").alias("error_message"),
+        F.lit(0.0).alias("calculation_time_seconds"))
 
 
 def factor_history_panel(inp: ResearchInputs, start=None, end=None) -> DataFrame:

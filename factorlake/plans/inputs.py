@@ -71,24 +71,24 @@ class ResearchInputs:
 
     @cached_property
     def ratios(self) -> DataFrame:
-        return financial_ratios(self.filings)
+        return financial_ratios(self.filings, self.raw("filing_details"))
 
     @cached_property
     def metrics(self) -> DataFrame:
         """Daily valuation metrics of every clean price row."""
-        return market_metrics(self.prices, self.filings, self.ratios, self.ttm)
+        return market_metrics(self.prices, self.filings, self.ttm)
 
     def metrics_between(self, start=None, end=None) -> DataFrame:
         """Valuation metrics of the clean price rows dated in [start, end].
 
         Only the price side is bounded; filings and TTM records keep their
         whole history, since the latest public one may be old."""
-        return market_metrics(self.prices_between(start, end), self.filings, self.ratios, self.ttm)
+        return market_metrics(self.prices_between(start, end), self.filings, self.ttm)
 
     def pb_between(self, start=None, end=None) -> DataFrame:
         """(symbol, date, close_price, pb_ratio) of the metrics rows dated in
         [start, end], without the metrics that P/B does not need."""
-        return price_to_book(self.prices_between(start, end), self.filings, self.ratios)
+        return price_to_book(self.prices_between(start, end), self.filings)
 
     @cached_property
     def universe(self) -> DataFrame:

@@ -7,13 +7,15 @@ side of the plan to what is missing.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import date_lit
 from factorlake.operators.valuation import METRIC_COLUMNS, market_metrics
 from factorlake.plans.inputs import ResearchInputs
-from factorlake.plans.sinks import append_rows, table_exists
+from factorlake.plans.sinks import append_rows, stored_rows, table_exists
 from factorlake.sources.prices import filter_symbols_dates
 
 
@@ -29,15 +31,17 @@ def new_market_metrics(inp: ResearchInputs, existing: DataFrame | None, start=No
         # Bounded like the prices, so a date-partitioned table is pruned.
         done = filter_symbols_dates(existing.select("symbol", "date"), None, start, end)
         prices = prices.join(done, ["symbol", "date"], "left_anti")
-    return market_metrics(prices, inp.filings, inp.ratios, inp.ttm).select(*METRIC_COLUMNS)
+    return market_metrics(prices, inp.filings, inp.ttm).select(*METRIC_COLUMNS)
 
 
 def load_market_metrics(inp: ResearchInputs, table_path: str, start=None, end=None) -> DataFrame:
     """Append the missing metrics rows to the table at ``table_path``
-    (partitioned by date) and return the rows appended."""
+    (partitioned by date) and return the rows appended, read back from it by
+    the time that this run stamps on them."""
     spark = inp.spark
-    existing = spark.read.parquet(table_path) if table_exists(spark, table_path) else None
+    started = F.lit(_dt.datetime.now()).cast("timestamp_ntz")
+    known = new_market_metrics(inp, None).withColumn("created_timestamp", started).schema
+    existing = stored_rows(spark, table_path, known) if table_exists(spark, table_path) else None
     new = new_market_metrics(inp, existing, start, end)
-    frozen = new.withColumn("created_timestamp", F.localtimestamp()).checkpoint(eager=True)
-    append_rows(frozen, table_path, partition_by=["date"])
-    return frozen.select(*METRIC_COLUMNS)
+    append_rows(new.withColumn("created_timestamp", started), table_path, partition_by=["date"])
+    return stored_rows(spark, table_path, known).where(F.col("created_timestamp") == started).select(*METRIC_COLUMNS)

@@ -39,7 +39,7 @@ def export_factor_csv(matrix: DataFrame, folder: str, as_of) -> str:
     """Write the matrix (symbol and factor columns) as a headed CSV named for
     the date; NULLs are empty fields.  Returns the path written."""
     path = f"{folder}/{csv_name(as_of)}"
-    (matrix.select("symbol", *MATRIX_FACTORS).coalesce(1)
+    (matrix.select("symbol", *MATRIX_FACTORS).repartition(1)
      .write.mode("overwrite").option("header", True).option("nullValue", "").csv(path))
     return path
 

@@ -9,8 +9,10 @@ column must be part of the key.  Writers are single-writer per table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlake.functions.columns import json_payload_columns
 from factorlake.session import shared_dir
@@ -54,14 +56,34 @@ def create_table_if_absent(spark: SparkSession, path: str, schema, partition_by=
     return True
 
 
+def table_schema(spark: SparkSession, path: str, known: T.StructType) -> T.StructType:
+    """The ``known`` columns and any others that the table's files hold.  A
+    partitioned table without rows has no file to take a schema from."""
+    try:
+        held = spark.read.option("mergeSchema", "true").parquet(path).schema.fields
+    except AnalysisException:
+        held = []
+    names = set(known.names)
+    return T.StructType([*known.fields, *[f for f in held if f.name not in names]])
+
+
+def stored_rows(spark: SparkSession, path: str, known: T.StructType) -> DataFrame:
+    """The table's rows with the ``known`` columns, none if it is absent or
+    empty; columns that older files lack are NULL."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], known)
+    return spark.read.schema(known).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, partition_by=None) -> None:
-    """Append rows by column name, aligned to the existing table's columns;
+    """Append rows by column name; columns that only the table has are NULL;
     payload columns (metadata, raw data, error details) are stored as JSON."""
     spark = df.sparkSession
     df = json_payload_columns(df)
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).columns
-        df = df.select(*existing)
+        columns = table_schema(spark, path, df.schema).fields
+        df = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in columns])
     if partition_by:
         # One writing task per partition value: one file per partition.
         by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
@@ -89,7 +111,8 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
     """Update matched keys and insert new ones; never delete.
 
     Matched rows take the batch's values for ``update_columns`` (default all
-    non-key columns), NULLs included.  With ``order_by`` the batch row only
+    non-key columns), NULLs included, and keep what they have in columns that
+    the batch lacks.  With ``order_by`` the batch row only
     wins when it is not older than the stored row by those columns, which
     makes replays and out-of-order batches converge.
     """
@@ -99,13 +122,15 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
     if not table_exists(spark, path):
         by_partition(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    existing = spark.read.parquet(path).select(*batch.columns)
+    schema = table_schema(spark, path, batch.schema)
+    kept = [c for c in schema.names if c not in batch.columns]
+    existing = stored_rows(spark, path, schema)
     touched = batch.select(*partition_by).distinct()
     current = existing.join(touched, partition_by, "left_semi")
     update_columns = update_columns or [c for c in batch.columns if c not in keys]
     b = batch.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in batch.columns if c not in keys],
                      F.lit(True).alias("_in_batch"))
-    cur = current.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in batch.columns if c not in keys],
+    cur = current.select(*keys, *kept, *[F.col(c).alias(f"_o_{c}") for c in batch.columns if c not in keys],
                          F.lit(True).alias("_in_table"))
     j = b.join(cur, keys, "full_outer")
     take_new = F.col("_in_batch").isNotNull()
@@ -115,7 +140,7 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
     merged = j.select(*keys, *[
         (F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")) if c in update_columns
          else F.coalesce(F.col(f"_o_{c}"), F.col(f"_n_{c}"))).alias(c)
-        for c in batch.columns if c not in keys]).select(*batch.columns)
+        for c in batch.columns if c not in keys], *kept).select(*schema.names)
     shared_dir(spark)  # make sure the reliable checkpoint folder is set
     frozen = merged.checkpoint(eager=True)
     replace_partitions(frozen, path, partition_by)

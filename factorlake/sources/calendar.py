@@ -28,17 +28,6 @@ def calendar_attributes(d: Column) -> list[Column]:
     ]
 
 
-# Span of the standing calendar used for star joins: every day of these
-# years, about 110,000 rows, so broadcasting it is bounded by construction.
-CALENDAR_START, CALENDAR_END = "1900-01-01", "2199-12-31"
-
-
-def standing_calendar(spark: SparkSession) -> DataFrame:
-    """The date dimension over the standing span; joining to it needs no
-    pass over the facts to find their date range."""
-    return date_dimension(spark, CALENDAR_START, CALENDAR_END)
-
-
 def date_dimension(spark: SparkSession, start, end) -> DataFrame:
     """One row per calendar day in [start, end]."""
     days = spark.range(1).select(

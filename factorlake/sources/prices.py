@@ -42,7 +42,11 @@ def clean_prices(price_feed: DataFrame, companies: DataFrame) -> DataFrame:
     :func:`unknown_company_deliveries`).  The result does not depend on the
     order or repetition of deliveries.
     """
-    return latest_deliveries(price_feed.join(company_symbols(companies), "company_key", "inner"))
+    keyed = price_feed.join(company_symbols(companies), "company_key", "inner")
+    # One aggregate for each column, so that unused columns are never read.
+    order = F.struct("loaded_at", "price_key")
+    latest = keyed.groupBy("symbol", "date_key").agg(*[F.max_by(c, order).alias(c) for c in CLEAN_PRICE_COLUMNS[2:]])
+    return latest.select("symbol", date_from_key(F.col("date_key")).alias("date"), *CLEAN_PRICE_COLUMNS[2:])
 
 
 def keyed_feed(price_feed: DataFrame, companies: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def keyed_feed(price_feed: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(keyed: DataFrame) -> DataFrame:
-    """The merge step of :func:`clean_prices` over feed rows carrying a symbol."""
+    """The merge step of :func:`clean_prices` over feed rows carrying a symbol,
+    with all columns in one aggregate: for writing the whole table."""
     latest = (keyed.groupBy("symbol", "date_key")
               .agg(F.max(F.struct("loaded_at", "price_key", *[c for c in _PAYLOAD if c != "date_key"]))
                    .alias("w")))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 INPUT_TABLES = ["company_versions", "price_feed", "filings", "factor_definitions", "factor_loads",
-                "calculation_log"]
+                "calculation_log", "filing_details"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

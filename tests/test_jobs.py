@@ -91,6 +91,54 @@ def test_backfill_writes_staging_and_one_log_row_per_date_and_factor(spark, odd_
     cols = ["symbol", "date", "factor_name", "factor_value"]
     assert sorted(staged.select(*cols).collect()) == sorted(rows.select(*cols).collect())
     log = spark.read.parquet(f"{folder}/factor_calculation_log")
-    pairs = rows.select("date", "factor_name").distinct().count()
+    pairs = 3 * ResearchInputs(spark, odd_dir).prices_between("2025-12-01", "2025-12-31").select("date").distinct().count()
     assert log.count() == pairs
     assert log.select("calculation_date", "factor_name").distinct().count() == pairs
+    assert log.agg(F.sum(F.col("records_calculated") - F.col("null_count") - F.col("inf_count"))).first()[0] == rows.count()
+
+
+def test_a_run_keeps_what_a_load_staged(spark, small_dir):
+    folder = fresh_dir(spark, "load-then-run")
+    loaded = ep.upsert_factor_values(spark, small_dir, warehouse=folder)
+    day = loaded.agg(F.max("date")).first()[0]
+    keys = {(r.symbol, r.factor_name): r.load_id for r in loaded.where(F.col("date") == day).collect()}
+    ep.daily_factor_run(spark, small_dir, as_of=str(day), warehouse=folder)
+    after = spark.read.parquet(f"{folder}/stg_factor_values").where(F.col("date") == day).collect()
+    found = {(r.symbol, r.factor_name): r.load_id for r in after}
+    assert keys and all(found[k] == v for k, v in keys.items())
+    assert all(r.calculated_at is not None for r in after)
+
+
+def test_empty_tables_can_be_read_and_filled(spark, small_dir):
+    folder = fresh_dir(spark, "empty-tables")
+    ep.seed_factor_catalog(spark, small_dir, warehouse=folder)
+    assert ep.daily_factor_run(spark, small_dir, as_of="1990-01-02", warehouse=folder).count() == 0
+    assert ep.daily_factor_run(spark, small_dir, as_of="2025-12-31", warehouse=folder).count() > 0
+    none = ep.append_new_market_metrics(spark, small_dir, start="1990-01-01", end="1990-01-31", warehouse=folder)
+    assert none.count() == 0
+    some = ep.append_new_market_metrics(spark, small_dir, start="2025-12-01", end="2025-12-31", warehouse=folder)
+    assert some.count() > 0
+
+
+def test_a_reload_replaces_the_whole_price_table(spark, small_dir):
+    from factorlake.plans.audited_load import load_daily_prices
+    folder = fresh_dir(spark, "smaller-feed")
+    inp = ResearchInputs(spark, small_dir)
+    load_daily_prices(inp, f"{folder}/clean")
+    inp.price_feed.where("date_key >= 20250701").write.parquet(f"{folder}/price_feed.parquet")
+    inp.companies.write.parquet(f"{folder}/company_versions.parquet")
+    smaller, _ = load_daily_prices(ResearchInputs(spark, folder), f"{folder}/clean")
+    assert 0 < smaller.count() < inp.prices.count()
+    assert spark.read.parquet(f"{folder}/clean").agg(F.min("date")).first()[0] >= dt.date(2025, 7, 1)
+
+
+def test_missing_filings_stop_only_the_factor_that_needs_them(spark, small_dir):
+    from factorlake.plans.factor_run import daily_factor_run
+    folder = fresh_dir(spark, "no-filings")
+    inp = ResearchInputs(spark, small_dir)
+    for name in ("price_feed", "company_versions"):
+        inp.raw(name).write.parquet(f"{folder}/{name}.parquet")
+    rows, logs, result = daily_factor_run(ResearchInputs(spark, folder), "2025-12-31")
+    assert result.status == "PARTIAL"
+    assert {r.factor_name for r in rows.select("factor_name").distinct().collect()} == {"momentum_12_1", "rsi_14"}
+    assert {r.factor_name: r.status for r in logs.collect()}["book_to_market"] == "ERROR"

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from factorlake import entrypoints as ep
+from factorlake.session import fresh_dir
 
 
 def rows(df):
@@ -41,6 +42,10 @@ def test_incremental_metrics_equal_the_full_load_in_range(spark, small_dir):
     part = ep.append_new_market_metrics(spark, small_dir, start="2025-01-01", end="2025-03-31")
     want = full.where(F.col("date").between(dt.date(2025, 1, 1), dt.date(2025, 3, 31)))
     assert rows(part) == rows(want.select(*part.columns))
-    existing = want.where(F.col("date") <= dt.date(2025, 2, 14))
-    rest = ep.append_new_market_metrics(spark, small_dir, start="2025-01-01", end="2025-03-31", existing=existing)
-    assert rest.count() == part.count() - existing.count()
+    folder = fresh_dir(spark, "incremental-metrics")
+    first = ep.append_new_market_metrics(spark, small_dir, start="2025-01-01", end="2025-02-14", warehouse=folder).count()
+    rest = ep.append_new_market_metrics(spark, small_dir, start="2025-01-01", end="2025-03-31", warehouse=folder)
+    assert rest.count() == part.count() - first
+    again = ep.append_new_market_metrics(spark, small_dir, start="2025-01-01", end="2025-03-31", warehouse=folder)
+    assert again.count() == 0
+    assert spark.read.parquet(f"{folder}/fact_market_metrics").count() == part.count()

@@ -31,3 +31,14 @@ def test_factor_window_bounds_reach_the_price_scan(spark, small_dir):
     text = plan_text(ep.momentum_12_1(spark, small_dir, as_of="2025-06-30"))
     assert "PushedFilters: [IsNotNull(date_key), GreaterThanOrEqual(date_key,20240617)" in text.replace("\n", " ") \
         or "GreaterThanOrEqual(date_key,20240617)" in text
+
+
+def test_a_factor_reads_only_its_price_columns(spark, small_dir):
+    text = plan_text(ep.momentum_12_1(spark, small_dir, as_of="2025-06-30"))
+    assert "adj_close" in text
+    for unused in ("open_price", "high_price", "low_price", "close_price", "volume"):
+        assert unused not in text
+
+
+def test_pooled_validation_counts_in_parallel(spark, small_dir):
+    assert "Window" not in plan_text(ep.validate_table(spark, small_dir))
