@@ -30,7 +30,7 @@ BITS = 15
 TRUSTED_LIMIT = 20_000
 LEAST_SCORE = -0.05
 
-#: How many corpus-like counts each bucket of the trusted multinomial starts with.
+#: How many corpus-like counts each used bucket of the trusted multinomial starts with.
 PRIOR = 10.0
 
 FORM = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -110,7 +110,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, bits: int = BITS, trusted_li
     corpus[found["bucket"]], good[found["bucket"]] = found["corpus"], found["trusted"]
     ratios = np.zeros(1 << bits, np.float32)
     if good.any():
-        share, prior, seen = corpus / corpus.sum(), PRIOR * len(corpus), corpus > 0
+        seen = corpus > 0
+        share, prior = corpus / corpus.sum(), PRIOR * seen.sum()
         ratios[seen] = np.log((good + prior * share)[seen] / (good.sum() + prior) / share[seen])
     return ratios
 
