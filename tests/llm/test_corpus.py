@@ -193,8 +193,9 @@ def test_unlike_text_is_rejected(spark):
     junk = [(100 + i, " ".join(start.choice(["%%", "$x", "||", "buy", "#1", "now", "!!", "*o*", "&&"], 80))) for i in range(20)]
     docs = spark.createDataFrame(good + junk, "doc_id long, text string")
     ratios = quality.log_ratios(docs, docs.where("doc_id < 40").select("doc_id"))
-    kept = {row.doc_id for row in quality.judged(docs, ratios).where("quality.kept").collect()}
-    assert kept == set(range(80))
+    rows = quality.judged(docs, ratios).select("doc_id", "quality.*").collect()
+    assert {row.doc_id for row in rows if row.score >= quality.LEAST_SCORE} == set(range(80))
+    assert all(row.kept == (row.doc_id < 80 and not row.base_failed) for row in rows)
 
 
 def test_toxic_words_are_found_in_new_spellings(spark):
