@@ -13,11 +13,12 @@ than the text are kept as they are.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from factorlake.llm.pieces import PATTERN, PieceEncoder
 from factorlake.llm.text import slices
@@ -78,47 +79,31 @@ def piece_ids(model: bytes, tokens: list[bytes]):
     return encode
 
 
-def encode_column(text: Column, ranks_file: str) -> Column:
-    """The ids of each text, as an array of integers."""
-    state: dict = {}
-
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        if not state:  # once for each worker
-            tokens = read_ranks(ranks_file)
-            state["encoder"] = PieceEncoder(piece_ids(piece_model(tokens), tokens))
-        parts = []
-        for _, _, data, offsets in slices(texts, 16 << 20):
-            ids, first = state["encoder"](data, offsets)
-            parts.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return ids_of(text)
-
-
-def decode_column(ids: Column, ranks_file: str) -> Column:
-    """The bytes that each array of ids stands for. A character may be spread
-    over several ids, so the result is binary."""
-    state: dict = {}
-
-    @F.arrow_udf("binary")
-    def bytes_of(ids: pa.Array) -> pa.Array:
-        if not state:
-            state["tokens"] = pa.array(read_ranks(ranks_file), pa.binary())
-        parts = []
-        for low in range(0, len(ids), 1000):
-            part = ids.slice(low, 1000)
-            first = np.concatenate(([0], np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-            joined = state["tokens"].take(part.flatten())
-            ends = np.frombuffer(joined.buffers()[1], np.int32)[first] if len(joined) else np.zeros(len(first), np.int32)
-            parts.append(pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(np.ascontiguousarray(ends)), joined.buffers()[2] or pa.py_buffer(b"")]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-
-    return bytes_of(ids)
+def decoded(ids: np.ndarray, first: np.ndarray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that the ids of each text stand for; `first` has the place of
+    each text's first id. A character may be spread over several ids."""
+    joined = tokens.take(pa.array(ids))
+    ends = np.frombuffer(joined.buffers()[1], np.int32)[first] if len(ids) else np.zeros(len(first), np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(np.ascontiguousarray(ends)), joined.buffers()[2] or pa.py_buffer(b"")])
 
 
 def encode_decode(docs: DataFrame, ranks_file: str, text_column: str = "text",
                   ids_column: str = "ids", decoded_column: str = "decoded") -> DataFrame:
-    """`docs` with the ids of each text and the bytes that they decode to."""
-    coded = docs.withColumn(ids_column, encode_column(F.col(text_column), ranks_file))
-    return coded.withColumn(decoded_column, decode_column(F.col(ids_column), ranks_file))
+    """`docs` with the ids of each text and the bytes that they decode to;
+    columns of these names are replaced. Results leave a task a few megabytes
+    at a time."""
+    kept = docs.select(*[name for name in docs.columns if name not in (ids_column, decoded_column)])
+    names = [*kept.columns, ids_column, decoded_column]
+    schema = T.StructType([*kept.schema.fields, T.StructField(ids_column, T.ArrayType(T.IntegerType())), T.StructField(decoded_column, T.BinaryType())])
+    place = kept.columns.index(text_column)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = read_ranks(ranks_file)
+        encoder, table = PieceEncoder(piece_ids(piece_model(tokens), tokens)), pa.array(tokens, pa.binary())
+        for batch in batches:
+            for low, high, data, offsets in slices(batch.column(place), 4 << 20):
+                ids, first = encoder(data, offsets)
+                coded = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns, coded, decoded(ids, first, table)], names)
+
+    return kept.mapInArrow(code, schema)

@@ -83,11 +83,14 @@ class PieceEncoder:
         self._codes = pa.array([], pa.binary())
 
     def _learn(self, pieces: pa.StringArray) -> None:
-        ids, counts = self._encode(pieces)
-        ends = np.concatenate(([0], np.cumsum(counts) * 4)).astype(np.int32)
-        codes = pa.BinaryArray.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids, np.int32))])
+        learnt = [self._codes]
+        for low in range(0, len(pieces), 1 << 15):  # tokenizers make many small objects
+            part = pieces.slice(low, 1 << 15)
+            ids, counts = self._encode(part)
+            ends = np.concatenate(([0], np.cumsum(counts) * 4)).astype(np.int32)
+            learnt.append(pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids, np.int32))]))
         self._pieces = pa.concat_arrays([self._pieces, pieces])
-        self._codes = pa.concat_arrays([self._codes, codes])
+        self._codes = pa.concat_arrays(learnt)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin."""

@@ -160,7 +160,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             if writer is None:
                 writer, encoder = _Writer(folder), PieceEncoder(piece_ids(tokenizer_file))
             documents = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for low, high, data, offsets in slices(batch.column(1), 16 << 20):
+            for low, high, data, offsets in slices(batch.column(1), 8 << 20):
                 ids, first = encoder(data, offsets)
                 writer.add(documents[low:high], np.insert(ids, first[1:], end_id), first + np.arange(len(first)))
         if writer:

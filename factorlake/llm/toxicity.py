@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.text import lower_ascii, mix, owners, padded, slices, words
+from factorlake.llm.text import free_memory, lower_ascii, mix, owners, padded, slices, words
 
 BITS = 18
 LENGTHS = (4, 5)
@@ -62,7 +62,7 @@ def subwords(data: np.ndarray, offsets: np.ndarray, bits: int = BITS) -> tuple[n
 def _bags(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct buckets with their share of its subwords."""
     rows, columns, shares = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
-    for low, _, data, offsets in slices(texts):
+    for low, _, data, offsets in slices(texts, 1 << 20):
         buckets, owner = subwords(data, offsets, bits)
         keys, counts = np.unique(owner << bits | buckets, return_counts=True)
         row = keys >> bits
@@ -73,7 +73,7 @@ def _bags(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, bits: int = BITS, size: int = 2, epochs: int = 80,
-          rate: float = 0.3, decay: float = 2e-6, least_texts: int = 5) -> Model:
+          rate: float = 0.3, decay: float = 3e-6, least_texts: int = 5) -> Model:
     """Fits embeddings of `size` numbers and the softmax by Adam over all
     texts at once. Buckets in fewer than `least_texts` texts stay at zero."""
     toxic, weights = toxic.astype(np.int64), (weights / weights.sum()).astype(np.float32)
@@ -140,6 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_limit: int = TOXIC_LIMIT, clea
         for mark in (0, 1):  # each class weighs as much as it has labels
             weights[toxic == mark] = counts.get(mark, 0) / max(1, (toxic == mark).sum())
         model = train(table["__text"].combine_chunks(), toxic, weights) if len(toxic) else Model(np.zeros(1 << BITS, np.float32), 0.0)
+        free_memory()
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     row = sample.repartition(1).mapInArrow(learn, "weights binary, bias double").collect()
