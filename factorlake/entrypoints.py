@@ -351,21 +351,21 @@ def custom_factor(spark, data_dir, factor=LAST_CLOSE_FACTOR, as_of=DEFAULT_AS_OF
     return factor.apply(panel, as_date(as_of))
 
 
-def compute_factors(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
-    """Every registered factor for ``as_of`` in long form, failures isolated;
+def compute_factors(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None, extra=()):
+    """Every standard factor, and the user factors in ``extra``, for ``as_of`` in long form, failures isolated;
     each factor's success or error is appended to the calculation log."""
     inp = _inputs(spark, data_dir)
-    rows, outcomes = factor_run.compute_factors(inp, as_of)
+    rows, outcomes = factor_run.compute_factors(inp, as_of, extra)
     factor_run.append_log(factor_run.log_rows(inp, as_of, outcomes),
                           f"{_warehouse(spark, warehouse, 'compute_factors')}/factor_calculation_log")
     return rows
 
 
-def daily_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
-    """Run the daily factors for ``as_of``, upsert them into staging, log each factor."""
+def daily_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None, extra=()):
+    """Run the daily factors, and the user factors in ``extra``, for ``as_of``, upsert them into staging, log each factor."""
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "daily_run")
-    factor_run.daily_factor_run(inp, as_of, f"{base}/stg_factor_values", f"{base}/factor_calculation_log")
+    factor_run.daily_factor_run(inp, as_of, f"{base}/stg_factor_values", f"{base}/factor_calculation_log", extra)
     d = date_lit(as_of)
     return (stored_rows(spark, f"{base}/stg_factor_values", publish.STAGING_SCHEMA).where(F.col("date") == d)
             .select(*factor_run.LONG_COLUMNS))

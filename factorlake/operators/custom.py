@@ -1,9 +1,10 @@
 """User-defined per-symbol factors.
 
 A custom factor declares the columns it needs and computes one value per
-symbol, either as Column expressions (preferred: stays in the JVM) or as a
-pandas function applied per symbol with ``applyInPandas`` (Arrow batches; the
-group is one symbol's panel, which is bounded by the calendar).
+symbol, either as an aggregate Column (preferred: stays in the JVM and combines
+before the shuffle) or as a pandas function applied per symbol with
+``applyInPandas`` (Arrow batches; the group is one symbol's panel, which is
+bounded by the calendar).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,13 +28,19 @@ class MissingColumnsError(ValueError):
 class CustomFactor:
     """A named factor over a (symbol, date, ...) panel.
 
-    ``per_symbol`` receives one symbol's rows as a pandas DataFrame sorted by
-    date and returns the factor value (a float or None)."""
+    ``aggregate`` returns an aggregate expression over one symbol's rows.
+    ``per_symbol`` receives those rows as a pandas DataFrame sorted by date and
+    returns the factor value (a float or None).  Exactly one of them is given."""
 
     name: str
     category: str
     required_columns: list[str]
-    per_symbol: Callable[[pd.DataFrame], float | None]
+    per_symbol: Callable[[pd.DataFrame], float | None] | None = None
+    aggregate: Callable[[], Column] | None = None
+
+    def __post_init__(self) -> None:
+        if (self.per_symbol is None) == (self.aggregate is None):
+            raise ValueError(f"{self.name}: give either per_symbol or aggregate")
 
     def validate(self, panel: DataFrame) -> None:
         missing = [c for c in ["symbol", *self.required_columns] if c not in panel.columns]
@@ -45,6 +52,16 @@ class CustomFactor:
         else the symbol's last date."""
         self.validate(panel)
         cols = list(dict.fromkeys(["symbol", "date", *self.required_columns]))
+        groups = panel.select(*cols).groupBy("symbol")
+        if self.aggregate is not None:
+            out = groups.agg(F.max("date").alias("date"), self.aggregate().cast("double").alias("value"))
+        else:
+            out = groups.applyInPandas(self._pandas_run(), "symbol string, date date, value double")
+        if as_of is not None:
+            out = out.withColumn("date", F.lit(as_of).cast("date"))
+        return out
+
+    def _pandas_run(self) -> Callable[[pd.DataFrame], pd.DataFrame]:
         fn = self.per_symbol
 
         def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -53,20 +70,17 @@ class CustomFactor:
             return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "date": [pdf["date"].iloc[-1]],
                                  "value": [None if value is None else float(value)]})
 
-        out = panel.select(*cols).groupBy("symbol").applyInPandas(run, "symbol string, date date, value double")
-        if as_of is not None:
-            out = out.withColumn("date", F.lit(as_of).cast("date"))
-        return out
+        return run
 
 
-def _last_non_null_close(pdf: pd.DataFrame) -> float | None:
-    closes = pdf["close_price"].dropna()
-    return None if closes.empty else float(closes.iloc[-1])
+def _last_close() -> Column:
+    close = F.col("close_price").cast("double")
+    return F.max_by(close, F.when(close.isNotNull() & ~F.isnan(close), F.col("date")))
 
 
-# The example factor below lives in this module; ship the module's functions
-# by value so executors do not need the package installed.
+# Ship the module's functions by value so executors do not need the package
+# installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The example user factor: each symbol's last non-null close.
-LAST_CLOSE_FACTOR = CustomFactor("last_close", "example", ["date", "close_price"], _last_non_null_close)
+LAST_CLOSE_FACTOR = CustomFactor("last_close", "example", ["date", "close_price"], aggregate=_last_close)

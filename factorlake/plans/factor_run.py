@@ -8,7 +8,8 @@ A run for date ``d`` computes, for the current universe:
 
 keeps the non-null finite values stamped with ``d``, upserts them into the
 staging table on (symbol, date, factor_name) and appends one log row per
-factor.  A factor that fails is logged as ERROR and the others continue.
+factor.  A factor that fails is logged as ERROR and the others continue.  User
+factors can join a run; they see the same lookback window of prices.
 
 The backfill evaluates the same expressions for every trading date of a range
 in one pass (no loop over dates): each (symbol, d) gets the same lookback array
@@ -20,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from factorlake.functions.dates import date_lit, days_before
 from factorlake.functions.numeric import is_finite, is_infinite, is_missing
 from factorlake.operators.cross_section import standardize, with_sector
+from factorlake.operators.custom import CustomFactor
 from factorlake.operators.rolling import rolling_price_factors
 from factorlake.operators.technical import LOOKBACK_DAYS, PRICE_FACTORS, price_window_arrays
 from factorlake.operators.value import book_to_market, book_to_market_on_date
@@ -57,22 +59,33 @@ def price_factor_values(inp: ResearchInputs, as_of, names=("momentum_12_1", "rsi
     return {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value")) for n in names}
 
 
-def daily_factor_frames(inp: ResearchInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
-    """For each daily factor, a function that plans its (symbol, date, value)
-    rows, values possibly NULL.  What one factor's plan raises stays its own."""
+def daily_factor_frames(inp: ResearchInputs, as_of,
+                        extra: Sequence[CustomFactor] = ()) -> dict[str, Callable[[], DataFrame]]:
+    """For each daily factor and each user factor in ``extra``, a function that
+    plans its (symbol, date, value) rows, values possibly NULL.  What one
+    factor's plan raises stays its own."""
+    names = [*DAILY_FACTORS, *[f.name for f in extra]]
+    if len(set(names)) < len(names):
+        raise ValueError(f"factor names must differ: {names}")
+
     def price(name: str) -> Callable[[], DataFrame]:
         return lambda: price_factor_values(inp, as_of, [name])[name]
 
+    def user(factor: CustomFactor) -> Callable[[], DataFrame]:
+        return lambda: (factor.apply(inp.prices_between(days_before(as_of, LOOKBACK_DAYS), as_of), as_of)
+                        .join(inp.universe, "symbol", "left_semi"))
+
     return {"momentum_12_1": price("momentum_12_1"), "rsi_14": price("rsi_14"),
             "book_to_market": lambda: (book_to_market_on_date(inp.pb_between(as_of, as_of), as_of)
-                                       .join(inp.universe, "symbol", "left_semi"))}
+                                       .join(inp.universe, "symbol", "left_semi")),
+            **{f.name: user(f) for f in extra}}
 
 
-def compute_factor_frames(inp: ResearchInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
+def compute_factor_frames(inp: ResearchInputs, as_of, extra: Sequence[CustomFactor] = ()) -> dict[str, Callable[[], DataFrame]]:
     """Registered factors with their declared inputs: price factors over the
     lookback window, book-to-market from the latest P/B up to ``as_of``.
     Every universe symbol gets a row per factor, NULL when it has no input."""
-    plans = {**daily_factor_frames(inp, as_of),
+    plans = {**daily_factor_frames(inp, as_of, extra),
              "book_to_market": lambda: book_to_market(inp.pb_between(None, as_of), as_of)}
     d = date_lit(as_of)
 
@@ -120,9 +133,9 @@ def stack(outcomes: list[FactorOutcome], spark) -> DataFrame:
     return out
 
 
-def compute_factors(inp: ResearchInputs, as_of) -> tuple[DataFrame, list[FactorOutcome]]:
+def compute_factors(inp: ResearchInputs, as_of, extra: Sequence[CustomFactor] = ()) -> tuple[DataFrame, list[FactorOutcome]]:
     """Every registered factor for ``as_of`` in long form, failures isolated."""
-    outcomes = materialize_isolated(compute_factor_frames(inp, as_of))
+    outcomes = materialize_isolated(compute_factor_frames(inp, as_of, extra))
     return stack(outcomes, inp.spark), outcomes
 
 
@@ -183,11 +196,12 @@ def run_status_of(outcomes: list[FactorOutcome]) -> str:
 
 
 def daily_factor_run(inp: ResearchInputs, as_of, staging_path: str | None = None,
-                     log_path: str | None = None) -> tuple[DataFrame, DataFrame, RunResult]:
-    """Run the daily factors for ``as_of``.  Returns the staged rows, the
+                     log_path: str | None = None,
+                     extra: Sequence[CustomFactor] = ()) -> tuple[DataFrame, DataFrame, RunResult]:
+    """Run the daily factors and those in ``extra`` for ``as_of``.  Returns the staged rows, the
     log rows and the run result; writes when paths are given.  A failed log
     write does not fail the run."""
-    outcomes = materialize_isolated(daily_factor_frames(inp, as_of))
+    outcomes = materialize_isolated(daily_factor_frames(inp, as_of, extra))
     rows = finite_rows(stack(outcomes, inp.spark))
     logs = log_rows(inp, as_of, outcomes)
     result = RunResult(run_status_of(outcomes), _dt.date.fromisoformat(str(as_of)),

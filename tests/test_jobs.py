@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from factorlake import entrypoints as ep
+from factorlake.operators.custom import CustomFactor
 from factorlake.plans.audited_load import audited_price_load
 from factorlake.plans.factor_run import backfill_factors, log_rows, materialize_isolated, run_status_of
 from factorlake.plans.inputs import ResearchInputs
@@ -142,3 +144,19 @@ def test_missing_filings_stop_only_the_factor_that_needs_them(spark, small_dir):
     assert result.status == "PARTIAL"
     assert {r.factor_name for r in rows.select("factor_name").distinct().collect()} == {"momentum_12_1", "rsi_14"}
     assert {r.factor_name: r.status for r in logs.collect()}["book_to_market"] == "ERROR"
+
+
+def test_user_factors_join_a_run_and_fail_alone(spark, small_dir):
+    folder = fresh_dir(spark, "user-factors")
+    highest = CustomFactor("highest_close", "example", ["close_price"], aggregate=lambda: F.max("close_price"))
+    broken = CustomFactor("broken", "example", ["no_such_column"], aggregate=lambda: F.max("no_such_column"))
+    rows = ep.daily_factor_run(spark, small_dir, as_of="2025-12-31", warehouse=folder, extra=[highest, broken])
+    got = {r.symbol: r.factor_value for r in rows.where("factor_name = 'highest_close'").collect()}
+    inp = ResearchInputs(spark, small_dir)
+    window = inp.prices_between("2024-12-18", "2025-12-31").join(inp.universe, "symbol", "left_semi")
+    assert got == {r.symbol: r.top for r in window.groupBy("symbol").agg(F.max("close_price").cast("double").alias("top")).collect()}
+    assert {r.factor_name for r in rows.select("factor_name").distinct().collect()} == {"momentum_12_1", "rsi_14", "book_to_market", "highest_close"}
+    log = {r.factor_name: r.status for r in spark.read.parquet(f"{folder}/factor_calculation_log").collect()}
+    assert log["broken"] == "ERROR" and log["highest_close"] == "SUCCESS"
+    with pytest.raises(ValueError, match="differ"):
+        ep.daily_factor_run(spark, small_dir, warehouse=folder, extra=[highest, highest])

@@ -81,10 +81,21 @@ def test_custom_factor_checks_required_columns(spark, small_dir):
         needs_volume.apply(panel)
 
 
-def test_custom_factor_runs_a_pandas_function_per_symbol(spark, small_dir):
-    got = ep.custom_factor(spark, small_dir).toPandas().set_index("symbol")["value"]
+def _last_close(pdf):
+    closes = pdf["close_price"].dropna()
+    return None if closes.empty else float(closes.iloc[-1])
+
+
+def test_custom_factor_as_a_column_or_a_pandas_function_per_symbol(spark, small_dir):
+    by_pandas = CustomFactor("last_close", "example", ["close_price"], _last_close)
     want = ep.last_value_factor(spark, small_dir).toPandas().set_index("symbol")["value"]
-    assert got.sort_index().equals(want.sort_index())
+    for got in (ep.custom_factor(spark, small_dir), ep.custom_factor(spark, small_dir, by_pandas)):
+        assert got.toPandas().set_index("symbol")["value"].sort_index().equals(want.sort_index())
+
+
+def test_custom_factor_needs_one_way_to_compute():
+    with pytest.raises(ValueError, match="either"):
+        CustomFactor("nothing", "example", [])
 
 
 def test_validate_table_routes_by_schema(spark, odd_dir):
