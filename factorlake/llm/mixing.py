@@ -138,8 +138,11 @@ class Mix:
                   .withColumn("from", F.greatest("begin", F.col("block") * block))
                   .select("doc_id", "number", "start", "round", "block", (F.col("from") - F.col("begin")).alias("first_word"),
                           (F.least("end", (F.col("block") + 1) * block) - F.col("from")).alias("words")))
+        blocks = [-(-take // block) for take in taken]
+        #: Number of slots; the few that `schedule` adds at the end count on from here.
+        self.slots = sum(blocks)
         #: (slot, doc_id, first_word, words, ...): in this slot the mix takes so many words of the document, from that word on.
-        self.pieces = pieces.join(schedule(spark, [-(-take // block) for take in taken]), ["number", "block"]) if sum(taken) else pieces.withColumn("slot", F.lit(0).cast("long"))
+        self.pieces = pieces.join(schedule(spark, blocks), ["number", "block"]) if self.slots else pieces.withColumn("slot", F.lit(0).cast("long"))
 
     def taken(self) -> DataFrame:
         """Each document with `taken`, the number of its words in the mix."""
@@ -153,7 +156,12 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> Da
     """Whole documents in the order of the mix, with the columns of `docs`: a
     document stands wherever a slot takes its first word, so up to `cap` times.
     Rows that share an id stand together."""
-    firsts = Mix(docs, id_column=id_column, **options).pieces.where("first_word = 0").groupBy("doc_id", "round").agg(F.min("slot").alias("__slot"))
+    mix = Mix(docs, id_column=id_column, **options)
+    firsts = mix.pieces.where("first_word = 0").groupBy("doc_id", "round").agg(F.min("slot").alias("__slot"))
     firsts = stored(firsts.select(F.col("doc_id").alias("__id"), "__slot"), "mix-order")
     mixed = docs.join(firsts, F.col(id_column).eqNullSafe(F.col("__id")))
-    return mixed.repartitionByRange("__slot").sortWithinPartitions("__slot").drop("__id", "__slot")
+    # Slots hold equally many words, so equal ranges of them are equal parts;
+    # Spark need not run the join beforehand to find such ranges in a sample.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.least(F.floor(F.col("__slot") * parts / max(1, mix.slots)), F.lit(parts - 1)).cast("int")
+    return mixed.repartitionById(parts, part).sortWithinPartitions("__slot").drop("__id", "__slot")
