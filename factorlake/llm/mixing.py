@@ -41,6 +41,9 @@ STRETCH = 1 << 15
 #: The golden ratio's fractional part in 32 bits.
 GOLDEN = 2654435769
 
+#: Bits of a document's place within one round of its source.
+PLACE_BITS = 48
+
 
 def word_count(text: Column) -> Column:
     """Number of words between white space; 0 for null."""
@@ -99,6 +102,11 @@ def schedule(spark, blocks: Sequence[int]) -> DataFrame:
             .unionByName(missing.withColumn("slot", total + F.col("block") * len(blocks) + F.col("number"))))
 
 
+def shuffle_key(id_: Column, seed: int) -> Column:
+    """Where a document stands in its source's shuffled stream: 63 bits."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_), 1)
+
+
 class Mix:
     """A mix of documents: `documents` has a row for each with its size, its
     source's size and target and the place of its words; `pieces` has what the
@@ -109,10 +117,12 @@ class Mix:
         spark = docs.sparkSession
         sized = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
                                    word_count(F.col(text_column)).alias("size"),
-                                   F.xxhash64(F.lit(seed), F.col(id_column)).alias("key")), "document-sizes")
+                                   shuffle_key(F.col(id_column), seed).alias("key")), "document-sizes")
         found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
         found.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
         sizes = [row["size"] for row in found]
+        #: Names of the sources; a source's number is its position.
+        self.sources = [row["source"] for row in found]
         targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(found))], cap)
         taken = [min(round(target), math.floor(cap * size)) for target, size in zip(targets, sizes, strict=True)]
         sources = spark.createDataFrame(
@@ -120,12 +130,12 @@ class Mix:
             "number long, source string, source_size long, target double, take long")
 
         bits = max(0, math.ceil(math.log2(max(1, sum(row["documents"] for row in found) / STRETCH))))
-        stretch = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
+        stretch = F.shiftright("key", 63 - bits)
         rows = (sized.withColumn("stretch", stretch).join(F.broadcast(sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))))
         before = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
         sums = (rows.groupBy("number", "stretch").agg(F.sum("size").alias("sum"))
                 .select("number", "stretch", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("before")))
-        within = Window.partitionBy("number", "stretch").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
+        within = Window.partitionBy("number", "stretch").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
         rows = rows.withColumn("end", F.sum("size").over(within)).join(sums, ["number", "stretch"])
         self.documents = stored(rows.select("doc_id", "number", "size", "source_size", "target", "take",
                                             (F.col("before") + F.col("end") - F.col("size")).alias("start")), "document-places")
@@ -152,16 +162,61 @@ class Mix:
                 .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def _dealer(cuts: dict[int, tuple[np.ndarray, np.ndarray]]):
+    """A function of a source's number and a place in its stream: the part of
+    the mix that the place falls into. `cuts` has for each source the places
+    where it enters a part, ascending, and those parts."""
+
+    @F.arrow_udf("int")
+    def part(numbers: pa.Array, places: pa.Array) -> pa.Array:
+        number, place = numbers.to_numpy(), places.to_numpy()
+        out = np.zeros(len(number), np.int32)
+        for one in np.unique(number):
+            mine = number == one
+            starts, parts = cuts[one]
+            out[mine] = parts[np.maximum(np.searchsorted(starts, place[mine], side="right") - 1, 0)]
+        return pa.array(out)
+
+    return part
+
+
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", seed: int = 7, **options) -> DataFrame:
     """Whole documents in the order of the mix, with the columns of `docs`: a
     document stands wherever a slot takes its first word, so up to `cap` times.
-    Rows that share an id stand together."""
-    mix = Mix(docs, id_column=id_column, **options)
-    firsts = mix.pieces.where("first_word = 0").groupBy("doc_id", "round").agg(F.min("slot").alias("__slot"))
-    firsts = stored(firsts.select(F.col("doc_id").alias("__id"), "__slot"), "mix-order")
-    mixed = docs.join(firsts, F.col(id_column).eqNullSafe(F.col("__id")))
-    # Slots hold equally many words, so equal ranges of them are equal parts;
-    # Spark need not run the join beforehand to find such ranges in a sample.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.least(F.floor(F.col("__slot") * parts / max(1, mix.slots)), F.lit(parts - 1)).cast("int")
-    return mixed.repartitionById(parts, part).sortWithinPartitions("__slot").drop("__id", "__slot")
+    Rows of a source that share an id stand together.
+
+    Texts are shuffled once, straight to their part of the mix. A source's
+    documents enter the mix in the order of their keys, so the key at which each
+    source enters each part (one row for each of these on Spark's driver) tells
+    a document's part before its slot is known; the slots are joined there."""
+    spark = docs.sparkSession
+    mix = Mix(docs, id_column=id_column, source_column=source_column, seed=seed, **options)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def place(id_: Column) -> Column:
+        return F.shiftright(shuffle_key(id_, seed), 63 - PLACE_BITS)
+
+    firsts = mix.pieces.where("first_word = 0").groupBy("number", "doc_id", "round").agg(F.min("slot").alias("slot"))
+    firsts = stored(firsts.withColumn("place", place(F.col("doc_id")) + F.shiftleft("round", PLACE_BITS)), "mix-order")
+    # Slots hold equally many words, so equal ranges of them are equal parts.
+    part = F.least(F.floor(F.col("slot") * parts / max(1, mix.slots)), F.lit(parts - 1)).cast("int")
+    entries = firsts.groupBy("number", part.alias("part")).agg(F.min("place").alias("first"), F.max("place").alias("last")).toPandas()
+    cuts, names = {}, []
+    for number, entered in entries.sort_values(["first", "part"]).groupby("number"):
+        cuts[number] = entered["first"].to_numpy(), entered["part"].to_numpy()
+        names.append((mix.sources[number], int(number), int(entered["last"].max())))
+    part_of = _dealer(cuts)
+
+    sources = spark.createDataFrame(names, "__source string, __number long, __last long")
+    texts = (docs.join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__source")))
+             .withColumn("__place", place(F.col(id_column)))
+             .withColumn("__rounds", F.shiftright(F.col("__last") - F.col("__place"), PLACE_BITS)).where("__rounds >= 0")
+             .withColumn("__round", F.explode(F.sequence(F.lit(0).cast("long"), "__rounds")))
+             .withColumn("__part", part_of(F.col("__number"), F.col("__place") + F.shiftleft("__round", PLACE_BITS))))
+    slots = firsts.select(part_of(F.col("number"), F.col("place")).alias("__slot_part"), F.col("number").alias("__slot_number"),
+                          F.col("doc_id").alias("__slot_id"), F.col("round").alias("__slot_round"), F.col("slot").alias("__slot"))
+    same = ((F.col("__part") == F.col("__slot_part")) & (F.col("__number") == F.col("__slot_number"))
+            & (F.col("__round") == F.col("__slot_round")) & F.col(id_column).eqNullSafe(F.col("__slot_id")))
+    mixed = (texts.repartitionById(parts, F.col("__part"))
+             .join(slots.repartitionById(parts, F.col("__slot_part")).hint("shuffle_hash"), same).sortWithinPartitions("__slot"))
+    return mixed.select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -132,6 +132,27 @@ def test_components_of_chains_stars_and_nulls(spark):
     assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_mixed_documents_stand_in_the_order_of_their_slots(spark):
+    """Whole documents follow the slots of their first words, through all parts of the output."""
+    docs = spark.range(3000).selectExpr("if(id % 500 = 7, null, id) as doc_id", "repeat('word ', int(id % 90)) as text",
+                                        "case when id % 3 > 0 then 'a' when id % 2 = 0 then 'b' end as source", "id as number")
+    slots = {}
+    for row in mixing.Mix(docs, block=64).pieces.where("first_word = 0").collect():
+        key = (row.number, row.doc_id, row.round)
+        slots[key] = min(slots.get(key, row.slot), row.slot)
+    size = Counter((row.source, row.doc_id) for row in docs.collect())
+    sources = ["a", "b", None]
+    wanted = [slot for (number, doc, _), slot in slots.items() for _ in range(size[sources[number], doc])]
+    found = mixing.mixed_documents(docs, block=64).collect()
+    assert len(found) == len(wanted)
+    places, seen = [], Counter()
+    for row in found:
+        of = sources.index(row.source)
+        seen[row.number] += 1
+        places.append(slots[of, row.doc_id, seen[row.number] - 1])
+    assert places == sorted(wanted)
+
+
 def test_mix_meets_the_targets(docs, texts):
     sources = {row.doc_id: row.source for row in docs.collect()}
     sizes = defaultdict(int)
@@ -149,6 +170,7 @@ def test_mix_meets_the_targets(docs, texts):
     assert abs(sum(taken.values()) - sum(sizes.values())) <= len(sizes)
     assert sorted(mixing.Mix(docs, block=64).taken().collect()) == sorted(found)
     assert mixing.mixed_documents(docs).columns == docs.columns
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
     assert mixing.Mix(docs.limit(0)).taken().count() == 0
 
 
