@@ -207,8 +207,8 @@ def daily_factor_run(inp: ResearchInputs, as_of, staging_path: str | None = None
     result = RunResult(run_status_of(outcomes), _dt.date.fromisoformat(str(as_of)),
                        factors={o.name: o.status for o in outcomes})
     if staging_path:
-        upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path, STAGING_KEY, ["date"])
-        result.rows_written = rows.count()
+        result.rows_written = upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path,
+                                          STAGING_KEY, ["date"])
     if log_path and not append_log(logs, log_path):
         result.factors["log_write"] = "ERROR"
     return rows, logs, result

@@ -98,17 +98,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
-def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Fail if the batch holds a key twice (an upsert would be ambiguous)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"duplicate keys in upsert batch: {dup[0].asDict()}")
-    return df
+def check_unique(df: DataFrame, keys: list[str]) -> int:
+    """The number of rows; fails if the batch holds a key twice (an upsert
+    would be ambiguous)."""
+    counts = df.groupBy(*keys).count()
+    rows, most = counts.agg(F.sum("count"), F.max("count")).first()
+    if (most or 0) > 1:
+        duplicate = counts.where(F.col("count") > 1).first()
+        raise ValueError(f"duplicate keys in upsert batch: {duplicate.asDict()}")
+    return rows or 0
 
 
 def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list[str],
-                update_columns: list[str] | None = None, order_by: list[str] | None = None) -> None:
-    """Update matched keys and insert new ones; never delete.
+                update_columns: list[str] | None = None, order_by: list[str] | None = None) -> int:
+    """Update matched keys and insert new ones; never delete.  Returns the
+    number of rows in the batch, which is computed once.
 
     Matched rows take the batch's values for ``update_columns`` (default all
     non-key columns), NULLs included, and keep what they have in columns that
@@ -118,10 +122,12 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
     """
     spark = batch.sparkSession
     assert set(partition_by) <= set(keys), "partition columns must be part of the key"
-    check_unique(batch, keys)
+    shared_dir(spark)  # make sure the reliable checkpoint folder is set
+    batch = batch.checkpoint(eager=True)
+    rows = check_unique(batch, keys)
     if not table_exists(spark, path):
         by_partition(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        return
+        return rows
     schema = table_schema(spark, path, batch.schema)
     kept = [c for c in schema.names if c not in batch.columns]
     existing = stored_rows(spark, path, schema)
@@ -141,6 +147,6 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
         (F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")) if c in update_columns
          else F.coalesce(F.col(f"_o_{c}"), F.col(f"_n_{c}"))).alias(c)
         for c in batch.columns if c not in keys], *kept).select(*schema.names)
-    shared_dir(spark)  # make sure the reliable checkpoint folder is set
     frozen = merged.checkpoint(eager=True)
     replace_partitions(frozen, path, partition_by)
+    return rows

@@ -122,6 +122,18 @@ def test_empty_tables_can_be_read_and_filled(spark, small_dir):
     assert some.count() > 0
 
 
+def test_seeding_keeps_every_column_of_the_catalog(spark, small_dir):
+    folder = fresh_dir(spark, "catalog-columns")
+    definitions = ResearchInputs(spark, small_dir).factor_definitions
+    for _ in range(2):
+        ep.seed_factor_catalog(spark, small_dir, warehouse=folder)
+    stored = spark.read.parquet(f"{folder}/dim_factor")
+    assert stored.columns == definitions.columns
+    assert stored.select("factor_name").distinct().count() == stored.count()
+    kept = stored.join(definitions.select("factor_key"), "factor_key", "left_semi").select(*definitions.columns)
+    assert sorted(kept.collect(), key=str) == sorted(definitions.collect(), key=str)
+
+
 def test_a_reload_replaces_the_whole_price_table(spark, small_dir):
     from factorlake.plans.audited_load import load_daily_prices
     folder = fresh_dir(spark, "smaller-feed")

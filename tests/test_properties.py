@@ -67,7 +67,7 @@ def test_upsert_is_idempotent_and_never_deletes(spark):
     first = spark.createDataFrame([("A", d1, "f", 1.0), ("B", d1, "f", 2.0)], schema)
     second = spark.createDataFrame([("A", d1, "f", None), ("C", d2, "f", 3.0)], schema)
     keys = ["symbol", "date", "factor_name"]
-    upsert_rows(first, path, keys, ["date"])
+    assert upsert_rows(first, path, keys, ["date"]) == first.count()
     upsert_rows(second, path, keys, ["date"])
     once = rows(spark.read.parquet(path), ["symbol", "date", "factor_name", "factor_value"])
     upsert_rows(second, path, keys, ["date"])
