@@ -29,8 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are likely toxic."""
-    score = toxicity.toxicity_column(F.col("text"), toxicity_model(spark, data_dir, docs))
+    """Drops documents that are likely toxic. The model learns from all labelled
+    documents in `data_dir`, also from those that are no longer in `docs`."""
+    labelled = spark.read.parquet(table_path(data_dir, "documents"))
+    score = toxicity.toxicity_column(F.col("text"), toxicity_model(spark, data_dir, labelled))
     return docs.where(score < TOXIC_FROM)
 
 

@@ -8,13 +8,15 @@ it scores alike although it never occurred in training.
 
 Training uses at most `toxic_limit` and `clean_limit` labelled documents,
 chosen by a hash of their ids, in one task that Spark restarts if it is lost;
-the loss is weighted so that the classes count as in all labels. With two
+the loss is weighted so that the classes count as in all labelled documents.
+Labels of other documents say nothing and take no place in the sample. With two
 classes only the difference of their outputs matters, so a trained model is one
 number for each subword bucket and a bias.
 
 A null or empty text has no subwords and gets the probability that the bias
-alone gives. Letters A-Z count as a-z. Without labels of both classes every
-text gets the share of toxic labels.
+alone gives. Letters A-Z count as a-z. Without documents of both classes, or
+without subwords that enough of them share, nothing tells toxic from clean: the
+model is untrained and finds no text toxic.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorlake.llm.storage import stored
 from factorlake.llm.text import free_memory, lower_ascii, mix, owners, padded, slices, words
 
 BITS = 18
@@ -40,6 +43,11 @@ class Model(NamedTuple):
     bias: float
 
 
+def untrained(bits: int = BITS) -> Model:
+    """Gives every text a probability of practically 0."""
+    return Model(np.zeros(1 << bits, np.float32), -np.inf)
+
+
 def subwords(data: np.ndarray, offsets: np.ndarray, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all subwords, and the texts that they are of."""
     room = np.insert(lower_ascii(data), offsets, np.uint8(32))  # a space around each text
@@ -81,8 +89,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, bits: int = B
     kept = np.bincount(columns, minlength=1 << bits)[columns] >= least_texts
     rows, columns, shares = rows[kept], columns[kept], shares[kept]
     if not len(rows) or toxic.min() == toxic.max():
-        share = float(np.clip((weights * toxic).sum(), 1e-6, 1 - 1e-6))
-        return Model(np.zeros(1 << bits, np.float32), float(np.log(share / (1 - share))))
+        return untrained(bits)
     used, columns = np.unique(columns, return_inverse=True)
     columns = columns.astype(np.int32)
     by_row = np.flatnonzero(np.diff(rows, prepend=-1))
@@ -124,14 +131,15 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_limit: int = TOXIC_LIMIT, clea
     """Trains on documents whose id has a label. `labels` has the id and 0 or 1
     (toxic) as its columns; of several labels of an id the highest counts."""
     number, mark = labels.columns
+    given = docs.select(F.col(id_column).alias("__key"), F.col(text_column).alias("__text"))
     known = (labels.select(F.col(number).alias("__id"), F.col(mark).cast("int").alias("__toxic")).where("__id is not null and __toxic in (0, 1)")
              .groupBy("__id").agg(F.max("__toxic").alias("__toxic")))
+    known = stored(known.join(given, F.col("__key") == F.col("__id"), "left_semi"), "labelled-documents")
     counts = {row["__toxic"]: row["count"] for row in known.groupBy("__toxic").count().collect()}
     order = [F.xxhash64("__id"), F.col("__id")]
     chosen = (known.where("__toxic = 1").orderBy(*order).limit(toxic_limit)
               .unionByName(known.where("__toxic = 0").orderBy(*order).limit(clean_limit)))
-    sample = (docs.select(F.col(id_column).alias("__key"), F.col(text_column).alias("__text"))
-              .join(F.broadcast(chosen), F.col("__key") == F.col("__id")).select("__id", "__text", "__toxic"))
+    sample = given.join(F.broadcast(chosen), F.col("__key") == F.col("__id")).select("__id", "__text", "__toxic")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, _SAMPLE).sort_by([("__id", "ascending"), ("__text", "ascending")])
@@ -139,12 +147,12 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_limit: int = TOXIC_LIMIT, clea
         weights = np.ones(len(toxic))
         for mark in (0, 1):  # each class weighs as much as it has labels
             weights[toxic == mark] = counts.get(mark, 0) / max(1, (toxic == mark).sum())
-        model = train(table["__text"].combine_chunks(), toxic, weights) if len(toxic) else Model(np.zeros(1 << BITS, np.float32), 0.0)
+        model = train(table["__text"].combine_chunks(), toxic, weights) if len(toxic) else untrained()
         free_memory()
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     row = sample.repartition(1).mapInArrow(learn, "weights binary, bias double").collect()
-    return Model(np.frombuffer(row[0]["weights"], np.float32), row[0]["bias"]) if row else Model(np.zeros(1 << BITS, np.float32), 0.0)
+    return Model(np.frombuffer(row[0]["weights"], np.float32), row[0]["bias"]) if row else untrained()
 
 
 _SAMPLE = pa.schema([("__id", pa.int64()), ("__text", pa.string()), ("__toxic", pa.int32())])

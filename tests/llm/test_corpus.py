@@ -239,6 +239,23 @@ def test_toxic_words_are_found_in_new_spellings(spark):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark):
+    rows = [(i, "the grobnik shouts" if i % 2 else "the sun shines", i % 2) for i in range(40)]  # an invented insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    others = spark.range(1000, 9000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic").unionByName(others), toxic_limit=20, clean_limit=20)
+    found = docs.select("toxic", toxicity.toxicity_column(F.col("text"), model).alias("score")).collect()
+    assert all((row.score >= 0.3) == row.toxic for row in found)
+
+
+@pytest.mark.parametrize("known", ["false", "toxic = 1", "doc_id < 2"])
+def test_an_untrained_model_finds_nothing_toxic(spark, known):
+    docs = spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(20)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where(known).select("doc_id", "toxic"))
+    found = docs.select(toxicity.toxicity_column(F.col("text"), model).alias("score")).collect()
+    assert all(0 <= row.score < 0.01 for row in found)
+
+
 def test_language_model_is_exact_where_it_counts(spark, docs, texts):
     model = ngram_scores.learn(docs.where("doc_id % 3 != 0").select("text"), parts=5)
     counts = Counter()
