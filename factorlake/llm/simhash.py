@@ -207,24 +207,34 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _classes(prints: DataFrame, radius: int, order: Column) -> DataFrame:
+    """(value, first): for each fingerprint the least `order` among all rows
+    of `prints` that links lead to."""
+    copies = prints.groupBy("value").agg(F.min(order).alias("least"))
+    groups = components(fingerprint_links(copies.select("value"), radius))
+    classes = (copies.join(groups, F.col("value") == F.col("node"), "left")
+               .select("value", "least", F.coalesce("component", "value").alias("component")))
+    classes = stored(classes, "fingerprint-classes")
+    least = classes.groupBy("component").agg(F.min("least").alias("first"))
+    return classes.join(least, "component").select("value", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) for each document; the component is
     the smallest id among all documents that links lead to."""
     prints = stored(docs.select(F.col(id_column).alias("doc_id"), fingerprint_column(F.col(text_column), shingle).alias("value")), "fingerprints")
-    copies = prints.groupBy("value").agg(F.min("doc_id").alias("least"))
-    groups = components(fingerprint_links(copies.select("value"), radius))
-    classes = (copies.join(groups, F.col("value") == F.col("node"), "left")
-               .select("value", "least", F.coalesce("component", "value").alias("component")))
-    classes = stored(classes, "fingerprint-classes")
-    least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = classes.join(least, "component").select("value", "component_id")
-    return prints.join(named, "value").select("doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+    named = _classes(prints, radius, F.col("doc_id"))
+    return prints.join(named, "value").select("doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near-duplicates: of each group the one with the
-    smallest id stays, with all its columns."""
-    found = near_duplicates(docs, shingle, radius, id_column, text_column)
-    dropped = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
-    return docs.join(dropped, F.col(id_column) == F.col("__dropped"), "left_anti")
+    smallest id stays, with all its columns. Of rows that share this id one
+    stays; a row without an id stays only if its whole group has none."""
+    # Ids may repeat or be null, so rows get numbers, which storing them fixes.
+    rows = stored(docs.withColumns({"__row": F.monotonically_increasing_id(), "__print": fingerprint_column(F.col(text_column), shingle)}), "numbered-documents")
+    prints = rows.select(F.col("__print").alias("value"), F.col(id_column).alias("id"), "__row")
+    first = _classes(prints, radius, F.struct(F.col("id").isNull(), "id", "__row"))
+    dropped = stored(prints.join(first, "value").where("__row != first.__row").select("__row"), "dropped")
+    return rows.join(dropped, "__row", "left_anti").drop("__row", "__print")

@@ -113,6 +113,13 @@ def test_near_duplicate_classes_lose_no_link(docs, texts):
     assert kept == set(label.tolist())
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = random_texts(4, seed=8)
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, four), (5, four), (5, four)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (None, three), (5, four)])
+
+
 def test_tiles_find_links_across_their_edges():
     start = np.random.default_rng(3)
     values = np.unique(np.concatenate([np.uint64(1) << start.integers(0, 16, 700).astype(np.uint64) | np.uint64(k) << np.uint64(20) for k in range(3)]))
