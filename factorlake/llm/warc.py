@@ -10,7 +10,8 @@ offset of the record that would follow it. The true records are those that the
 chain of successors reaches from the start of the file; pointer jumping follows
 the chain of each archive in a number of steps that grows with its logarithm.
 A group holds two numbers for each candidate of one archive, and the writer
-starts a new archive at `max_bytes`.
+starts a new archive at `max_bytes`. Headers may have any length. An archive
+whose chain does not end where the file does is an error.
 
 A null payload is an empty one. Pages with a null id or url keep them. Rows
 that share an id are records of their own. An empty table gives no archive.
@@ -33,7 +34,10 @@ from factorlake.session import fresh_dir
 
 MAGIC = b"WARC/1.1\r\n"
 RANGE_BYTES = 32 << 20
-LONGEST_HEADER = 64 << 10
+#: What is read at first beyond a range, for the header that begins last in it.
+READ_ON = 64 << 10
+BLANK = b"\r\n\r\n"
+LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]+)[ \t]*(?=\r\n)", re.IGNORECASE)
 
 RECORD_COLUMNS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
                   "refers_to long, archive string, offset long, payload_offset long")
@@ -92,26 +96,28 @@ def _fields(header: bytes) -> dict[bytes, bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(b":") for line in header.split(b"\r\n")[1:])}
 
 
-def _after(header: bytes) -> int | None:
-    """Bytes from the record's start to the next one, if this is a header."""
-    end = header.find(b"\r\n\r\n")
-    length = _fields(header[:end]).get(b"content-length", b"") if end > 0 else b""
-    return end + 4 + int(length) + 4 if length.isdigit() else None
-
-
 def candidates(path: str, begin: int, end: int) -> tuple[list[int], list[int]]:
     """Offsets from `begin` to before `end` at which a record may start, and
     those of the records that would follow."""
     with open_file(path) as file:
-        data = file.read_at(min(end + LONGEST_HEADER, file.size()) - begin, begin)
+        data, more = file.read_at(end - begin + READ_ON, begin), READ_ON
+        starts = [match.start() for match in re.finditer(re.escape(MAGIC), data) if match.start() < end - begin]
+        while starts and data.find(BLANK, starts[-1]) < 0 and (read := file.read_at(more, begin + len(data))):
+            data += read
+            more *= 2
     found, after = [], []
-    for match in re.finditer(re.escape(MAGIC), data):
-        at = match.start()
-        if at >= end - begin:
+    blank, length = -1, None
+    for at in starts:
+        # Candidates before the same blank line share what was found for it, so
+        # many of them in one payload do not search it again and again.
+        new = blank < at
+        if new and (blank := data.find(BLANK, at)) < 0:
             break
-        if (length := _after(data[at:at + LONGEST_HEADER])) is not None:
+        if new or length and length.start() < at:
+            length = LENGTH.search(data, at, blank + 2)
+        if length:
             found.append(begin + at)
-            after.append(begin + at + length)
+            after.append(begin + blank + 4 + int(length[1]) + 4)
     return found, after
 
 
@@ -152,12 +158,19 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
         for batch in batches:
             for path, begin, end in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 found, after = candidates(path, begin, end)
+                if begin == 0:  # the end of the file, which the chain has to reach
+                    with open_file(path) as file:
+                        found.append(file.size())
+                        after.append(-1)
                 yield pa.RecordBatch.from_arrays([pa.array([path] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(after, pa.int64())],
                                                  ["path", "offset", "after"])
 
     def chain(group: pa.Table) -> pa.Table:
         group = group.sort_by("offset")
-        return group.filter(pa.array(reachable(group["offset"].to_numpy(), group["after"].to_numpy())))
+        reached = reachable(group["offset"].to_numpy(), group["after"].to_numpy())
+        if not reached[-1]:
+            raise ValueError(f"the records of {group['path'][0]} do not lead to its end")
+        return group.slice(0, len(reached) - 1).filter(pa.array(reached[:-1]))
 
     found = (ranges.repartitionByRange(count, "path", "begin").mapInArrow(scan, "path string, offset long, after long")
              .groupBy("path").applyInArrow(chain, "path string, offset long, after long"))

@@ -201,6 +201,23 @@ def test_archives_reject_records_inside_payloads(spark):
             assert warc.read_payload(row.archive, row.payload_offset, row.payload_bytes) == payload
 
 
+def test_headers_of_any_length_are_read(spark):
+    pages = [(1, "http://a/", "x" * 200), (2, "http://b/" + "ü" * 30_000, "y" * 200), (3, "http://c/WARC/1.1", "WARC/1.1\r\n" * 30_000), (4, "http://d/", "z")]
+    archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    for size in (1000, 50_000, 1 << 25):
+        found = warc.read_archives(archives, range_bytes=size).select("page_id", "url", "payload_bytes").collect()
+        assert sorted(map(tuple, found)) == [(number, url, len(html)) for number, url, html in pages]
+
+
+def test_a_broken_archive_is_an_error(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
+    for name, data in (("cut", record * 2 + record[:-6]), ("other", b"no archive"), ("gap", record + b"-" + record)):  # deliberately broken for the test
+        (tmp_path / name).write_bytes(data)
+        archives = spark.createDataFrame([(f"file://{tmp_path / name}", len(data))], "path string, bytes long")
+        with pytest.raises(Exception, match="do not lead to its end"):
+            warc.read_archives(archives)
+
+
 def test_document_form(docs, texts):
     ratios = quality.log_ratios(docs, docs.where("doc_id % 2 = 0").select("doc_id"))
     for row in quality.judged(docs, ratios).select("doc_id", "quality.*").collect():
