@@ -62,22 +62,23 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
     """Writes a record for each page; a row for each archive: path and bytes."""
     folder = folder or fresh_dir(pages.sparkSession, "archives")
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
-                        F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"))
-    digests = stored(rows.select("page_id", F.length("payload").alias("size"), F.sha2("payload", 256).alias("digest")), "payload-digests")
+                        F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    digests = stored(rows.select("page_id", F.length("payload").alias("size"), "digest"), "payload-digests")
     long = digests.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull())
     first = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
     # The revisits alone are joined to the payloads: few rows, so Spark can
-    # send them to the payloads instead of moving those.
-    revisits = stored(long.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    # send them to the payloads instead of moving those. An id may stand for
+    # several payloads, so the digest belongs to the key.
+    revisits = stored(long.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = path = None
         size = 0
         for batch in batches:
-            for page, url, payload, refers_to in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for page, url, payload, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if stream is None:
                     stream, path = create_file(folder, ".warc")
-                for part in _record(page, url, payload, hashlib.sha256(payload).hexdigest(), refers_to):
+                for part in _record(page, url, payload, digest, refers_to):
                     stream.write(part)
                     size += len(part)
                 if size >= max_bytes:
@@ -88,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, least_bytes: int
             stream.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "bytes": [size]})
 
-    joined = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    joined = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to")
     return stored(joined.mapInArrow(write, "path string, bytes long"), "archive-list")
 
 

@@ -201,6 +201,14 @@ def test_archives_reject_records_inside_payloads(spark):
             assert warc.read_payload(row.archive, row.payload_offset, row.payload_bytes) == payload
 
 
+def test_versions_of_a_page_are_records_of_their_own(spark):
+    pages = [(1, "x" * 200), (2, "y" * 200), (3, "x" * 200), (3, "new" * 99), (4, "x" * 200), (4, "y" * 200)]
+    archives = warc.write_archives(spark.createDataFrame([(number, "u", html) for number, html in pages], "page_id long, url string, html string"))
+    found = warc.read_archives(archives).select("page_id", "payload_digest", "refers_to").collect()
+    wanted = zip(pages, (None, None, 1, None, 1, 2), strict=True)
+    assert Counter(map(tuple, found)) == Counter((number, hashlib.sha256(html.encode()).hexdigest(), first) for (number, html), first in wanted)
+
+
 def test_headers_of_any_length_are_read(spark):
     pages = [(1, "http://a/", "x" * 200), (2, "http://b/" + "ü" * 30_000, "y" * 200), (3, "http://c/WARC/1.1", "WARC/1.1\r\n" * 30_000), (4, "http://d/", "z")]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
