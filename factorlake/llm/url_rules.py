@@ -56,17 +56,40 @@ def address(url: Column) -> Column:
     return F.substring_index(url, "#", 1)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with /, its segments "." and ".." carried out."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda found, part: (
+        F.when(part == "..", F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))).when(part == ".", found).otherwise(F.concat(found, F.array(part)))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full address that `target` means on the page at `url` (RFC 3986)."""
+    site = F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(F.concat(F.lit("/"), F.substring(path(url), 2, 1 << 30)), r"(?s)\A.*/", 0)
+    full = (F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.substring_index(url, "//", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path(url), target))
+            .when(target.startswith("#"), F.concat(address(url), target))
+            .otherwise(F.concat(site, folder, target)))
+    parts = r"(?s)\A([^/?#]*://[^/?#]*)(/[^?#]*)(.*)\z"
+    dotted = full.rlike(r"\A[^/?#]*://[^?#]*/\.\.?([/?#]|\z)")
+    return F.when(dotted, F.concat(F.regexp_extract(full, parts, 1), _without_dots(F.regexp_extract(full, parts, 2)), F.regexp_extract(full, parts, 3))).otherwise(full)
+
+
 def canonical_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """(from_url, to_url) for pages whose html names a canonical address or
-    refreshes to another one; addresses that begin with / are on the same host."""
+    refreshes to another one; relative addresses start from the page's own."""
     html = F.col(html_column)
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     named = F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    moved = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
+    refresh = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
+    moved = F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     marked = pages.where(F.lower(html).rlike("canonical|http-equiv"))
     targets = marked.select(F.col(url_column).alias("from_url"), F.explode(F.array(named, moved)).alias("to"))
-    site = F.regexp_extract("from_url", r"(?s)\A.*?://[^/?#]*", 0)
-    return targets.where("to != '' and from_url is not null").select("from_url", F.when(F.col("to").startswith("/"), F.concat(site, "to")).otherwise(F.col("to")).alias("to_url"))
+    return targets.where("to != '' and from_url is not null").select("from_url", resolved(F.col("to"), F.col("from_url")).alias("to_url"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], links: DataFrame, url_column: str = "url") -> DataFrame:

@@ -11,6 +11,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pyarrow as pa
@@ -348,6 +349,18 @@ def test_canonical_links_are_read_from_pages(spark):
     assert {tuple(row) for row in url_rules.canonical_links(pages).collect()} == {("http://a.org/x?s=1", "http://a.org/x"), ("http://b.org/", "http://c.org/")}
 
 
+def test_relative_links_start_from_the_page(spark):
+    targets = ["//n.org/p", "page.html", "/x/./y", "../up", "../../../up?a=../b", "sub/..", ".", "?q=1", "https://n.org/a/../b", "a.b/c:d"]
+    urls = ["http://a.org/d/e/f?s=/1#t", "https://a.org", "http://a.org/d/"]
+    rows = [(url, to) for url in urls for to in targets]
+    found = spark.createDataFrame(rows, "url string, target string").select("url", "target", url_rules.resolved(F.col("target"), F.col("url")))
+    wanted = {(url, to): "https://n.org/b" if to.startswith("https") else urljoin(url, to) for url, to in rows}
+    assert {(url, to): full for url, to, full in found.collect()} == wanted
+    html = [("http://a.org/d/e", '<meta content="0; url=f" http-equiv="refresh">'), ("http://b.org/", '<link rel="canonical" href="//c.org/x">')]
+    links = url_rules.canonical_links(spark.createDataFrame(html, "url string, html string")).collect()
+    assert {tuple(row) for row in links} == {("http://a.org/d/e", "http://a.org/d/f"), ("http://b.org/", "http://c.org/x")}
+
+
 def test_a_batch_of_empty_texts():
     empty = pa.array([None, "", None], pa.string())
     assert simhash.fingerprints(empty).tolist() == [0, 0, 0]
