@@ -9,6 +9,7 @@ the same fixed threshold.
 
 The trusted multinomial is learned from at most `trusted_limit` labelled
 documents, chosen by a hash of their ids; the corpus counts cover every text.
+Labels of documents that are not in the table take no place among them.
 
 A null or empty text has no words: its counts are 0, its score is 0 and it is
 rejected for its length. Repeated rows are counted and judged one by one. With
@@ -87,10 +88,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, bits: int = BITS, trusted_li
                id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
     """The logarithm of trusted over corpus probability for each bucket.
     `trusted` has the ids of trusted documents in its first column."""
-    name = trusted.columns[0]
-    chosen = trusted.select(F.col(name).alias("__id")).where("__id is not null").distinct().orderBy(F.xxhash64("__id"), "__id").limit(trusted_limit)
-    marked = (docs.select(F.col(id_column).alias("__key"), F.col(text_column).alias("__text"))
-              .join(F.broadcast(chosen), F.col("__key") == F.col("__id"), "left").select("__text", F.col("__id").isNotNull()))
+    given = docs.select(F.col(id_column).alias("__key"), F.col(text_column).alias("__text"))
+    known = trusted.select(F.col(trusted.columns[0]).alias("__id")).distinct().join(given, F.col("__key") == F.col("__id"), "left_semi")
+    chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(trusted_limit)
+    marked = given.join(F.broadcast(chosen), F.col("__key") == F.col("__id"), "left").select("__text", F.col("__id").isNotNull())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << bits), np.int64)

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlake.llm import byte_pieces, mixing, ngram_scores, quality, simhash, token_files, toxicity, url_rules, vector_topk, warc
+from factorlake.llm import (byte_pieces, centroid_clusters, mixing, ngram_scores, quality, repeated_passages, simhash, token_alignment, token_files, toxicity,
+                            url_rules, vector_topk, warc)
 from factorlake.sources.tables import table_path
 
 #: Which urls are blocked, by host with subdomains and beginning of the path.
@@ -111,3 +112,24 @@ def judged_urls(pages: DataFrame, redirects: DataFrame) -> DataFrame:
     its aliases by redirect or canonical link pass on."""
     links = url_rules.canonical_links(pages).unionByName(redirects.select("from_url", "to_url"))
     return url_rules.judge_urls(pages.select("page_id", "url"), URL_RULES, links).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector after ten rounds with eight centroids."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return centroid_clusters.clustered(vectors, clusters=8, rounds=10, width=64, seed=3).drop("centroid")
+
+
+def token_correspondence(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = token_alignment.aligned(_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_shared")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.cleaned(docs, width=13).select("doc_id", "cleaned.n_words", "cleaned.n_removed",
+                                                            F.sha2(F.col("cleaned.kept").cast("binary"), 256).alias("kept_sha256"))

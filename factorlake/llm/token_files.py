@@ -39,8 +39,9 @@ _ROW_IDS = 4 << 20
 _JOINED = 64
 
 
-def piece_ids(tokenizer_file: str):
+def piece_ids(tokenizer_file: str, plain: bool = False):
     """A function from distinct pieces to their ids, by the tokenizers library.
+    With `plain`, the strings of special tokens are ordinary text.
 
     A call costs as much as a few words, so pieces that allow it are encoded
     in rows of 64, and the ids are dealt back by the bytes that they stand for.
@@ -49,6 +50,7 @@ def piece_ids(tokenizer_file: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = plain
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, number in vocabulary.items():

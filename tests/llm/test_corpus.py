@@ -253,6 +253,13 @@ def test_unlike_text_is_rejected(spark):
     assert all(row.kept == (row.doc_id < 80 and not row.base_failed) for row in rows)
 
 
+def test_trust_in_other_documents_takes_no_place(spark):
+    docs = spark.createDataFrame([(i, "the sun is warm" if i % 2 else "buy now buy") for i in range(40)], "doc_id long, text string")
+    trusted = docs.where("doc_id % 2 = 1").select("doc_id")
+    others = spark.range(1000, 3000).select(F.col("id").alias("doc_id"))
+    assert (quality.log_ratios(docs, trusted.unionByName(others), trusted_limit=20) == quality.log_ratios(docs, trusted)).all()
+
+
 def test_toxic_words_are_found_in_new_spellings(spark):
     start = np.random.default_rng(6)
     plain = ["".join(start.choice(list("aeioulmnrst"), start.integers(3, 8))) for _ in range(400)]
@@ -324,8 +331,9 @@ def test_nearest_vectors_are_exact(spark):
     for query in (i for i in fine if i % 50 == 0 or i > 903):
         best = sorted((-int(fine[query] @ v), i) for i, v in fine.items() if i != query)[:5]
         wanted |= {(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
-    found = vector_topk.top_k(vectors, vectors.where("vec_id % 50 = 0 or vec_id > 903"), k=5)
-    assert {tuple(row) for row in found.collect()} == wanted
+    asked = vectors.where("vec_id % 50 = 0 or vec_id > 903")
+    found = vector_topk.top_k(vectors.repartition(7), asked.unionByName(asked), k=5).collect()
+    assert {tuple(row) for row in found} == wanted and len(found) == len(wanted)
 
 
 def test_aliases_take_decisions_and_allow_goes_first(spark):
