@@ -8,9 +8,12 @@ Most windows occur once, and a count-min sketch tells them apart cheaply. Each
 task counts its windows in two rows of counters; the merged counters are never
 below the true counts, so a window is unique if one of them is. Only "more than
 one" matters, so a counter stops at two. The second pass groups the remaining
-windows exactly, by 128 bits of hash, and finds the smallest id of each. The
-sketch grows with the texts up to `most_bits`; beyond that it lets more unique
-windows through to the second pass, which changes no result.
+windows exactly, by 96 bits of hash, and finds the smallest id of each. It does
+so within each slice of texts first: only the earliest document of a slice can
+be the earliest of all, so a window that very many documents share is shuffled
+once for each slice. The sketch grows with the texts up to `most_bits`; beyond
+that it lets more unique windows through to the second pass, which changes no
+result.
 
 A null or empty text has no words. Rows with a null id lose nothing and take
 nothing from others. Rows that share an id are not earlier than each other, and
@@ -26,8 +29,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlake.llm.storage import create_file, open_file, stored
 from factorlake.llm.text import free_memory, hash_spans, mix, owners, slices, sums, words
@@ -158,15 +162,38 @@ def _loaded(sketch: Sketch) -> list[np.ndarray]:
     return rows
 
 
+def joined_runs(owner: np.ndarray, at: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins runs of words that touch or overlap: owners, first words and lengths."""
+    order = np.lexsort((at, owner))
+    owner, at, length = owner[order].astype(np.int64), at[order].astype(np.int64), length[order]
+    ends = np.maximum.accumulate((owner << 40) + at + length) - (owner << 40)
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (owner[1:] != owner[:-1]) | (at[1:] > ends[:-1])
+    return owner[new[:-1]], at[new[:-1]], ends[new[1:]] - at[new[:-1]]
+
+
+def _second_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """32 bits for each window that don't depend on the first hash."""
+    covered, hashes = np.zeros(len(starts), bool), np.zeros(len(starts), np.uint64)
+    for place in range(width):
+        covered[at + place] = True
+    hashes[covered] = hash_spans(data ^ np.uint8(0x5A), starts[covered], ends[covered])
+    return (_chained(hashes, at, width) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+_FOUND = "id long, version int, run long, settled boolean, one long, two int"
+
+
 def _candidates(docs: DataFrame, sketch: Sketch, width: int) -> DataFrame:
-    """The windows of (id, version, text) that the sketch cannot call unique:
-    their place in the document and 128 bits of hash."""
+    """Runs of words of (id, version, text), as first word * 2**32 + length.
+    Those that repeat an earlier document of their slice are settled; the others
+    are single windows that the sketch cannot call unique, with their hash."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _loaded(sketch)
         for batch in batches:
             numbers, versions = (batch.column(k).to_numpy() for k in (0, 1))
-            for low, _, data, offsets in slices(batch.column(2), SLICE_BYTES):
+            for low, high, data, offsets in slices(batch.column(2), SLICE_BYTES):
                 starts, ends, first = words(data, offsets)
                 hashes = hash_spans(data, starts, ends)
                 at = _windows(hashes, first, width)
@@ -175,36 +202,33 @@ def _candidates(docs: DataFrame, sketch: Sketch, width: int) -> DataFrame:
                     cells = _cells(one, number, sketch.bits)
                     left = (row[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
                     at, one = at[left], one[left]
-                covered = np.zeros(len(hashes), bool)
-                for place in range(width):
-                    covered[at + place] = True
-                hashes[covered] = hash_spans(data ^ np.uint8(0x5A), starts[covered], ends[covered])  # a hash of its own
-                two, owner = _chained(hashes, at, width), owners(first)[at]
-                found = [numbers[low + owner], versions[low + owner], (at - first[owner]).astype(np.int32), one.view(np.int64), two.view(np.int64)]
-                for begin in range(0, len(at), 1 << 18):
-                    yield pa.RecordBatch.from_arrays([pa.array(x[begin:begin + (1 << 18)]) for x in found], ["id", "version", "at", "one", "two"])
+                two, owner = _second_hash(data, starts, ends, at, width), owners(first)[at]
+                at, number = at - first[owner], numbers[low:high][owner]
+                order = np.lexsort((number, two, one))
+                at, one, two, owner, number = at[order], one[order], two[order], owner[order], number[order]
+                new = np.flatnonzero(np.concatenate((np.ones(min(1, len(at)), bool), (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
+                later = number > np.repeat(number[new], np.diff(np.append(new, len(at))))
+                of, begin, length = joined_runs(owner[later], at[later], np.full(later.sum(), width))
+                owner = np.concatenate((of, owner[~later]))
+                run = np.concatenate((begin << 32 | length, at[~later] << 32 | width))
+                settled = np.arange(len(run)) < len(of)
+                key = np.concatenate((mix((begin + (of << 32)).astype(np.uint64)), one[~later])).view(np.int64)  # settled ones spread evenly
+                found = numbers[low:high][owner], versions[low:high][owner], run, settled, key, np.concatenate((np.zeros(len(of), np.int32), two[~later]))
+                for begin in range(0, len(run), 1 << 18):
+                    yield pa.RecordBatch.from_arrays([pa.array(x[begin:begin + (1 << 18)]) for x in found], ["id", "version", "run", "settled", "one", "two"])
         free_memory()
 
-    return docs.mapInArrow(find, "id long, version int, at int, one long, two long")
-
-
-def _runs(width: int):
-    """Joins the windows that start at the given words to runs without
-    overlap: first word, word after the last, and so on."""
+    return docs.mapInArrow(find, _FOUND)
 
-    @F.arrow_udf("array<int>")
-    def runs(places: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(places).to_numpy().astype(np.int64)
-        owner, at = np.repeat(np.arange(len(lengths)), lengths), places.flatten().to_numpy()
-        order = np.lexsort((at, owner))
-        owner, at = owner[order], at[order].astype(np.int64)
-        new = np.ones(len(at) + 1, bool)
-        new[1:-1] = (owner[1:] != owner[:-1]) | (at[1:] > at[:-1] + width)
-        edges = np.column_stack((at[new[:-1]], at[new[1:]] + width)).astype(np.int32).ravel()
-        ends = np.concatenate(([0], 2 * np.cumsum(np.bincount(owner[new[:-1]], minlength=len(lengths)))))
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(edges))
 
-    return runs
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _joined(runs: pa.Array) -> pa.Array:
+    """Each document's runs without overlap: first word, word after the last, and so on."""
+    lengths = pc.list_value_length(runs).to_numpy().astype(np.int64)
+    flat = runs.flatten().to_numpy()
+    owner, at, length = joined_runs(np.repeat(np.arange(len(lengths)), lengths), flat >> 32, flat & 0xFFFFFFFF)
+    ends = np.concatenate(([0], 2 * np.cumsum(np.bincount(owner, minlength=len(lengths)))))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.column_stack((at, at + length)).astype(np.int32).ravel()))
 
 
 def without_runs(texts: pa.Array, runs: pa.Array) -> pa.StructArray:
@@ -235,12 +259,10 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH, bits: int | None = None)
     """(id, version, runs): the runs of words of each document that windows of
     earlier documents cover. `docs` has an id, a version and a text."""
     sketch = repeated_windows(docs.select(docs.columns[2]), width, bits)
-    found = stored(_candidates(docs.where(F.col(docs.columns[0]).isNotNull()), sketch, width), "repeated-windows")
-    # Grouping first collapses a window that very many documents share before it is shuffled;
-    # the join then splits its rows, as nothing after it needs them in one place.
-    earliest = found.groupBy("one", "two").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
-    hits = found.join(earliest.drop("latest"), ["one", "two"]).where("id > earliest").groupBy("id", "version").agg(F.collect_list("at").alias("places"))
-    return stored(hits.select("id", "version", _runs(width)("places").alias("runs")), "repeated-runs")
+    found = _candidates(docs.where(F.col(docs.columns[0]).isNotNull()), sketch, width)
+    earliest = F.min(F.when(~F.col("settled"), F.col("id"))).over(Window.partitionBy("one", "two"))  # no more rows than slices, or one document's
+    hits = found.select("id", "version", "run", (F.col("settled") | (F.col("id") > earliest)).alias("hit")).where("hit")
+    return stored(hits.groupBy("id", "version").agg(F.collect_list("run").alias("runs")).select("id", "version", _joined("runs").alias("runs")), "repeated-runs")
 
 
 def cleaned(docs: DataFrame, width: int = WIDTH, id_column: str = "doc_id", text_column: str = "text", into: str = "cleaned",
