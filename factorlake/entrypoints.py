@@ -9,19 +9,21 @@ into a new folder under the cluster's shared checkpoint directory unless a
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import as_date, date_lit, days_before, normalize_symbols
 from factorlake.functions.labels import market_cap_label, rsi_label, value_label
-from factorlake.operators import cross_section, quality, reports, technical, value
+from factorlake.operators import cross_section, factor_panel, quality, reports, returns, technical, valuation, value
 from factorlake.operators.custom import LAST_CLOSE_FACTOR
 from factorlake.operators.fundamentals import fundamentals_as_of as _fundamentals_as_of
 from factorlake.operators.fundamentals import latest_quarter as _latest_quarter
 from factorlake.operators.valuation import attach_fundamentals, quarterly_side, ttm_side
-from factorlake.plans import audited_load, factor_run, metrics_job, publish, report_job
+from factorlake.plans import audited_load, backtest, catalog_run, factor_run, integrity, lookback, metrics_job, publish, report_job, restate
 from factorlake.plans.inputs import ResearchInputs
-from factorlake.plans.sinks import append_rows, replace_partitions, stored_rows, upsert_rows
+from factorlake.plans.sinks import append_rows, clear_other_partitions, replace_partitions, stored_rows, table_exists, upsert_rows
 from factorlake.session import fresh_dir, shared_dir
 from factorlake.sources import calendar, companies, filings, prices, sql
 from factorlake.sources.factor_loads import STAGING_COLUMNS, STAGING_KEY, conflicting_loads, normalized_loads
@@ -32,6 +34,7 @@ from factorlake.streaming.factor_loads import start_factor_load_stream
 from factorlake.streaming.price_ingest import start_price_ingest
 
 DEFAULT_AS_OF = "2025-12-31"
+DEFAULT_SINCE = "2025-07-01 00:00"
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ResearchInputs:
@@ -102,7 +105,10 @@ def date_dimension(spark, data_dir):
 
 def price_history(spark, data_dir, symbols=None, start=None, end=None):
     """Clean prices of some symbols over an inclusive range, with the daily change percent."""
-    return prices.price_history(_inputs(spark, data_dir).prices_between(None, end), symbols, start, end)
+    inp, listed = _inputs(spark, data_dir), normalize_symbols(symbols)
+    wanted = None if listed is None else spark.createDataFrame([(s,) for s in listed], "symbol string")
+    held = inp.prices_between(None, end, wanted) if start is None else lookback.prices_with_previous(inp, start, end, wanted)
+    return prices.price_history(held, symbols, start, end)
 
 
 def daily_price_changes(spark, data_dir):
@@ -124,11 +130,10 @@ def latest_n_per_symbol(spark, data_dir, n=5):
 def recent_prices(spark, data_dir, symbol=None, n=5):
     """The newest ``n`` prices of one symbol (the first universe symbol by default)."""
     inp = _inputs(spark, data_dir)
-    if symbol is not None:
-        return prices.recent_prices(inp.prices, symbol, n)
-    first = inp.universe.agg(F.min("symbol")).scalar()
-    return (inp.prices.where(F.col("symbol") == first).orderBy(F.col("date").desc()).limit(n)
-            .select("date", "open_price", "high_price", "low_price", "close_price", "adj_close", "volume"))
+    if symbol is None:
+        symbol = inp.universe.agg(F.min("symbol")).first()[0] or ""
+    wanted = spark.createDataFrame([(normalize_symbols([symbol])[0],)], "symbol string")
+    return prices.recent_prices(lookback.newest_prices(inp, wanted, n), symbol, n)
 
 
 def price_coverage(spark, data_dir):
@@ -296,9 +301,15 @@ def monthly_pe(spark, data_dir):
         F.count("*").alias("days"))
 
 
+def peg_ratio(spark, data_dir):
+    """Trailing P/E over the yearly growth of trailing earnings, for every metrics row."""
+    inp = _inputs(spark, data_dir)
+    return valuation.peg_ratio(inp.prices, inp.filings, inp.ttm)
+
+
 def latest_pb(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Each symbol's latest metrics row with a P/B, up to ``as_of``."""
-    return value.latest_pb(_inputs(spark, data_dir).pb_between(None, as_of), as_of)
+    return value.latest_pb(lookback.latest_pb_rows(_inputs(spark, data_dir), as_of), as_of)
 
 
 # ------------------------------------------------------------- factors
@@ -325,7 +336,7 @@ def rsi_14_sma(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def book_to_market(spark, data_dir, as_of=DEFAULT_AS_OF):
     """1 / P/B of each symbol's latest non-null P/B up to ``as_of``."""
-    return value.book_to_market(_inputs(spark, data_dir).pb_between(None, as_of), as_of)
+    return value.book_to_market(lookback.latest_pb_rows(_inputs(spark, data_dir), as_of), as_of)
 
 
 def book_to_market_fundamental(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -334,6 +345,28 @@ def book_to_market_fundamental(spark, data_dir, as_of=DEFAULT_AS_OF):
     return value.book_to_market_fundamental(inp.prices_between(as_of, as_of), inp.filings, as_of)
 
 
+def earnings_yield(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Trailing diluted earnings per share over the close on ``as_of``."""
+    inp = _inputs(spark, data_dir)
+    return value.earnings_yield(inp.prices_between(as_of, as_of), inp.ttm, as_of)
+
+
+def volatility_60(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Standard deviation of each symbol's last 60 daily returns at ``as_of``."""
+    return returns.volatility(_window_prices(_inputs(spark, data_dir), as_of), as_of)
+
+
+def residual_momentum(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """12-1 momentum of returns less each day's mean return of the sector."""
+    inp = _inputs(spark, data_dir)
+    return returns.residual_momentum(_window_prices(inp, as_of), inp.companies, as_of)
+
+
+def time_series_momentum(spark, data_dir):
+    """Slope of each symbol's log price over its last 252 rows, on every trading day."""
+    return returns.time_series_momentum(_inputs(spark, data_dir).prices)
+
+
 def gross_profitability(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Gross profit over total assets from each symbol's latest public filing."""
     return value.gross_profitability(_inputs(spark, data_dir).filings, as_of)
@@ -341,13 +374,14 @@ def gross_profitability(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def last_value_factor(spark, data_dir, as_of=DEFAULT_AS_OF):
     """The example user factor: each symbol's last non-null close up to ``as_of``."""
-    return value.last_value_factor(_inputs(spark, data_dir).prices_between(None, as_of), as_of)
+    return value.last_value_factor(lookback.latest_close_rows(_inputs(spark, data_dir), as_of), as_of)
 
 
 def custom_factor(spark, data_dir, factor=LAST_CLOSE_FACTOR, as_of=DEFAULT_AS_OF):
     """Apply a user factor (column checks first) to the price panel up to ``as_of``."""
     inp = _inputs(spark, data_dir)
-    panel = inp.prices_between(None, as_of).where(F.col("date") <= date_lit(as_of))
+    start = None if factor.lookback_days is None else days_before(as_of, factor.lookback_days)
+    panel = inp.prices_between(start, as_of).where(F.col("date") <= date_lit(as_of))
     return factor.apply(panel, as_date(as_of))
 
 
@@ -362,13 +396,42 @@ def compute_factors(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None, extra=
 
 
 def daily_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None, extra=()):
-    """Run the daily factors, and the user factors in ``extra``, for ``as_of``, upsert them into staging, log each factor."""
+    """Run the daily factors, and the user factors in ``extra``, for ``as_of``, upsert them into staging, log each factor.
+    Returns the values of this run, read back from staging."""
     inp = _inputs(spark, data_dir)
     base = _warehouse(spark, warehouse, "daily_run")
-    factor_run.daily_factor_run(inp, as_of, f"{base}/stg_factor_values", f"{base}/factor_calculation_log", extra)
-    d = date_lit(as_of)
-    return (stored_rows(spark, f"{base}/stg_factor_values", publish.STAGING_SCHEMA).where(F.col("date") == d)
-            .select(*factor_run.LONG_COLUMNS))
+    rows, _, _ = factor_run.daily_factor_run(inp, as_of, f"{base}/stg_factor_values", f"{base}/factor_calculation_log", extra)
+    staged = stored_rows(spark, f"{base}/stg_factor_values", publish.STAGING_SCHEMA).where(F.col("date") == date_lit(as_of))
+    return staged.join(rows.select(*STAGING_KEY), STAGING_KEY, "left_semi").select(*factor_run.LONG_COLUMNS)
+
+
+def catalog_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None, extra=()):
+    """Compute every factor that the catalog has due on ``as_of``, user factors in ``extra`` included, stage the
+    values and publish them standardized."""
+    return catalog_run.catalog_factor_run(_inputs(spark, data_dir), as_of, _warehouse(spark, warehouse, "catalog_run"), extra)
+
+
+def restate_market_metrics(spark, data_dir, since=DEFAULT_SINCE, warehouse=None):
+    """Bring the metrics table up to date with the prices delivered after ``since`` and report each changed row.
+    Without a table yet, it is first loaded as of then."""
+    inp, moment = _inputs(spark, data_dir), _dt.datetime.fromisoformat(str(since))
+    base = _warehouse(spark, warehouse, "restated_metrics")
+    path = f"{base}/fact_market_metrics"
+    if not table_exists(spark, path):
+        metrics_job.load_market_metrics(inp.known_at(moment), path)
+    return restate.restate_market_metrics(inp, path, moment, f"{base}/metrics_restatement_log")
+
+
+def restate_factor_values(spark, data_dir, since=DEFAULT_SINCE, warehouse=None):
+    """Bring the staged factor values up to date with the prices delivered after ``since`` and report each changed
+    value.  Without a staging table yet, the history is first backfilled as of then."""
+    inp, moment = _inputs(spark, data_dir), _dt.datetime.fromisoformat(str(since))
+    base = _warehouse(spark, warehouse, "restated_factors")
+    path = f"{base}/stg_factor_values"
+    if not table_exists(spark, path):
+        known = inp.known_at(moment)
+        factor_run.run_backfill(known, *factor_run.range_or_history(known, None, None), path, f"{base}/factor_calculation_log")
+    return restate.restate_factor_values(inp, path, moment, f"{base}/factor_restatement_log")
 
 
 def log_factor_run(spark, data_dir, as_of=DEFAULT_AS_OF, warehouse=None):
@@ -392,12 +455,14 @@ def backfill_factors(spark, data_dir, start=None, end=None, dry_run=True, wareho
 
 def factor_history_panel(spark, data_dir, start=None, end=None, warehouse=None):
     """Backfilled factors standardized market-wide and within sectors.  Written by date: a rerun
-    replaces the dates that it computes and leaves the others."""
+    replaces all dates of its range and leaves the others."""
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'history_panel')}/factor_history_panel"
     start, end = factor_run.range_or_history(inp, start, end)
-    panel = factor_run.factor_history_panel(inp, start, end)
+    panel = factor_run.factor_history_panel(inp, start, end).checkpoint(eager=True)
     replace_partitions(panel, path, ["date"])
+    if start is not None:
+        clear_other_partitions(panel, path, "date", as_date(start), as_date(end))
     written = stored_rows(spark, path, panel.schema)
     if start is not None:
         written = written.where(F.col("date").between(date_lit(start), date_lit(end)))
@@ -417,7 +482,7 @@ def rsi_signal(spark, data_dir, as_of=DEFAULT_AS_OF):
 def value_style(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Book-to-market style label (deep value to growth) per universe symbol."""
     inp = _inputs(spark, data_dir)
-    bm = (value.book_to_market(inp.pb_between(None, as_of), as_of)
+    bm = (value.book_to_market(lookback.latest_pb_rows(inp, as_of, inp.universe), as_of)
           .select("symbol", F.col("value").alias("book_to_market")))
     out = inp.universe.join(bm, "symbol", "left")
     return out.select("symbol", "book_to_market", value_label(F.col("book_to_market")).alias("label"))
@@ -471,7 +536,7 @@ def upsert_factor_values(spark, data_dir, warehouse=None):
     inp = _inputs(spark, data_dir)
     path = f"{_warehouse(spark, warehouse, 'staging')}/stg_factor_values"
     upsert_rows(inp.staging.select(*STAGING_COLUMNS), path, STAGING_KEY, ["date"],
-                order_by=["calculated_at", "load_id"])
+                order_by=["calculated_at", "load_id"], table=publish.STAGING_SCHEMA)
     rejected = conflicting_loads(normalized_loads(inp.factor_loads))
     rejected.write.mode("overwrite").parquet(f"{path}_rejected_loads")
     return spark.read.parquet(path).select(*STAGING_COLUMNS)
@@ -529,6 +594,34 @@ def factor_information_coefficient(spark, data_dir, horizon=21):
     return cross_section.factor_information_coefficient(inp.staging, inp.prices, horizon)
 
 
+def factor_stability(spark, data_dir):
+    """Rank correlation of each factor with its values 1, 5 and 20 dates earlier, and its quintile turnover."""
+    return factor_panel.factor_stability(_inputs(spark, data_dir).staging)
+
+
+def factor_multicollinearity(spark, data_dir):
+    """Variance inflation factor of each stored factor among the others of its date."""
+    return factor_panel.factor_multicollinearity(_inputs(spark, data_dir).staging)
+
+
+def factor_backtest(spark, data_dir, warehouse=None):
+    """Monthly quintile portfolios of each factor and their next-month returns; the summary per factor is
+    written beside them."""
+    base = _warehouse(spark, warehouse, "backtest")
+    months = backtest.factor_backtest(backtest.FormationPanel(_inputs(spark, data_dir))).checkpoint(eager=True)
+    backtest.backtest_summary(months).write.mode("overwrite").parquet(f"{base}/backtest_summary")
+    return months.select("factor_name", "formation_date", "next_date", "symbols", *[f"q{k}_return" for k in range(1, 6)], "long_short")
+
+
+def factor_premia(spark, data_dir, warehouse=None):
+    """Monthly return premium of each factor with the others held equal; the means with their errors are written
+    beside them."""
+    base = _warehouse(spark, warehouse, "premia")
+    months = backtest.factor_premia(backtest.FormationPanel(_inputs(spark, data_dir))).checkpoint(eager=True)
+    backtest.premia_summary(months).write.mode("overwrite").parquet(f"{base}/premia_summary")
+    return months
+
+
 def factor_matrix(spark, data_dir, as_of=None, symbols=None):
     """Staged factor values of a date as one column per factor, on a symbol list."""
     inp = _inputs(spark, data_dir)
@@ -626,11 +719,8 @@ def run_status(spark, data_dir):
 
 def factors_due(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Active factors to compute on ``as_of``: daily ones, plus monthly ones at month end."""
-    defs = _inputs(spark, data_dir).factor_definitions
-    d = date_lit(as_of)
-    freq = F.coalesce(F.lower(F.trim(F.col("calculation_frequency"))), F.lit("daily"))
-    due = (freq == "daily") | ((freq == "monthly") & (d == F.last_day(d)))
-    return defs.where(F.col("is_active") & due).select("factor_key", "factor_name", "calculation_frequency")
+    due = catalog_run.factors_due(_inputs(spark, data_dir).factor_definitions, as_of)
+    return due.select("factor_key", "factor_name", "calculation_frequency")
 
 
 def factor_catalog(spark, data_dir, category=None):
@@ -654,6 +744,14 @@ def table_inventory(spark, data_dir):
     return _inventory(spark, data_dir)
 
 
+def integrity_audit(spark, data_dir, warehouse=None):
+    """Check the keys, references and validity periods across all tables; violating rows are written to an issue table."""
+    checks = integrity.integrity_issues(_inputs(spark, data_dir))
+    path = f"{_warehouse(spark, warehouse, 'integrity')}/integrity_issues"
+    integrity.integrity_rows(checks).write.mode("overwrite").parquet(path)
+    return integrity.integrity_summary(checks, spark.read.parquet(path))
+
+
 def sql_query(spark, data_dir, statement=sql.PRICE_ROWS_PER_SYMBOL_SQL, params=None):
     """Run a parameterized SQL statement over the registered tables."""
     sql.register_tables(spark, data_dir)

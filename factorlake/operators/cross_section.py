@@ -83,7 +83,7 @@ def composite_factor_score(standardized: DataFrame, weights: dict[str, float] |
                     "factors_used"))
 
 
-def _average_rank(value_col: str, group: list[str]) -> "F.Column":
+def average_rank(value_col: str, group: list[str]) -> "F.Column":
     """Rank with ties sharing their average position (1-based)."""
     w = Window.partitionBy(*group).orderBy(value_col)
     ties = Window.partitionBy(*group, value_col)
@@ -101,8 +101,8 @@ def factor_information_coefficient(staging: DataFrame, prices: DataFrame, horizo
     vals = staging.where(is_finite(F.col("factor_value"))).select("symbol", "date", "factor_name", "factor_value")
     j = vals.join(fwd, ["symbol", "date"])
     grp = ["date", "factor_name"]
-    ranked = (j.withColumn("_rv", _average_rank("factor_value", grp))
-              .withColumn("_rr", _average_rank("fwd_return", grp)))
+    ranked = (j.withColumn("_rv", average_rank("factor_value", grp))
+              .withColumn("_rr", average_rank("fwd_return", grp)))
     ic = ranked.groupBy(*grp).agg(
         F.try_divide(F.regr_sxy("_rr", "_rv"), F.sqrt(F.regr_sxx("_rr", "_rv") * F.regr_syy("_rr", "_rv"))).alias("ic"),
         F.count("*").alias("n"))

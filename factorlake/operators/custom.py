@@ -30,13 +30,16 @@ class CustomFactor:
 
     ``aggregate`` returns an aggregate expression over one symbol's rows.
     ``per_symbol`` receives those rows as a pandas DataFrame sorted by date and
-    returns the factor value (a float or None).  Exactly one of them is given."""
+    returns the factor value (a float or None).  Exactly one of them is given.
+    ``lookback_days`` bounds the prices that the factor needs; without it, it
+    sees the whole history."""
 
     name: str
     category: str
     required_columns: list[str]
     per_symbol: Callable[[pd.DataFrame], float | None] | None = None
     aggregate: Callable[[], Column] | None = None
+    lookback_days: int | None = None
 
     def __post_init__(self) -> None:
         if (self.per_symbol is None) == (self.aggregate is None):

@@ -138,6 +138,29 @@ def market_metrics(prices: DataFrame, clean_filings: DataFrame,
     return valuation_metrics(attached)
 
 
-def market_cap_category(metrics: DataFrame) -> DataFrame:
-    from factorlake.functions.labels import market_cap_label
-    return metrics.select("symbol", "date", "market_cap", market_cap_label(F.col("market_cap")).alias("category"))
+EARNINGS_ZERO = 1e-6  # sums and growth rates this close to 0 are rounding
+LEAST_GROWTH = 0.01
+
+
+def peg_ratio(prices: DataFrame, clean_filings: DataFrame, ttm: DataFrame) -> DataFrame:
+    """(symbol, date, eps_growth, peg_ratio) for every metrics row: the trailing
+    P/E over the percent growth of trailing earnings since a year before.
+
+    The record of a year before is joined to each trailing record first; whether
+    it was public yet is decided on the price's day."""
+    before = ttm.select("symbol", F.last_day(F.add_months("calculation_date", 12)).alias("calculation_date"),
+                        F.col("accepted_date").alias("_accepted"), F.col("ttm_eps_diluted").alias("_eps"))
+    records = ttm.select("symbol", "calculation_date", "accepted_date", "ttm_eps_diluted").join(before, ["symbol", "calculation_date"], "left")
+    filed = AsOfSide(quarterly_filings(clean_filings), "accepted_date", ["financial_key"], "q", tie_break=["fiscal_date", "financial_key"])
+    latest = AsOfSide(records, "accepted_date", ["calculation_date", "ttm_eps_diluted", "_accepted", "_eps"], "t", tie_break=["calculation_date"])
+    attached = attach_fundamentals(prices.select("symbol", "date", "close_price"), [filed, latest]).where(F.col("q").isNotNull() | F.col("t").isNotNull())
+
+    def settled(c: Column) -> Column:
+        return F.when(F.abs(c) <= EARNINGS_ZERO, F.lit(0.0)).otherwise(c)
+
+    now = settled(F.col("t.ttm_eps_diluted"))
+    then = settled(F.when(F.col("t._accepted") <= midnight(F.col("date")), F.col("t._eps")))
+    rows = attached.select("symbol", "date", "close_price", now.alias("_now"), settled(F.when(then > 0, 100 * (now / then - 1))).alias("eps_growth"))
+    close, growth = F.col("close_price"), F.col("eps_growth")
+    return rows.select("symbol", "date", "eps_growth", F.when(positive(close) & positive(F.col("_now")) & (growth >= LEAST_GROWTH),
+                                                              close / F.col("_now") / growth).alias("peg_ratio"))

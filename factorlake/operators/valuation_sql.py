@@ -156,3 +156,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
       FROM metrics WHERE pb_ratio IS NOT NULL AND date <= DATE '2025-12-31')
 WHERE rn = 1
 """)
+
+# Earnings and growth within 0.000001 of 0 count as 0.
+PEG_RATIO_SQL = with_views("""
+SELECT symbol, date, growth AS eps_growth, CASE WHEN close_price > 0 AND now > 0 AND growth >= 0.01 THEN close_price / now / growth END AS peg_ratio
+FROM (SELECT *, CASE WHEN abs(g) <= 1e-6 THEN 0 ELSE g END AS growth
+      FROM (SELECT *, CASE WHEN before > 0 THEN 100 * (now / before - 1) END AS g
+            FROM (SELECT a.symbol, a.date, a.close_price, CASE WHEN abs(a.ttm_eps_diluted) <= 1e-6 THEN 0 ELSE a.ttm_eps_diluted END AS now,
+                         CASE WHEN abs(p.ttm_eps_diluted) <= 1e-6 THEN 0 ELSE p.ttm_eps_diluted END AS before
+                  FROM attached a LEFT JOIN ttm p ON p.symbol = a.symbol AND p.calculation_date = last_day(a.calculation_date - INTERVAL 12 MONTH)
+                                                 AND p.accepted_date <= CAST(a.date AS TIMESTAMP)
+                  WHERE a.financial_key IS NOT NULL OR a.calculation_date IS NOT NULL)))
+""", **POINT_IN_TIME_VIEWS)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.functions.dates import date_lit
-from factorlake.functions.numeric import finite_or_null, positive
+from factorlake.functions.dates import date_lit, midnight
+from factorlake.functions.numeric import finite_or_null, guarded_div, positive
 from factorlake.operators.fundamentals import latest_filing_per_symbol
 from factorlake.sources.filings import quarterly_filings
 
@@ -62,6 +62,16 @@ def book_to_market_fundamental(prices: DataFrame, clean_filings: DataFrame, as_o
     return j.select("symbol", d.alias("date"), value.alias("value"))
 
 
+def earnings_yield(prices: DataFrame, ttm: DataFrame, as_of) -> DataFrame:
+    """Trailing diluted earnings per share over the close on ``as_of``, from the
+    latest trailing-twelve-month record public by then; losses are negative."""
+    d = date_lit(as_of)
+    public = ttm.where(F.col("accepted_date") <= midnight(d)).groupBy("symbol").agg(
+        F.max_by("ttm_eps_diluted", F.struct("accepted_date", "calculation_date")).alias("_earnings"))
+    today = prices.where(F.col("date") == d).select("symbol", "close_price").join(public, "symbol", "left")
+    return today.select("symbol", d.alias("date"), guarded_div(F.col("_earnings"), F.col("close_price")).alias("value"))
+
+
 def gross_profitability(clean_filings: DataFrame, as_of) -> DataFrame:
     """(revenue - cost_of_revenue) / total_assets of the latest filing of
     any period type public at ``as_of``."""

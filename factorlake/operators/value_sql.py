@@ -51,3 +51,11 @@ SELECT symbol, DATE '{AS_OF}' AS date,
        arg_max(close_price, date) FILTER (WHERE close_price IS NOT NULL) AS value
 FROM clean_prices WHERE date <= DATE '{AS_OF}' GROUP BY symbol
 """, clean_prices=CLEAN_PRICES_SQL)
+
+EARNINGS_YIELD_SQL = with_views(f"""
+SELECT p.symbol, DATE '{AS_OF}' AS date, CASE WHEN p.close_price > 0 THEN t.eps / p.close_price END AS value
+FROM clean_prices p
+LEFT JOIN (SELECT symbol, ttm_eps_diluted AS eps FROM ttm WHERE accepted_date <= TIMESTAMP '{AS_OF} 00:00:00'
+           QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY accepted_date DESC, calculation_date DESC) = 1) t USING (symbol)
+WHERE p.date = DATE '{AS_OF}'
+""", **METRICS_VIEWS)

@@ -23,6 +23,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,9 +34,13 @@ from factorlake.operators.cross_section import standardize, with_sector
 from factorlake.operators.custom import CustomFactor
 from factorlake.operators.rolling import rolling_price_factors
 from factorlake.operators.technical import LOOKBACK_DAYS, PRICE_FACTORS, price_window_arrays
+from factorlake.operators.valuation import price_to_book
 from factorlake.operators.value import book_to_market, book_to_market_on_date
 from factorlake.plans.inputs import ResearchInputs
+from factorlake.plans.lookback import latest_pb_rows
+from factorlake.plans.publish import LOG_SCHEMA, STAGING_SCHEMA
 from factorlake.plans.sinks import append_rows, upsert_rows
+from factorlake.session import shared_dir
 from factorlake.sources.factor_loads import STAGING_KEY
 
 LOGGER = logging.getLogger(__name__)
@@ -50,13 +55,40 @@ def _long(df: DataFrame, name: str) -> DataFrame:
     return df.select("symbol", "date", F.lit(name).alias("factor_name"), F.col("value").alias("factor_value"))
 
 
-def price_factor_values(inp: ResearchInputs, as_of, names=("momentum_12_1", "rsi_14"),
-                        lookback_days: int = LOOKBACK_DAYS) -> dict[str, DataFrame]:
-    """Per factor name, (symbol, date, value) for universe symbols with rows
-    in the lookback window; all factors share the window's arrays."""
-    window = inp.prices_between(days_before(as_of, lookback_days), as_of)
-    arrays = price_window_arrays(window, as_of, lookback_days).join(inp.universe, "symbol", "left_semi")
-    return {n: arrays.select("symbol", "date", PRICE_FACTORS[n](F.col("window")).alias("value")) for n in names}
+class DateInputs:
+    """What the factors of one date share.  Each part is computed once, when a
+    factor first asks for it; if that fails, it fails for that factor, and the
+    next one tries again."""
+
+    def __init__(self, inp: ResearchInputs, as_of, lookback_days: int = LOOKBACK_DAYS):
+        self.inp, self.as_of, self.lookback_days = inp, as_of, lookback_days
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        """Clean prices of the lookback window, of all symbols."""
+        shared_dir(self.inp.spark)
+        window = self.inp.prices_between(days_before(self.as_of, self.lookback_days), self.as_of)
+        return window.select("symbol", "date", "company_key", "adj_close", "close_price").checkpoint(eager=True)
+
+    @cached_property
+    def arrays(self) -> DataFrame:
+        """(symbol, date, window): the date-sorted prices of universe symbols."""
+        held = self.prices.join(self.inp.universe, "symbol", "left_semi")
+        return price_window_arrays(held, self.as_of, self.lookback_days).checkpoint(eager=True)
+
+    def price_factor(self, name: str) -> DataFrame:
+        """(symbol, date, value) for universe symbols with rows in the window."""
+        return self.arrays.select("symbol", "date", PRICE_FACTORS[name](F.col("window")).alias("value"))
+
+    def book_to_market_today(self) -> DataFrame:
+        """1 / P/B of the metrics rows on exactly the date."""
+        today = self.prices.where(F.col("date") == date_lit(self.as_of)).join(self.inp.universe, "symbol", "left_semi")
+        return book_to_market_on_date(price_to_book(today, self.inp.filings), self.as_of)
+
+    def user_factor(self, factor: CustomFactor) -> DataFrame:
+        """A user's factor over the window; it may ask for any price column."""
+        window = self.inp.prices_between(days_before(self.as_of, self.lookback_days), self.as_of)
+        return factor.apply(window, self.as_of).join(self.inp.universe, "symbol", "left_semi")
 
 
 def daily_factor_frames(inp: ResearchInputs, as_of,
@@ -67,18 +99,9 @@ def daily_factor_frames(inp: ResearchInputs, as_of,
     names = [*DAILY_FACTORS, *[f.name for f in extra]]
     if len(set(names)) < len(names):
         raise ValueError(f"factor names must differ: {names}")
-
-    def price(name: str) -> Callable[[], DataFrame]:
-        return lambda: price_factor_values(inp, as_of, [name])[name]
-
-    def user(factor: CustomFactor) -> Callable[[], DataFrame]:
-        return lambda: (factor.apply(inp.prices_between(days_before(as_of, LOOKBACK_DAYS), as_of), as_of)
-                        .join(inp.universe, "symbol", "left_semi"))
-
-    return {"momentum_12_1": price("momentum_12_1"), "rsi_14": price("rsi_14"),
-            "book_to_market": lambda: (book_to_market_on_date(inp.pb_between(as_of, as_of), as_of)
-                                       .join(inp.universe, "symbol", "left_semi")),
-            **{f.name: user(f) for f in extra}}
+    day = DateInputs(inp, as_of)
+    return {"momentum_12_1": lambda: day.price_factor("momentum_12_1"), "rsi_14": lambda: day.price_factor("rsi_14"),
+            "book_to_market": day.book_to_market_today, **{f.name: (lambda f=f: day.user_factor(f)) for f in extra}}
 
 
 def compute_factor_frames(inp: ResearchInputs, as_of, extra: Sequence[CustomFactor] = ()) -> dict[str, Callable[[], DataFrame]]:
@@ -86,7 +109,7 @@ def compute_factor_frames(inp: ResearchInputs, as_of, extra: Sequence[CustomFact
     lookback window, book-to-market from the latest P/B up to ``as_of``.
     Every universe symbol gets a row per factor, NULL when it has no input."""
     plans = {**daily_factor_frames(inp, as_of, extra),
-             "book_to_market": lambda: book_to_market(inp.pb_between(None, as_of), as_of)}
+             "book_to_market": lambda: book_to_market(latest_pb_rows(inp, as_of, inp.universe), as_of)}
     d = date_lit(as_of)
 
     def for_universe(plan: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
@@ -175,7 +198,7 @@ def append_log(logs: DataFrame, path: str) -> bool:
     """Append rows to the calculation log.  A log that cannot be written is
     reported and does not fail the run."""
     try:
-        append_rows(logs.withColumn("created_timestamp", F.localtimestamp()), path)
+        append_rows(logs.withColumn("created_timestamp", F.localtimestamp()), path, table=LOG_SCHEMA)
     except Exception:
         LOGGER.exception("the calculation log %s could not be written", path)
         return False
@@ -208,7 +231,7 @@ def daily_factor_run(inp: ResearchInputs, as_of, staging_path: str | None = None
                        factors={o.name: o.status for o in outcomes})
     if staging_path:
         result.rows_written = upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path,
-                                          STAGING_KEY, ["date"])
+                                          STAGING_KEY, ["date"], table=STAGING_SCHEMA)
     if log_path and not append_log(logs, log_path):
         result.factors["log_write"] = "ERROR"
     return rows, logs, result
@@ -217,7 +240,7 @@ def daily_factor_run(inp: ResearchInputs, as_of, staging_path: str | None = None
 # ------------------------------------------------------------------ backfill
 
 def evaluation_points(prices: DataFrame, universe: DataFrame, start, end,
-                      lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+                      lookback_days: int = LOOKBACK_DAYS, trading: DataFrame | None = None) -> DataFrame:
     """(symbol, date) pairs a backfill evaluates: every trading date d in
     [start, end] (a date with any clean price) on which a universe symbol has
     a row in [d - lookback_days, d].
@@ -225,9 +248,11 @@ def evaluation_points(prices: DataFrame, universe: DataFrame, start, end,
     Each price row covers the calendar days from its date up to the day
     before the symbol's next row, at most ``lookback_days`` later; exploding
     those short spans and semi-joining the trading calendar gives the points
-    without a range join."""
+    without a range join.  ``trading`` gives the trading dates where ``prices``
+    does not hold all symbols."""
     lo, hi = date_lit(start), date_lit(end)
-    trading = prices.where(F.col("date").between(lo, hi)).select("date").distinct()
+    if trading is None:
+        trading = prices.where(F.col("date").between(lo, hi)).select("date").distinct()
     rows = prices.where(F.col("date") <= hi).join(universe, "symbol", "left_semi").select("symbol", "date")
     nxt = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))
     spans = rows.select("symbol", "date", nxt.alias("_next"))
@@ -239,30 +264,37 @@ def evaluation_points(prices: DataFrame, universe: DataFrame, start, end,
     return days.join(trading, "date", "left_semi")
 
 
-def backfill_book_to_market(inp: ResearchInputs, start, end) -> DataFrame:
+def backfill_prices(inp: ResearchInputs, start, end) -> DataFrame:
+    """The clean prices that a backfill needs, merged from the feed once."""
+    shared_dir(inp.spark)
+    prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end)
+    return prices.select("symbol", "date", "adj_close", "close_price").checkpoint(eager=True)
+
+
+def backfill_book_to_market(inp: ResearchInputs, prices: DataFrame, start, end) -> DataFrame:
     """1 / P/B of each universe symbol's metrics row on every date in range
     (metrics rows exist only on clean price dates, so on trading dates)."""
-    lo, hi = date_lit(start), date_lit(end)
-    pb = inp.pb_between(start, end).where(F.col("date").between(lo, hi)).join(inp.universe, "symbol", "left_semi")
-    return pb.select("symbol", "date", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("value"))
+    held = prices.where(F.col("date").between(date_lit(start), date_lit(end))).join(inp.universe, "symbol", "left_semi")
+    return price_to_book(held, inp.filings).select("symbol", "date", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("value"))
 
 
 def backfill_factors(inp: ResearchInputs, start=None, end=None) -> DataFrame:
     """Daily-run rows for every trading date in [start, end] (the whole price
     history when omitted): the finite ones of :func:`backfill_values`."""
-    return finite_rows(backfill_values(inp, start, end))
+    start, end = range_or_history(inp, start, end)
+    if start is None:
+        return stack([], inp.spark)
+    return finite_rows(backfill_values(inp, backfill_prices(inp, start, end), start, end))
 
 
-def backfill_values(inp: ResearchInputs, start=None, end=None) -> DataFrame:
+def backfill_values(inp: ResearchInputs, prices: DataFrame, start, end) -> DataFrame:
     """Every factor value of the range, missing ones included, in one pass:
     the price factors of all dates come from one grouped pass per symbol,
     stacked with ``unpivot``."""
-    start, end = range_or_history(inp, start, end)
-    prices = inp.prices_between(days_before(start, LOOKBACK_DAYS), end).join(inp.universe, "symbol", "left_semi")
-    points = evaluation_points(inp.prices_between(days_before(start, LOOKBACK_DAYS), end), inp.universe, start, end)
-    rolled = rolling_price_factors(prices, points).unpivot(
+    points = evaluation_points(prices, inp.universe, start, end)
+    rolled = rolling_price_factors(prices.join(inp.universe, "symbol", "left_semi"), points).unpivot(
         ["symbol", "date"], ["momentum_12_1", "rsi_14"], "factor_name", "factor_value")
-    return rolled.unionByName(_long(backfill_book_to_market(inp, start, end), "book_to_market"))
+    return rolled.unionByName(_long(backfill_book_to_market(inp, prices, start, end), "book_to_market"))
 
 
 def range_or_history(inp: ResearchInputs, start, end):
@@ -280,33 +312,36 @@ def run_backfill(inp: ResearchInputs, start, end, staging_path: str | None = Non
                  log_path: str | None = None, dry_run: bool = False) -> DataFrame:
     """Backfill a range; unless ``dry_run``, upsert into staging and log one
     row per date and factor."""
-    if dry_run:
+    if dry_run or start is None:
         return backfill_factors(inp, start, end)
-    values = backfill_values(inp, start, end).checkpoint(eager=True)
-    rows = finite_rows(values)
+    begun = time.time()
+    prices = backfill_prices(inp, start, end)
+    values = backfill_values(inp, prices, start, end).checkpoint(eager=True)
+    seconds, rows = time.time() - begun, finite_rows(values)
     if staging_path:
-        upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path, STAGING_KEY, ["date"])
+        upsert_rows(rows.withColumn("calculated_at", F.localtimestamp()), staging_path, STAGING_KEY, ["date"], table=STAGING_SCHEMA)
     if log_path:
-        append_log(backfill_log_rows(inp, values, start, end), log_path)
+        days = prices.where(F.col("date").between(date_lit(start), date_lit(end))).select("date").distinct()
+        append_log(backfill_log_rows(inp, values, days, seconds), log_path)
     return rows
 
 
-def backfill_log_rows(inp: ResearchInputs, values: DataFrame, start, end) -> DataFrame:
+def backfill_log_rows(inp: ResearchInputs, values: DataFrame, days: DataFrame, seconds: float) -> DataFrame:
     """One calculation-log row per trading date and factor, also for dates on
-    which a factor has no value; missing and infinite values are counted."""
+    which a factor has no value; missing and infinite values are counted.  All
+    dates are computed together: each row has its share of the time."""
     v = F.col("factor_value")
     found = values.groupBy("date", "factor_name").agg(
         F.count("*").alias("records_calculated"), F.count_if(is_missing(v)).alias("null_count"),
         F.count_if(is_infinite(v)).alias("inf_count"))
     names = F.array(*[F.lit(name) for name in DAILY_FACTORS])
-    days = (inp.prices_between(start, end).select("date").distinct()
-            .select("date", F.explode(names).alias("factor_name")))
-    return days.join(found, ["date", "factor_name"], "left").select(
+    pairs = days.select("date", F.explode(names).alias("factor_name"))
+    return pairs.join(found, ["date", "factor_name"], "left").select(
         F.col("date").alias("calculation_date"), "factor_name",
         inp.universe.agg(F.count("*")).scalar().alias("symbols_processed"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("records_calculated", "null_count", "inf_count")],
         F.lit("SUCCESS").alias("status"), F.lit(None).cast("string").alias("error_message"),
-        F.lit(0.0).alias("calculation_time_seconds"))
+        (F.lit(seconds) / F.greatest(pairs.agg(F.count("*")).scalar(), F.lit(1))).alias("calculation_time_seconds"))
 
 
 def factor_history_panel(inp: ResearchInputs, start=None, end=None) -> DataFrame:

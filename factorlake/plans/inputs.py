@@ -17,7 +17,7 @@ from factorlake.functions.dates import date_key_of
 
 from factorlake.operators.fundamentals import financial_ratios, ttm_financials
 from factorlake.operators.valuation import market_metrics, price_to_book
-from factorlake.sources.companies import active_universe
+from factorlake.sources.companies import active_universe, company_symbols
 from factorlake.sources.factor_loads import staged_factor_values
 from factorlake.sources.filings import clean_filings
 from factorlake.sources.prices import clean_prices
@@ -27,9 +27,14 @@ from factorlake.sources.tables import read_table
 class ResearchInputs:
     """Raw and derived tables of the folder ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_by=None):
         self.spark = spark
         self.data_dir = data_dir
+        self.loaded_by = loaded_by
+
+    def known_at(self, loaded_by) -> ResearchInputs:
+        """The same tables with only the price deliveries that had arrived by then."""
+        return ResearchInputs(self.spark, self.data_dir, loaded_by)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -40,15 +45,17 @@ class ResearchInputs:
 
     @cached_property
     def price_feed(self) -> DataFrame:
-        return self.raw("price_feed")
+        feed = self.raw("price_feed")
+        return feed if self.loaded_by is None else feed.where(F.col("loaded_at") <= F.lit(self.loaded_by).cast("timestamp_ntz"))
 
     @cached_property
     def prices(self) -> DataFrame:
         """Clean daily prices: one row per symbol and trading day."""
         return clean_prices(self.price_feed, self.companies)
 
-    def prices_between(self, start=None, end=None) -> DataFrame:
-        """Clean prices dated in [start, end] (either bound optional).
+    def prices_between(self, start=None, end=None, symbols: DataFrame | None = None) -> DataFrame:
+        """Clean prices dated in [start, end] (either bound optional), of all
+        symbols or of those in ``symbols``.
 
         The bounds are applied to the feed's ``date_key`` before the merge,
         so they reach the Parquet scan as pushed filters and skip row groups
@@ -58,6 +65,9 @@ class ResearchInputs:
             feed = feed.where(F.col("date_key") >= date_key_of(start))
         if end is not None:
             feed = feed.where(F.col("date_key") <= date_key_of(end))
+        if symbols is not None:
+            keys = company_symbols(self.companies).join(symbols, "symbol", "left_semi")
+            feed = feed.join(keys, "company_key", "left_semi")
         return clean_prices(feed, self.companies)
 
     @cached_property

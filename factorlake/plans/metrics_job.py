@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlake.functions.dates import date_lit
 from factorlake.operators.valuation import METRIC_COLUMNS, market_metrics
@@ -18,6 +19,10 @@ from factorlake.plans.inputs import ResearchInputs
 from factorlake.plans.sinks import append_rows, stored_rows, table_exists
 from factorlake.sources.prices import filter_symbols_dates
 
+_OTHER_TYPES = {"symbol": T.StringType(), "date": T.DateType(), "company_key": T.LongType(), "financial_key": T.LongType(),
+                "fiscal_period": T.StringType(), "created_timestamp": T.TimestampNTZType()}
+METRICS_SCHEMA = T.StructType([T.StructField(c, _OTHER_TYPES.get(c, T.DoubleType())) for c in [*METRIC_COLUMNS, "created_timestamp"]])
+
 
 def new_market_metrics(inp: ResearchInputs, existing: DataFrame | None, start=None, end=None) -> DataFrame:
     """Metrics rows for clean prices in [start, end] whose (symbol, date) is
@@ -36,12 +41,14 @@ def new_market_metrics(inp: ResearchInputs, existing: DataFrame | None, start=No
 
 def load_market_metrics(inp: ResearchInputs, table_path: str, start=None, end=None) -> DataFrame:
     """Append the missing metrics rows to the table at ``table_path``
-    (partitioned by date) and return the rows appended, read back from it by
-    the time that this run stamps on them."""
+    (partitioned by date) and return the rows appended, read back from their
+    own dates by the time that this run stamps on them."""
     spark = inp.spark
     started = F.lit(_dt.datetime.now()).cast("timestamp_ntz")
-    known = new_market_metrics(inp, None).withColumn("created_timestamp", started).schema
-    existing = stored_rows(spark, table_path, known) if table_exists(spark, table_path) else None
-    new = new_market_metrics(inp, existing, start, end)
-    append_rows(new.withColumn("created_timestamp", started), table_path, partition_by=["date"])
-    return stored_rows(spark, table_path, known).where(F.col("created_timestamp") == started).select(*METRIC_COLUMNS)
+    existing = stored_rows(spark, table_path, METRICS_SCHEMA) if table_exists(spark, table_path) else None
+    span = Observation()
+    new = new_market_metrics(inp, existing, start, end).observe(span, F.min("date").alias("first"), F.max("date").alias("last"))
+    if not append_rows(new.withColumn("created_timestamp", started), table_path, ["date"], METRICS_SCHEMA):
+        return spark.createDataFrame([], METRICS_SCHEMA).select(*METRIC_COLUMNS)
+    own = F.col("date").between(F.lit(span.get["first"]), F.lit(span.get["last"])) & (F.col("created_timestamp") == started)
+    return stored_rows(spark, table_path, METRICS_SCHEMA).where(own).select(*METRIC_COLUMNS)

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from factorlake.functions.dates import as_date
 from factorlake.operators.reports import (MATRIX_FACTORS, factor_correlation, factor_quality_report,
                                           labelled_matrix)
+from factorlake.operators.technical import PRICE_FACTORS
 from factorlake.operators.value import latest_pb
-from factorlake.plans.factor_run import price_factor_values
+from factorlake.plans.factor_run import DateInputs
 from factorlake.plans.inputs import ResearchInputs
+from factorlake.plans.lookback import latest_pb_rows
+from factorlake.plans.sinks import write_one_file
 
 REPORT_LOOKBACK_DAYS = 730
 
@@ -21,13 +24,11 @@ REPORT_LOOKBACK_DAYS = 730
 def report_matrix(inp: ResearchInputs, as_of) -> DataFrame:
     """One row per universe symbol: momentum and RSI over the last 730 days of
     prices, book-to-market from the latest non-null P/B up to ``as_of``."""
-    frames = price_factor_values(inp, as_of, lookback_days=REPORT_LOOKBACK_DAYS)
-    pb = latest_pb(inp.pb_between(None, as_of), as_of).select(
+    arrays = DateInputs(inp, as_of, REPORT_LOOKBACK_DAYS).arrays
+    prices = arrays.select("symbol", *[PRICE_FACTORS[name](F.col("window")).alias(name) for name in ("momentum_12_1", "rsi_14")])
+    pb = latest_pb(latest_pb_rows(inp, as_of, inp.universe), as_of).select(
         "symbol", F.when(F.col("pb_ratio") > 0, 1.0 / F.col("pb_ratio")).alias("book_to_market"))
-    out = inp.universe
-    for name in ("momentum_12_1", "rsi_14"):
-        out = out.join(frames[name].select("symbol", F.col("value").alias(name)), "symbol", "left")
-    out = out.join(pb, "symbol", "left")
+    out = inp.universe.join(prices, "symbol", "left").join(pb, "symbol", "left")
     return labelled_matrix(out.select("symbol", *MATRIX_FACTORS))
 
 
@@ -36,11 +37,11 @@ def csv_name(as_of) -> str:
 
 
 def export_factor_csv(matrix: DataFrame, folder: str, as_of) -> str:
-    """Write the matrix (symbol and factor columns) as a headed CSV named for
-    the date; NULLs are empty fields.  Returns the path written."""
+    """Write the matrix (symbol and factor columns) as one headed CSV file named
+    for the date; NULLs are empty fields.  Returns the path written.  The matrix
+    has a row for each symbol of the universe."""
     path = f"{folder}/{csv_name(as_of)}"
-    (matrix.select("symbol", *MATRIX_FACTORS).repartition(1)
-     .write.mode("overwrite").option("header", True).option("nullValue", "").csv(path))
+    write_one_file(matrix.select("symbol", *MATRIX_FACTORS), path, "csv", header=True, nullValue="")
     return path
 
 

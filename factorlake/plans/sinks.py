@@ -9,8 +9,10 @@ column must be part of the key.  Writers are single-writer per table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +40,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_one_file(df: DataFrame, path: str, form: str, **options) -> None:
+    """Write all rows, which must fit one task, as the single file ``path``,
+    replacing an earlier one.  Spark writes folders: the part file is written to
+    a new folder beside it and takes the name when it is complete."""
+    spark = df.sparkSession
+    folder = f"{path}-{uuid.uuid4().hex}"
+    df.coalesce(1).write.options(**options).format(form).save(folder)
+    fs, p = _fs_path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    part = fs.globStatus(hadoop.Path(f"{folder}/part-*"))[0].getPath()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        part, fs.makeQualified(hadoop.Path(path)), overwrite)
+    remove_own_folder(spark, folder)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs_path(spark, path)
@@ -75,13 +95,23 @@ def stored_rows(spark: SparkSession, path: str, known: T.StructType) -> DataFram
     return spark.read.schema(known).parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_by=None) -> None:
-    """Append rows by column name; columns that only the table has are NULL;
-    payload columns (metadata, raw data, error details) are stored as JSON."""
+def _columns(spark: SparkSession, path: str, batch: T.StructType, table: T.StructType | None) -> T.StructType:
+    """The table's columns: those of the batch and the declared ones, or, where
+    none are declared, those that its files hold (which opens every footer)."""
+    if table is None:
+        return table_schema(spark, path, batch)
+    return T.StructType([*batch.fields, *[f for f in table.fields if f.name not in batch.names]])
+
+
+def append_rows(df: DataFrame, path: str, partition_by=None, table: T.StructType | None = None) -> int:
+    """Append rows by column name and return their number; columns that only
+    the table has are NULL; payload columns (metadata, raw data, error details)
+    are stored as JSON.  ``table`` declares the table's columns."""
     spark = df.sparkSession
-    df = json_payload_columns(df)
+    written = Observation()
+    df = json_payload_columns(df).observe(written, F.count(F.lit(1)).alias("rows"))
     if table_exists(spark, path):
-        columns = table_schema(spark, path, df.schema).fields
+        columns = _columns(spark, path, df.schema, table).fields
         df = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                          for f in columns])
     if partition_by:
@@ -89,6 +119,7 @@ def append_rows(df: DataFrame, path: str, partition_by=None) -> None:
         by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("append").parquet(path)
+    return int(written.get.get("rows") or 0)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -98,6 +129,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
+def clear_other_partitions(df: DataFrame, path: str, column: str, start, end) -> None:
+    """Empty the stored dates in [start, end] that have no rows in ``df``: a
+    dynamic overwrite leaves them as they are."""
+    spark = df.sparkSession
+    stored = stored_rows(spark, path, df.schema).where(F.col(column).between(F.lit(start), F.lit(end))).select(column).distinct()
+    empty = spark.createDataFrame([], df.drop(column).schema)
+    for row in stored.join(df.select(column).distinct(), column, "left_anti").collect():  # days of a range
+        empty.write.mode("overwrite").parquet(f"{path}/{column}={row[0].isoformat()}")
+
+
 def check_unique(df: DataFrame, keys: list[str]) -> int:
     """The number of rows; fails if the batch holds a key twice (an upsert
     would be ambiguous)."""
@@ -110,9 +151,11 @@ def check_unique(df: DataFrame, keys: list[str]) -> int:
 
 
 def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list[str],
-                update_columns: list[str] | None = None, order_by: list[str] | None = None) -> int:
+                update_columns: list[str] | None = None, order_by: list[str] | None = None,
+                table: T.StructType | None = None) -> int:
     """Update matched keys and insert new ones; never delete.  Returns the
-    number of rows in the batch, which is computed once.
+    number of rows in the batch, which is computed once.  ``table`` declares the
+    table's columns.
 
     Matched rows take the batch's values for ``update_columns`` (default all
     non-key columns), NULLs included, and keep what they have in columns that
@@ -128,7 +171,9 @@ def upsert_rows(batch: DataFrame, path: str, keys: list[str], partition_by: list
     if not table_exists(spark, path):
         by_partition(batch, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return rows
-    schema = table_schema(spark, path, batch.schema)
+    if not rows:
+        return 0
+    schema = _columns(spark, path, batch.schema, table)
     kept = [c for c in schema.names if c not in batch.columns]
     existing = stored_rows(spark, path, schema)
     touched = batch.select(*partition_by).distinct()

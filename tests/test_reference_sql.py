@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from factorlake import entrypoints as ep
-from factorlake.operators import (cross_section_sql, fundamentals_sql, quality_sql, reports_sql,
-                                  technical_sql, valuation_sql, value_sql)
-from factorlake.plans import factor_run_sql, publish_sql, report_job_sql
+from factorlake.operators import (cross_section_sql, factor_panel_sql, fundamentals_sql, quality_sql, reports_sql,
+                                  returns_sql, technical_sql, valuation_sql, value_sql)
+from factorlake.plans import backtest_sql, factor_run_sql, integrity_sql, publish_sql, report_job_sql
 from factorlake.sources import companies_sql, factor_loads_sql, filings_sql, prices_sql
 from tests.compare import differences, duckdb_over
 
@@ -94,11 +94,19 @@ CASES = {
     "factor_correlation": (ep.factor_correlation, report_job_sql.FACTOR_CORRELATION_SQL),
     "rsi_signal": (ep.rsi_signal, report_job_sql.RSI_SIGNAL_SQL),
     "value_style": (ep.value_style, report_job_sql.VALUE_STYLE_SQL),
+    "earnings_yield": (ep.earnings_yield, value_sql.EARNINGS_YIELD_SQL),
+    "volatility_60": (ep.volatility_60, returns_sql.VOLATILITY_60_SQL),
+    "residual_momentum": (ep.residual_momentum, returns_sql.RESIDUAL_MOMENTUM_SQL),
+    "time_series_momentum": (ep.time_series_momentum, returns_sql.TIME_SERIES_MOMENTUM_SQL),
+    "peg_ratio": (ep.peg_ratio, valuation_sql.PEG_RATIO_SQL),
+    "factor_stability": (ep.factor_stability, factor_panel_sql.FACTOR_STABILITY_SQL),
+    "factor_backtest": (ep.factor_backtest, backtest_sql.FACTOR_BACKTEST_SQL),
+    "integrity_audit": (ep.integrity_audit, integrity_sql.INTEGRITY_AUDIT_SQL),
     "publish_daily_factors": (ep.publish_daily_factors, publish_sql.PUBLISH_DAILY_FACTORS_SQL),
 }
 
 CORE = ["load_daily_prices", "load_filings", "ttm_financials", "market_metrics_load", "momentum_12_1",
-        "rsi_14", "upsert_factor_values", "standardize_factors", "daily_factor_run", "factor_report"]
+        "rsi_14", "residual_momentum", "factor_backtest", "peg_ratio", "upsert_factor_values", "standardize_factors", "daily_factor_run", "factor_report"]
 
 
 def _check(spark, folder, name):
