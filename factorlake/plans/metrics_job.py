@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from factorlake.functions.dates import date_lit
 from factorlake.operators.valuation import METRIC_COLUMNS, market_metrics
 from factorlake.plans.inputs import ResearchInputs
-from factorlake.plans.sinks import append_rows, stored_rows, table_exists
+from factorlake.plans.sinks import append_rows, observed, stored_rows, table_exists
 from factorlake.sources.prices import filter_symbols_dates
 
 _OTHER_TYPES = {"symbol": T.StringType(), "date": T.DateType(), "company_key": T.LongType(), "financial_key": T.LongType(),
@@ -50,5 +50,6 @@ def load_market_metrics(inp: ResearchInputs, table_path: str, start=None, end=No
     new = new_market_metrics(inp, existing, start, end).observe(span, F.min("date").alias("first"), F.max("date").alias("last"))
     if not append_rows(new.withColumn("created_timestamp", started), table_path, ["date"], METRICS_SCHEMA):
         return spark.createDataFrame([], METRICS_SCHEMA).select(*METRIC_COLUMNS)
-    own = F.col("date").between(F.lit(span.get["first"]), F.lit(span.get["last"])) & (F.col("created_timestamp") == started)
+    days = observed(span)
+    own = F.col("date").between(F.lit(days["first"]), F.lit(days["last"])) & (F.col("created_timestamp") == started)
     return stored_rows(spark, table_path, METRICS_SCHEMA).where(own).select(*METRIC_COLUMNS)

@@ -103,6 +103,12 @@ def _columns(spark: SparkSession, path: str, batch: T.StructType, table: T.Struc
     return T.StructType([*batch.fields, *[f for f in table.fields if f.name not in batch.names]])
 
 
+def observed(observation: Observation) -> dict:
+    """The observed figures; none if Spark found the plan to be empty, and left
+    it out together with the observation."""
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 def append_rows(df: DataFrame, path: str, partition_by=None, table: T.StructType | None = None) -> int:
     """Append rows by column name and return their number; columns that only
     the table has are NULL; payload columns (metadata, raw data, error details)
@@ -119,7 +125,7 @@ def append_rows(df: DataFrame, path: str, partition_by=None, table: T.StructType
         by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("append").parquet(path)
-    return int(written.get.get("rows") or 0)
+    return int(observed(written).get("rows") or 0)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

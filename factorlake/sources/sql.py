@@ -45,6 +45,21 @@ def execute(spark: SparkSession, statement: str, params: dict | None = None) ->
     query(spark, statement, params).collect()
 
 
+def affected_rows(spark: SparkSession, statement: str, params: dict | None = None) -> int:
+    """Run a statement that writes rows and return their number, by Spark's own
+    count of what the command wrote; 0 for statements that write none."""
+    ran = query(spark, statement, params)
+    if ran.columns[:1] == ["num_affected_rows"]:
+        return ran.first()[0]
+    command = ran._jdf.queryExecution().commandExecuted()
+    if command.nodeName() != "CommandResult":
+        return 0
+    plan = command.commandPhysicalPlan()
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    written = plan.metrics().get("numOutputRows")
+    return int(written.get().value()) if written.isDefined() else 0
+
+
 def count_rows(spark: SparkSession, statement: str, params: dict | None = None) -> int:
     """The number of rows a query returns."""
     return query(spark, statement, params).count()

@@ -134,6 +134,14 @@ def test_seeding_keeps_every_column_of_the_catalog(spark, small_dir):
     assert sorted(kept.collect(), key=str) == sorted(definitions.collect(), key=str)
 
 
+def test_seeded_factors_are_described(spark, small_dir):
+    from factorlake.plans.publish import seeded_catalog
+    empty = ResearchInputs(spark, small_dir).factor_definitions.limit(0)
+    rows = {r.factor_name: r for r in seeded_catalog(empty).collect()}
+    assert sorted(r.factor_key for r in rows.values()) == [1, 2, 3]
+    assert rows["momentum_12_1"].formula == "(Price_t-21 / Price_t-252) - 1" and rows["rsi_14"].description == "14-day Relative Strength Index"
+
+
 def test_a_reload_replaces_the_whole_price_table(spark, small_dir):
     from factorlake.plans.audited_load import load_daily_prices
     folder = fresh_dir(spark, "smaller-feed")

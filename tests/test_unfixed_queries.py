@@ -126,3 +126,11 @@ def test_sql_query_returns_rows_one_row_counts_and_nothing(spark, odd_dir):
     assert sql.fetch_one(spark, "SELECT count(*) AS n FROM clean_prices WHERE symbol = :s", {"s": "NONE"}).n == 0
     assert sql.count_rows(spark, "SELECT * FROM clean_prices WHERE date >= :d", {"d": dt.date(2025, 12, 1)}) > 0
     assert sql.execute(spark, "CREATE OR REPLACE TEMPORARY VIEW v AS SELECT 1 AS x") is None
+
+
+def test_written_rows_are_counted(spark, tmp_path):
+    sql.execute(spark, f"CREATE TABLE counted_rows (id BIGINT) USING parquet LOCATION '{tmp_path}/rows'")
+    assert sql.affected_rows(spark, "INSERT INTO counted_rows SELECT id FROM range(:n)", {"n": 7}) == 7
+    assert sql.count_rows(spark, "SELECT * FROM counted_rows") == 7
+    sql.execute(spark, "DROP TABLE counted_rows")
+    assert sql.affected_rows(spark, "CREATE OR REPLACE TEMPORARY VIEW none AS SELECT 1 AS x") == 0
