@@ -135,14 +135,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
-def clear_other_partitions(df: DataFrame, path: str, column: str, start, end) -> None:
-    """Empty the stored dates in [start, end] that have no rows in ``df``: a
-    dynamic overwrite leaves them as they are."""
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The partition values that a table has folders for, by their names alone."""
+    fs, p = _fs_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return {name.partition("=")[2] for name in names if name.startswith(f"{column}=")}
+
+
+def replace_date_range(df: DataFrame, path: str, start, end) -> None:
+    """Replace the dates from ``start`` to ``end`` by the rows of ``df``.  Dates
+    without rows are emptied; a dynamic overwrite would leave them as they are."""
     spark = df.sparkSession
-    stored = stored_rows(spark, path, df.schema).where(F.col(column).between(F.lit(start), F.lit(end))).select(column).distinct()
-    empty = spark.createDataFrame([], df.drop(column).schema)
-    for row in stored.join(df.select(column).distinct(), column, "left_anti").collect():  # days of a range
-        empty.write.mode("overwrite").parquet(f"{path}/{column}={row[0].isoformat()}")
+    if not table_exists(spark, path):
+        return replace_partitions(df, path, ["date"])
+    df = df.checkpoint(eager=True)
+    replace_partitions(df, path, ["date"])
+    held = {row.date.isoformat() for row in df.select("date").distinct().collect()}  # days of a range
+    empty = spark.createDataFrame([], df.drop("date").schema)
+    for day in partition_values(spark, path, "date") - held:
+        if start.isoformat() <= day <= end.isoformat():
+            empty.write.mode("overwrite").parquet(f"{path}/date={day}")
 
 
 def check_unique(df: DataFrame, keys: list[str]) -> int:
