@@ -1,17 +1,23 @@
-"""Scoring texts with a smoothed bigram model of the corpus.
+"""Scoring texts with a smoothed n-gram model of the corpus.
 
 A text's tokens are its words, A-Z as a-z, and one end. The model gives a token
-w after c the probability
+w after b the probability
 
-    share(c, w) + rest(c) * (count(w) + 0.5) / (tokens + 0.5 * (words + 1))
+    p(w | b) = share(b, w) + rest(b) * (count(w) + 0.5) / (tokens + 0.5 * (words + 1))
 
-where share is the discounted count of the pair over that of c, and rest is
-what the discounts leave. A text begins after an end. Probabilities of all
-words, with one for all unknown ones, sum to 1.
+where share is the discounted count of the pair over that of b, and rest is
+what the discounts leave. With an order of 3, it is after a and b
 
-Word pairs are counted in each task, dealt out by their first word and written
-as trie files, one for each part of the hash range. Scoring tasks map the files
-and read what they look up; no count is left out, and none passes the driver.
+    p(w | a, b) = share(a, b, w) + rest(a, b) * p(w | b)
+
+A text begins after an end, and its first word has no longer context. The
+probabilities of all words, with one for all unknown ones, sum to 1.
+
+N-grams are counted in each task, dealt out by their first two words and written
+as trie files, the more the larger the texts are: a frequent word's successors
+spread over all of them. What the files hold of single words is summed up in a
+second step. Scoring tasks map the files and read what they look up; no count is
+left out, and none passes the driver.
 
 A null text is an empty one and has the end alone. Repeated rows count, and are
 scored, one by one. With nothing to learn from, every token is unknown.
@@ -27,22 +33,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.ngram_trie import Trie, build
+from factorlake.llm.ngram_trie import NOTHING, Trie, Words, amount, build, build_words, runs
 from factorlake.llm.storage import create_file, map_file, stored
-from factorlake.llm.text import hash_spans, lower_ascii, slices, sums, words
+from factorlake.llm.text import hash_spans, lower_ascii, mix, slices, sums, words
 from factorlake.session import fresh_dir
 
 #: The hash of the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
 
 SLICE_BYTES = 16 << 20
+SCORED_BYTES = 8 << 20
+
+#: How much text the n-grams of one trie file come from, on average.
+PART_BYTES = 32 << 20
 
 
 class Model(NamedTuple):
-    """Trie files by part of the hash range, the numbers of tokens and of
-    distinct tokens in training."""
+    """Files of words and of pairs by part of their hash range, the numbers of
+    tokens and of distinct tokens in training."""
 
-    files: Sequence[str | None]
+    word_files: Sequence[str | None]
+    pair_files: Sequence[str | None]
     tokens: int
     words: int
 
@@ -68,10 +79,51 @@ def part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (((hashes >> np.uint64(16)) & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def learn(texts: DataFrame, parts: int | None = None, folder: str | None = None) -> Model:
-    """Counts the word pairs of the first column and writes the model."""
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(3) + second)
+
+
+def pair_part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which part each pair is in; it ascends with the keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def after(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The token after each one; nothing after a text's last one."""
+    out = np.append(hashes[1:], NOTHING)
+    out[first[1:] - 1] = NOTHING
+    return out
+
+
+_NGRAMS = {"first": np.uint64, "second": np.uint64, "sizes": np.uint32, "third": np.uint64, "counts": np.uint32}
+_WORDS = {"words": np.uint64, "counts": np.int64, "kept": np.float64}
+
+
+def _schema(columns: dict, *others: str) -> str:
+    return ", ".join([*others, *(f"{name} binary" for name in columns)])
+
+
+def _arrays(group: pa.Table, columns: dict) -> Iterator[np.ndarray]:
+    return (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in columns.items())
+
+
+def _write(folder: str, suffix: str, data: bytes) -> str:
+    stream, path = create_file(folder, suffix)
+    with stream:
+        stream.write(data)
+    return path
+
+
+def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: str | None = None) -> Model:
+    """Counts the n-grams of the first column, of up to `order` (2 or 3) tokens,
+    and writes the model."""
+    if order not in (2, 3):
+        raise ValueError(f"the order must be 2 or 3: {order}")
     spark = texts.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    word_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:
+        size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+        parts = max(word_parts, -(-size // PART_BYTES))
     folder = folder or fresh_dir(spark, "ngram-trie")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,77 +131,99 @@ def learn(texts: DataFrame, parts: int | None = None, folder: str | None = None)
             for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
                 second, starts = tokens(data, offsets)
                 first = before(second, starts)
-                order = np.lexsort((second, first, part(first, parts)))
-                first, second = first[order], second[order]
-                new = np.flatnonzero((first[1:] != first[:-1]) | (second[1:] != second[:-1])) + 1
-                new = np.concatenate(([0], new))
-                counts = np.diff(np.append(new, len(first))).astype(np.uint32)
-                first, second = first[new], second[new]
-                edges = np.searchsorted(part(first, parts), np.arange(parts + 1))
+                third = after(second, starts) if order == 3 else np.zeros_like(second)
+                keys = pair_keys(first, second)
+                by_key = np.lexsort((third, keys))
+                keys, third = keys[by_key], third[by_key]
+                new = runs(keys, third)
+                counts = np.diff(np.append(new, len(keys))).astype(np.uint32)
+                keys, third, by_key = keys[new], third[new], by_key[new]
+                pairs = runs(keys)
+                ends = np.append(pairs, len(keys))
+                edges = np.searchsorted(pair_part(keys[pairs], parts), np.arange(parts + 1))
+                chosen = by_key[pairs]
+                of_pairs = (first[chosen], second[chosen], np.diff(ends).astype(np.uint32))
                 filled = np.flatnonzero(np.diff(edges))
-                yield pa.RecordBatch.from_arrays([pa.array(filled), *(
-                    pa.array([values[edges[k]:edges[k + 1]].tobytes() for k in filled], pa.binary()) for values in (first, second, counts))], _PAIRS.names)
-
-    def write(key: tuple, group: pa.Table) -> pa.Table:
-        arrays = (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in (("first", np.uint64), ("second", np.uint64), ("counts", np.uint32)))
-        data, totals = build(*arrays)
-        stream, path = create_file(folder, ".trie")
-        stream.write(data)
-        stream.close()
-        return pa.table({"part": [key[0].as_py()], "path": [path], "tokens": [totals["tokens"]], "words": [totals["words"]]})
-
-    files = (texts.mapInArrow(count, "part long, first binary, second binary, counts binary")
-             .groupBy("part").applyInArrow(write, "part long, path string, tokens long, words long"))
-    found = stored(files, "trie-files").collect()  # a row for each file
-    paths = {row["part"]: row["path"] for row in found}
-    return Model([paths.get(k) for k in range(parts)], sum(row["tokens"] for row in found), sum(row["words"] for row in found))
-
-
-_PAIRS = pa.schema([("part", pa.int64()), ("first", pa.binary()), ("second", pa.binary()), ("counts", pa.binary())])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(filled),
+                    *(pa.array([values[edges[k]:edges[k + 1]].tobytes() for k in filled], pa.binary()) for values in of_pairs),
+                    *(pa.array([values[ends[edges[k]]:ends[edges[k + 1]]].tobytes() for k in filled], pa.binary()) for values in (third, counts))], ["trie", *_NGRAMS])
+
+    def write_pairs(key: tuple, group: pa.Table) -> pa.Table:
+        data, *of_words = build(*_arrays(group, _NGRAMS))
+        path = _write(folder, ".trie", data)
+        where = part(of_words[0], word_parts)
+        by_part = np.argsort(where, kind="stable")
+        edges = np.searchsorted(where[by_part], np.arange(word_parts + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        return pa.table({"trie": [key[0].as_py()] * len(filled), "path": [path] * len(filled), "part": filled} | {
+            name: pa.array([values[by_part[edges[k]:edges[k + 1]]].tobytes() for k in filled], pa.binary()) for name, values in zip(_WORDS, of_words, strict=True)})
+
+    def write_words(key: tuple, group: pa.Table) -> pa.Table:
+        data, totals = build_words(*_arrays(group, _WORDS))
+        return pa.table({"part": [key[0].as_py()], "path": [_write(folder, ".words", data)], "tokens": [totals["tokens"]], "words": [totals["words"]]})
+
+    ngrams = texts.mapInArrow(count, _schema(_NGRAMS, "trie long"))
+    tries = stored(ngrams.groupBy("trie").applyInArrow(write_pairs, _schema(_WORDS, "trie long", "path string", "part long")), "trie-files")
+    summed = stored(tries.drop("trie", "path").groupBy("part").applyInArrow(write_words, "part long, path string, tokens long, words long"), "word-files")
+    pair_files = dict(tries.select("trie", "path").distinct().collect())  # a row for each file
+    found = summed.collect()  # likewise
+    word_files = {row["part"]: row["path"] for row in found}
+    return Model([word_files.get(k) for k in range(word_parts)], [pair_files.get(k) for k in range(parts)],
+                 sum(row["tokens"] for row in found), sum(row["words"] for row in found))
 
 
 class Scorer:
     """Looks up many tokens at once, file by file."""
 
     def __init__(self, model: Model):
-        self.model, self.tries = model, {}
-
-    def _trie(self, number: int) -> Trie | None:
-        if number not in self.tries:
-            path = self.model.files[number]
-            self.tries[number] = Trie(map_file(path)) if path else None
-        return self.tries[number]
-
-    def _by_part(self, hashes: np.ndarray) -> Iterator[tuple[Trie, np.ndarray]]:
-        parts = part(hashes, len(self.model.files)).astype(np.uint16 if len(self.model.files) < 2**16 else np.int64)
-        order = np.argsort(parts, kind="stable")
-        edges = np.searchsorted(parts[order], np.arange(len(self.model.files) + 1))
+        self.model, self.files = model, {}
+
+    def _by_file(self, kind: type, paths: Sequence[str | None], parts: np.ndarray) -> Iterator[tuple[Trie | Words, np.ndarray]]:
+        """Each file that is needed, opened once, and the places it is needed for."""
+        order = np.argsort(parts.astype(np.uint16) if len(paths) < 2**16 else parts, kind="stable")
+        edges = np.searchsorted(parts[order], np.arange(len(paths) + 1))
         for number in np.flatnonzero(np.diff(edges)):
-            if trie := self._trie(int(number)):
-                yield trie, order[edges[number]:edges[number + 1]]
+            if path := paths[number]:
+                if path not in self.files:
+                    self.files[path] = kind(map_file(path))
+                yield self.files[path], order[edges[number]:edges[number + 1]]
 
     def __call__(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: its count, its base probability and the model's."""
-        distinct, which = np.unique(hashes, return_inverse=True)
+        words, pairs = self.model.word_files, self.model.pair_files
+        distinct, which = np.unique(np.append(hashes, END), return_inverse=True)
+        which, end = which[:-1], which[-1]
         counts, rest = np.zeros(len(distinct), np.int64), np.ones(len(distinct))
-        begin, end = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-        for trie, chosen in self._by_part(distinct):
-            number = trie.word(distinct[chosen])
+        for file, chosen in self._by_file(Words, words, part(distinct, len(words))):
+            number = file.word(distinct[chosen])
+            chosen, number = chosen[number >= 0], number[number >= 0]
+            counts[chosen], rest[chosen] = file.counts[number], file.rest[number]
+        base = ((counts + 0.5) / (self.model.tokens + 0.5 * (self.model.words + 1)))[which]
+
+        context = np.append(end, which[:-1])
+        context[first[:-1]] = end
+        keys, place, pair = np.unique(pair_keys(distinct[context], hashes), return_index=True, return_inverse=True)
+        parts = pair_part(keys, len(pairs))
+        held, left = np.zeros(len(keys)), np.ones(len(keys))
+        begin, stop = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        for trie, chosen in self._by_file(Trie, pairs, parts):
+            tokens = place[chosen]
+            number = trie.pair(distinct[context[tokens]], hashes[tokens])
             chosen, number = chosen[number >= 0], number[number >= 0]
-            counts[chosen], rest[chosen] = trie.counts[number], trie.rest[number]
-            begin[chosen], end[chosen] = trie.range(number)
-        base = (counts + 0.5) / (self.model.tokens + 0.5 * (self.model.words + 1))
-
-        after = np.full(len(hashes), np.searchsorted(distinct, END))
-        after[1:] = which[:-1]
-        after[first[:-1]] = np.searchsorted(distinct, END)
-        share, known = np.zeros(len(hashes)), np.flatnonzero(end[after] > begin[after])
-        for trie, chosen in self._by_part(distinct[after[known]]):
-            chosen = known[chosen]
-            context = after[chosen]
-            share[chosen] = trie.share(begin[context], end[context], hashes[chosen])
-        base = base[which]
-        return counts[which], base, share + rest[after] * base
+            held[chosen], left[chosen] = amount(trie.amounts[number]), trie.rest[number]
+            begin[chosen], stop[chosen] = trie.range(number)
+        found = held[pair] / np.maximum(counts[context], 1) + rest[context] * base
+
+        longer = np.append(False, (stop > begin)[pair[:-1]])  # tokens after a pair that something followed
+        longer[first[:-1]] = False
+        longer = np.flatnonzero(longer)
+        before_it = pair[longer - 1]
+        share = np.zeros(len(longer))
+        for trie, chosen in self._by_file(Trie, pairs, parts[before_it]):
+            share[chosen] = trie.share(begin[before_it[chosen]], stop[before_it[chosen]], hashes[longer[chosen]])
+        found[longer] = share + left[before_it] * found[longer]
+        return counts[which], base, found
 
 
 def score_column(text: Column, model: Model) -> Column:
@@ -161,7 +235,7 @@ def score_column(text: Column, model: Model) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         scorer = state.setdefault("scorer", Scorer(model))
         parts = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
-        for _, _, data, offsets in slices(texts, SLICE_BYTES):
+        for _, _, data, offsets in slices(texts, SCORED_BYTES):
             hashes, first = tokens(data, offsets)
             counts, base, full = scorer(hashes, first)
             for kept, values in zip(parts, (np.diff(first), sums(counts > 0, first), sums(np.log10(base), first), sums(np.log10(full), first)), strict=True):

@@ -1,17 +1,19 @@
 """A trie of n-grams in Elias-Fano levels, read through memory maps.
 
-The first level has the words, the second the successors of each word. A
-level's keys form one ascending sequence, because a key is relative to its
-context: the context's successors take the places from `begin` to before `end`,
-and a successor's hash says where in that range it is expected. An Elias-Fano
-sequence keeps the places in unary and the rest of the hash in 32 plain bits,
-so the search for a successor goes straight to its place and compares the one
-or two keys there. The ranges are an ascending sequence of pointers, kept the
-same way.
-
-A successor has the quantised part of its smoothed probability that comes from
-its own count; a word has its exact count and the weight of the shorter
-context. See `ngram_scores` for the formula.
+The first level has words, the second the successors of each word, the third
+what follows such a pair. A level's keys form one ascending sequence, because a
+key is relative to its context: the context's successors take the places from
+`begin` to before `end`, and a successor's hash says where in that range it is
+expected. An Elias-Fano sequence keeps the places in unary and the rest of the
+hash in 32 plain bits, so the search for a successor goes straight to its place
+and compares the one or two keys there. The ranges are an ascending sequence of
+pointers, kept the same way.
+
+Pairs are dealt out to several tries, so that those of a frequent word are not
+all in one. A trie knows a pair's discounted count, and of what follows a pair
+the part of the smoothed probability that comes from its own count, both
+quantised, with the weight of the shorter context. What all tries hold of a word
+is summed up in a `Words` file. See `ngram_scores` for the formula.
 """
 
 from __future__ import annotations
@@ -22,8 +24,15 @@ import numpy as np
 
 _ONE = np.uint64(1)
 
-#: Steps of the base-10 logarithm in which probabilities are kept.
+#: Steps of the base-10 logarithm in which probabilities and counts are kept.
 STEPS = 25
+COUNT_STEPS = 20
+
+#: The code of a discounted count of 1. Lower codes are for counts down to 0.05.
+CODE_OF_ONE = 27
+
+#: Stands for the successor of a pair that nothing follows.
+NOTHING = np.uint64(0)
 
 
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -100,30 +109,45 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip([1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three], [0.1, 0.1, 0.1], [0.95, 1.9, 2.9])
 
 
-def build(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[bytes, dict[str, int]]:
-    """A trie file of all pairs (first, second) of word hashes, which may
-    repeat, and its totals. All pairs of a first word must be given."""
-    order = np.lexsort((second, first))
-    first, second, counts = first[order], second[order], counts[order].astype(np.int64)
-    new = np.flatnonzero((np.diff(first, prepend=~first[:1]) != 0) | (np.diff(second, prepend=~second[:1]) != 0))
-    first, second, counts = first[new], second[new], np.add.reduceat(counts, new)
-    begin = np.flatnonzero(np.diff(first, prepend=~first[:1]) != 0)
-    total, size = np.add.reduceat(counts, begin), np.diff(np.append(begin, len(first)))
-    whole = np.repeat(total, size)
-
-    share = (counts - discounts(counts)[np.minimum(counts, 3) - 1]) / whole
-    code = np.minimum(np.ceil(-np.log10(share) * STEPS), 255).astype(np.uint8)  # never more than the share
-    rest = 1 - np.add.reduceat(probability(code), begin)
-
-    words = first[begin]
-    arrays = {"counts": total, "rest": rest.astype(np.float32)}
-    ends = np.append(begin, len(first)).astype(np.int64)
-    for name, part in (("words", EliasFano.parts(expected(words, np.zeros(len(words), np.int64), np.full(len(words), len(words))), low_bits(words), len(words))),
-                       ("pointers", EliasFano.parts(ends >> 8, (ends & 255).astype(np.uint8), (len(first) >> 8) + 1))):
-        arrays |= {f"{name}.{key}": value for key, value in part.items()}
-    place = expected(second, np.repeat(begin, size), np.repeat(begin + size, size))
-    arrays |= {f"successors.{key}": value for key, value in EliasFano.parts(place, low_bits(second), len(first)).items()} | {"codes": code}
+def discounted(counts: np.ndarray) -> np.ndarray:
+    return counts - discounts(counts)[np.minimum(counts, 3) - 1]
+
+
+def runs(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the sorted keys begins."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = False
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def probability(codes: np.ndarray) -> np.ndarray:
+    return _SHARES[codes]
+
+
+def amount(codes: np.ndarray) -> np.ndarray:
+    return _AMOUNTS[codes]
+
+
+_SHARES = np.append(10.0 ** (-np.arange(255) / STEPS), 0.0)
+_AMOUNTS = 10.0 ** ((np.arange(256) - CODE_OF_ONE) / COUNT_STEPS)
+
+
+def _keys(name: str, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+    """A level's keys, sorted by hash within the range of each one's context."""
+    return {f"{name}.{key}": value for key, value in EliasFano.parts(expected(hashes, begin, end), low_bits(hashes), len(hashes)).items()}
+
+
+def _root(hashes: np.ndarray) -> dict[str, np.ndarray]:
+    return _keys("words", hashes, np.zeros(len(hashes), np.int64), np.full(len(hashes), len(hashes)))
+
+
+def _ranges(name: str, ends: np.ndarray) -> dict[str, np.ndarray]:
+    return {f"{name}.{key}": value for key, value in EliasFano.parts(ends >> 8, (ends & 255).astype(np.uint8), (int(ends[-1]) >> 8) + 1).items()}
+
 
+def _packed(arrays: dict[str, np.ndarray]) -> bytes:
     head, data, at = {}, [], 0
     for name, values in arrays.items():
         raw = np.ascontiguousarray(values).tobytes()
@@ -132,36 +156,103 @@ def build(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[by
         at += len(data[-1])
     text = json.dumps(head).encode()
     text += b" " * (-len(text) % 8)
-    return len(text).to_bytes(8, "little") + text + b"".join(data), {"tokens": int(total.sum()), "words": len(words), "pairs": len(first)}
+    return len(text).to_bytes(8, "little") + text + b"".join(data)
 
 
-def probability(codes: np.ndarray) -> np.ndarray:
-    return _SHARES[codes]
-
-
-_SHARES = np.append(10.0 ** (-np.arange(255) / STEPS), 0.0)
-
-
-class Trie:
-    """A trie file over mapped bytes; only what is looked up is read."""
+def build(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, third: np.ndarray,
+          counts: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """A trie file of pairs (first, second) of word hashes and the words that
+    follow them: `sizes` says how many of `third` and `counts` are a pair's. Pairs
+    may repeat, but all that follows a pair must be given. Also returns what it
+    holds of each first word: the hash, the count and the discounted count."""
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = runs(first, second)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
+    first, second = first[new], second[new]
+
+    owner = np.repeat(number, sizes)
+    order = np.lexsort((third, owner))
+    owner, third, counts = owner[order], third[order], counts[order].astype(np.int64)
+    new = runs(owner, third)
+    owner, third, counts = owner[new], third[new], np.add.reduceat(counts, new)
+    pairs = np.add.reduceat(counts, runs(owner))
+    follows = third != NOTHING
+    owner, third, counts = owner[follows], third[follows], counts[follows]
+    ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(pairs)))))
+    codes = np.minimum(np.ceil(-np.log10(discounted(counts) / pairs[owner]) * STEPS), 255).astype(np.uint8)  # never more than the share
+    rest = 1 - np.bincount(owner, probability(codes), minlength=len(pairs))
+    arrays = _keys("thirds", third, ends[owner], ends[owner + 1]) | _ranges("ends", ends) | {"codes": codes, "rest": rest.astype(np.float32)}
+
+    begin = runs(first)
+    ends = np.append(begin, len(first))
+    size = np.diff(ends)
+    amounts = np.minimum(np.floor(np.log10(discounted(pairs)) * COUNT_STEPS) + CODE_OF_ONE, 255).astype(np.uint8)
+    arrays |= (_root(first[begin]) | _ranges("pointers", ends) | {"amounts": amounts}
+               | _keys("seconds", second, np.repeat(begin, size), np.repeat(begin + size, size)))
+    return _packed(arrays), first[begin], np.add.reduceat(pairs, begin), np.add.reduceat(amount(amounts), begin)
+
+
+def build_words(words: np.ndarray, counts: np.ndarray, kept: np.ndarray) -> tuple[bytes, dict[str, int]]:
+    """A file of what all tries together hold of each word, and its totals."""
+    order = np.argsort(words, kind="stable")
+    words, new = words[order], runs(words[order])
+    total = np.add.reduceat(counts[order], new)
+    rest = 1 - np.add.reduceat(kept[order], new) / total
+    return _packed(_root(words[new]) | {"counts": total, "rest": rest}), {"tokens": int(total.sum()), "words": len(new)}
+
+
+class _File:
+    """Arrays over mapped bytes; only what is looked up is read."""
 
     def __init__(self, data: np.ndarray):
         size = int(data[:8].view(np.uint64)[0])
-        parts = {name: np.frombuffer(data, kind, count, 8 + size + at) for name, (kind, at, count) in json.loads(bytes(data[8:8 + size])).items()}
-        self.counts, self.rest, self.codes = parts["counts"], parts["rest"], parts["codes"]
-        self.words, self.pointers, self.successors = (
-            EliasFano(*(parts[f"{name}.{key}"] for key in ("bits", "ones", "low"))) for name in ("words", "pointers", "successors"))
+        self.parts = {name: np.frombuffer(data, kind, count, 8 + size + at) for name, (kind, at, count) in json.loads(bytes(data[8:8 + size])).items()}
+        self.words = self.sequence("words")
+
+    def sequence(self, name: str) -> EliasFano:
+        return EliasFano(*(self.parts[f"{name}.{key}"] for key in ("bits", "ones", "low")))
 
     def word(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, or -1."""
-        count = len(self.counts)
+        count = len(self.words.low)
         return self.words.find(expected(hashes, np.zeros(len(hashes), np.int64), np.full(len(hashes), count)), low_bits(hashes))
 
-    def range(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the successors of each word begin and end."""
-        return tuple(self.pointers.high(n) << 8 | self.pointers.low[n] for n in (words, words + 1))
+
+class Words(_File):
+    """Each word's count and the weight of single words after it."""
+
+    def __init__(self, data: np.ndarray):
+        super().__init__(data)
+        self.counts, self.rest = self.parts["counts"], self.parts["rest"]
+
+
+def _range(pointers: EliasFano, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the successors of each context begin and end."""
+    return tuple(pointers.high(n) << 8 | pointers.low[n] for n in (numbers, numbers + 1))
+
+
+class Trie(_File):
+    """The pairs of one trie file and what follows them."""
+
+    def __init__(self, data: np.ndarray):
+        super().__init__(data)
+        self.codes, self.rest, self.amounts = (self.parts[name] for name in ("codes", "rest", "amounts"))
+        self.pointers, self.seconds, self.ends, self.thirds = (self.sequence(name) for name in ("pointers", "seconds", "ends", "thirds"))
+
+    def pair(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The number of each pair, or -1."""
+        number, found = self.word(first), np.full(len(first), -1)
+        known = np.flatnonzero(number >= 0)
+        found[known] = self.seconds.find(expected(second[known], *_range(self.pointers, number[known])), low_bits(second[known]))
+        return found
+
+    def range(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words after each pair begin and end."""
+        return _range(self.ends, pairs)
 
     def share(self, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The part of each successor's probability that its own count gives."""
-        found = self.successors.find(expected(hashes, begin, end), low_bits(hashes))
-        return np.where(found < 0, 0.0, probability(self.codes[found]))
+        """The part of each word's probability that its count in this range gives."""
+        found = self.thirds.find(expected(hashes, begin, end), low_bits(hashes))
+        return np.where(found < 0, 0.0, probability(self.codes[found])) if len(self.codes) else np.zeros(len(hashes))

@@ -47,7 +47,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model of four fifths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 1
-    model = ngram_scores.learn(docs.where(~held_out).select("text"))
+    model = ngram_scores.learn(docs.where(~held_out).select("text"), order=3)
     return (docs.select("doc_id", held_out.alias("held_out"), ngram_scores.score_column(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score"))
 

@@ -321,6 +321,71 @@ def test_model_probabilities_sum_to_one(spark):
         assert math.isclose(shares[1::2].sum(), 1, rel_tol=1e-6)
 
 
+def discounted(counts: Counter) -> dict:
+    """Counts less what their number of n-grams takes off, by plain arithmetic."""
+    one, two, three, four = (max(1, sum(c == n for c in counts.values())) for n in (1, 2, 3, 4))
+    share = one / (one + 2 * two)
+    off = [min(max(x, 0.1), top) for x, top in zip((1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three), (0.95, 1.9, 2.9))]
+    return {gram: c - off[min(c, 3) - 1] for gram, c in counts.items()}
+
+
+def brute_force_scores(trained: list, asked: list) -> list[float]:
+    """The order-3 model with dictionaries, and the precision that files keep."""
+    single, double, triple = Counter(), Counter(), Counter()
+    for text in trained:
+        tokens = [*words(text, lower=True), None]
+        single.update(tokens)
+        double.update(zip([None, *tokens], tokens))
+        triple.update(zip([None, *tokens], tokens, tokens[1:]))
+    total = sum(single.values())
+    held = {pair: 10 ** (math.floor(math.log10(c) * 20) / 20) for pair, c in discounted(double).items()}
+    share = {gram: 10 ** (-math.ceil(-math.log10(c / double[gram[:2]]) * 25) / 25) for gram, c in discounted(triple).items()}
+    used, used_after = Counter(), Counter()
+    for (b, _), c in held.items():
+        used[b] += c
+    for (a, b, _), c in share.items():
+        used_after[a, b] += c
+    scores = []
+    for text in asked:
+        tokens, score = [*words(text, lower=True), None], 0.0
+        for place, w in enumerate(tokens):
+            b = tokens[place - 1] if place else None
+            p = (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
+            if single[b]:
+                p = held.get((b, w), 0) / single[b] + (1 - used[b] / single[b]) * p
+            if place:
+                a = tokens[place - 2] if place > 1 else None
+                p = share.get((a, b, w), 0) + (1 - used_after[a, b]) * p
+            score += math.log10(p)
+        scores.append(score)
+    return scores
+
+
+def test_three_word_model_equals_brute_force(spark, docs, texts):
+    model = ngram_scores.learn(docs.where("doc_id % 3 != 0").select("text"), order=3, parts=1)
+    asked = docs.select("doc_id", ngram_scores.score_column(F.col("text"), model)["score"].alias("score")).collect()
+    wanted = brute_force_scores([text for number, text in texts.items() if number % 3], [texts[row.doc_id] for row in asked])
+    assert np.allclose([row.score for row in asked], wanted, rtol=1e-5)
+
+
+def test_probabilities_after_two_words_sum_to_one(spark):
+    rows = spark.createDataFrame([("a b a c",), ("a b",), ("b b c a",), ("a b a b a a",), (None,)], "text string")
+    model = ngram_scores.learn(rows, order=3, parts=3)
+    known = ngram_scores.hash_spans(np.frombuffer(b"abc?", np.uint8), np.arange(4), np.arange(4) + 1)
+    every = np.append(known, ngram_scores.END)
+    for a in known:
+        for b in known:
+            runs = np.column_stack([np.full(5, a), np.full(5, b), every]).ravel()
+            _, _, shares = ngram_scores.Scorer(model)(runs, np.arange(0, 16, 3))
+            assert math.isclose(shares[2::3].sum(), 1, rel_tol=1e-6)
+
+
+def test_model_of_nothing_knows_no_word(spark):
+    model = ngram_scores.learn(spark.createDataFrame([], "text string"), order=3)
+    row = spark.createDataFrame([("a b",)], "text string").select(ngram_scores.score_column(F.col("text"), model).alias("s")).first().s
+    assert (model.tokens, row.n_tokens, row.n_known) == (0, 3, 0) and math.isclose(row.score, row.base_score)
+
+
 def test_nearest_vectors_are_exact(spark):
     start = np.random.default_rng(8)
     rows = [(i, [float(x) for x in start.integers(-8, 8, 6) / 16]) for i in range(900)]
