@@ -25,7 +25,7 @@ scored, one by one. With nothing to learn from, every token is unknown.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -65,14 +65,6 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hash_spans(data, starts, ends), first[1:], END), first + np.arange(len(first))
 
 
-def before(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The token before each one; the end before a text's first one."""
-    out = np.empty_like(hashes)
-    out[1:] = hashes[:-1]
-    out[first[:-1]] = END
-    return out
-
-
 def part(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Which of the equal parts of the hash range each hash lies in. It uses
     the middle bits, as tries use the highest and the lowest."""
@@ -88,23 +80,63 @@ def pair_part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def after(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The token after each one; nothing after a text's last one."""
-    out = np.append(hashes[1:], NOTHING)
-    out[first[1:] - 1] = NOTHING
-    return out
-
-
-_NGRAMS = {"first": np.uint64, "second": np.uint64, "sizes": np.uint32, "third": np.uint64, "counts": np.uint32}
+_NGRAMS = ("words", "first", "second", "sizes", "third", "counts")
 _WORDS = {"words": np.uint64, "counts": np.int64, "kept": np.float64}
 
 
-def _schema(columns: dict, *others: str) -> str:
+def _schema(columns: Iterable[str], *others: str) -> str:
     return ", ".join([*others, *(f"{name} binary" for name in columns)])
 
 
-def _arrays(group: pa.Table, columns: dict) -> Iterator[np.ndarray]:
-    return (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in columns.items())
+def _narrow(values: np.ndarray) -> bytes:
+    """Numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
+
+
+def _wide(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // count}")
+
+
+def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int) -> Iterator[tuple]:
+    """The counted n-grams of a slice of texts for each part that has any: the
+    number of pairs and of n-grams, and the columns of `_NGRAMS`. Each part has a
+    list of its words, and its n-grams have places in that list."""
+    words, rank = np.unique(np.append(hashes, [END, NOTHING]), return_inverse=True)
+    end, nothing, second = rank[-2], rank[-1], rank[:-2]
+    context = np.append(end, second[:-1])
+    context[first[:-1]] = end
+    third = np.append(second[1:], nothing)
+    third[first[1:] - 1 if order == 3 else slice(None)] = nothing
+    where = pair_part(pair_keys(words[context], hashes), parts)
+    keys = (where * len(words) + context) * len(words) + second
+    by_key = np.lexsort((third, keys))
+    keys, third = keys[by_key], third[by_key]
+    new = runs(keys, third)
+    counts = np.diff(np.append(new, len(keys)))
+    keys, third, by_key = keys[new], third[new], by_key[new]
+    pairs = runs(keys)
+    ends, chosen = np.append(pairs, len(keys)), by_key[pairs]
+    edges = np.searchsorted(where[chosen], np.arange(parts + 1))
+    place = np.zeros(len(words), np.int64)
+    for k in np.flatnonzero(np.diff(edges)):
+        of_pairs, of_ngrams = slice(edges[k], edges[k + 1]), slice(ends[edges[k]], ends[edges[k + 1]])
+        ranks = (context[chosen[of_pairs]], second[chosen[of_pairs]], third[of_ngrams])
+        used = np.unique(np.concatenate(ranks))
+        place[used] = np.arange(len(used))
+        one, two, three = (_narrow(place[x]) for x in ranks)
+        yield k, len(ranks[0]), len(ranks[2]), words[used].tobytes(), one, two, _narrow(np.diff(ends[edges[k]:edges[k + 1] + 1])), three, _narrow(counts[of_ngrams])
+
+
+def joined_ngrams(group: pa.Table) -> list[np.ndarray]:
+    """The n-grams of one part, of all slices: what `build` takes."""
+    columns = [[] for _ in _NGRAMS[1:]]
+    for row in zip(*(group[name].to_pylist() for name in ("pairs", "ngrams", *_NGRAMS)), strict=True):
+        pairs, ngrams, words, first, second, sizes, third, counts = row
+        words = np.frombuffer(words, np.uint64)
+        for column, values in zip(columns, (words[_wide(first, pairs)], words[_wide(second, pairs)], _wide(sizes, pairs).astype(np.uint32),
+                                            words[_wide(third, ngrams)], _wide(counts, ngrams).astype(np.uint32)), strict=True):
+            column.append(values)
+    return [np.concatenate(column) for column in columns]
 
 
 def _write(folder: str, suffix: str, data: bytes) -> str:
@@ -129,28 +161,11 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
-                second, starts = tokens(data, offsets)
-                first = before(second, starts)
-                third = after(second, starts) if order == 3 else np.zeros_like(second)
-                keys = pair_keys(first, second)
-                by_key = np.lexsort((third, keys))
-                keys, third = keys[by_key], third[by_key]
-                new = runs(keys, third)
-                counts = np.diff(np.append(new, len(keys))).astype(np.uint32)
-                keys, third, by_key = keys[new], third[new], by_key[new]
-                pairs = runs(keys)
-                ends = np.append(pairs, len(keys))
-                edges = np.searchsorted(pair_part(keys[pairs], parts), np.arange(parts + 1))
-                chosen = by_key[pairs]
-                of_pairs = (first[chosen], second[chosen], np.diff(ends).astype(np.uint32))
-                filled = np.flatnonzero(np.diff(edges))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(filled),
-                    *(pa.array([values[edges[k]:edges[k + 1]].tobytes() for k in filled], pa.binary()) for values in of_pairs),
-                    *(pa.array([values[ends[edges[k]]:ends[edges[k + 1]]].tobytes() for k in filled], pa.binary()) for values in (third, counts))], ["trie", *_NGRAMS])
+                columns = list(zip(*slice_ngrams(*tokens(data, offsets), order, parts), strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["trie", "pairs", "ngrams", *_NGRAMS])
 
     def write_pairs(key: tuple, group: pa.Table) -> pa.Table:
-        data, *of_words = build(*_arrays(group, _NGRAMS))
+        data, *of_words = build(*joined_ngrams(group))
         path = _write(folder, ".trie", data)
         where = part(of_words[0], word_parts)
         by_part = np.argsort(where, kind="stable")
@@ -160,10 +175,10 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
             name: pa.array([values[by_part[edges[k]:edges[k + 1]]].tobytes() for k in filled], pa.binary()) for name, values in zip(_WORDS, of_words, strict=True)})
 
     def write_words(key: tuple, group: pa.Table) -> pa.Table:
-        data, totals = build_words(*_arrays(group, _WORDS))
+        data, totals = build_words(*(np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in _WORDS.items()))
         return pa.table({"part": [key[0].as_py()], "path": [_write(folder, ".words", data)], "tokens": [totals["tokens"]], "words": [totals["words"]]})
 
-    ngrams = texts.mapInArrow(count, _schema(_NGRAMS, "trie long"))
+    ngrams = texts.mapInArrow(count, _schema(_NGRAMS, "trie long", "pairs long", "ngrams long"))
     tries = stored(ngrams.groupBy("trie").applyInArrow(write_pairs, _schema(_WORDS, "trie long", "path string", "part long")), "trie-files")
     summed = stored(tries.drop("trie", "path").groupBy("part").applyInArrow(write_words, "part long, path string, tokens long, words long"), "word-files")
     pair_files = dict(tries.select("trie", "path").distinct().collect())  # a row for each file
