@@ -45,7 +45,7 @@ SLICE_BYTES = 16 << 20
 SCORED_BYTES = 8 << 20
 
 #: How much text the n-grams of one trie file come from, on average.
-PART_BYTES = 32 << 20
+PART_BYTES = 24 << 20
 
 
 class Model(NamedTuple):
@@ -81,7 +81,22 @@ def pair_part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 _NGRAMS = ("words", "first", "second", "sizes", "third", "counts")
-_WORDS = {"words": np.uint64, "counts": np.int64, "kept": np.float64}
+_WORDS = {"words": np.uint64, "counts": np.int64, "kept": np.float32}
+
+
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Array]:
+    """The first columns of the batches, joined up to `size` bytes: n-grams that
+    a task counts together leave it once."""
+    held, total = [], 0
+    for batch in batches:
+        column = batch.column(0)
+        if held and total + column.nbytes > size:
+            yield pa.concat_arrays(held)
+            held, total = [], 0
+        held.append(column)
+        total += column.nbytes
+    if held:
+        yield pa.concat_arrays(held)
 
 
 def _schema(columns: Iterable[str], *others: str) -> str:
@@ -97,6 +112,16 @@ def _wide(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"u{len(data) // count}")
 
 
+def _gaps(words: np.ndarray) -> bytes:
+    """Ascending hashes as differences, highest bytes together: these are nearly
+    all 0 and leave little to shuffle."""
+    return np.diff(words, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_gaps(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int) -> Iterator[tuple]:
     """The counted n-grams of a slice of texts for each part that has any: the
     number of pairs and of n-grams, and the columns of `_NGRAMS`. Each part has a
@@ -124,7 +149,7 @@ def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int)
         used = np.unique(np.concatenate(ranks))
         place[used] = np.arange(len(used))
         one, two, three = (_narrow(place[x]) for x in ranks)
-        yield k, len(ranks[0]), len(ranks[2]), words[used].tobytes(), one, two, _narrow(np.diff(ends[edges[k]:edges[k + 1] + 1])), three, _narrow(counts[of_ngrams])
+        yield k, len(ranks[0]), len(ranks[2]), _gaps(words[used]), one, two, _narrow(np.diff(ends[edges[k]:edges[k + 1] + 1])), three, _narrow(counts[of_ngrams])
 
 
 def joined_ngrams(group: pa.Table) -> list[np.ndarray]:
@@ -132,7 +157,7 @@ def joined_ngrams(group: pa.Table) -> list[np.ndarray]:
     columns = [[] for _ in _NGRAMS[1:]]
     for row in zip(*(group[name].to_pylist() for name in ("pairs", "ngrams", *_NGRAMS)), strict=True):
         pairs, ngrams, words, first, second, sizes, third, counts = row
-        words = np.frombuffer(words, np.uint64)
+        words = _from_gaps(words)
         for column, values in zip(columns, (words[_wide(first, pairs)], words[_wide(second, pairs)], _wide(sizes, pairs).astype(np.uint32),
                                             words[_wide(third, ngrams)], _wide(counts, ngrams).astype(np.uint32)), strict=True):
             column.append(values)
@@ -155,12 +180,12 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
     word_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if parts is None:
         size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
-        parts = max(word_parts, -(-size // PART_BYTES))
+        parts = max(1, -(-size // PART_BYTES))
     folder = folder or fresh_dir(spark, "ngram-trie")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
+        for texts_of_slice in gathered(batches, SLICE_BYTES):
+            for _, _, data, offsets in slices(texts_of_slice, SLICE_BYTES):
                 columns = list(zip(*slice_ngrams(*tokens(data, offsets), order, parts), strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["trie", "pairs", "ngrams", *_NGRAMS])
 
@@ -172,10 +197,12 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
         edges = np.searchsorted(where[by_part], np.arange(word_parts + 1))
         filled = np.flatnonzero(np.diff(edges))
         return pa.table({"trie": [key[0].as_py()] * len(filled), "path": [path] * len(filled), "part": filled} | {
-            name: pa.array([values[by_part[edges[k]:edges[k + 1]]].tobytes() for k in filled], pa.binary()) for name, values in zip(_WORDS, of_words, strict=True)})
+            name: pa.array([values[by_part[edges[k]:edges[k + 1]]].astype(kind).tobytes() for k in filled], pa.binary())
+            for (name, kind), values in zip(_WORDS.items(), of_words, strict=True)})
 
     def write_words(key: tuple, group: pa.Table) -> pa.Table:
-        data, totals = build_words(*(np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in _WORDS.items()))
+        data, totals = build_words(*(np.frombuffer(b"".join(group[name].to_pylist()), kind).astype(wide) for (name, kind), wide in
+                                      zip(_WORDS.items(), (np.uint64, np.int64, np.float64), strict=True)))
         return pa.table({"part": [key[0].as_py()], "path": [_write(folder, ".words", data)], "tokens": [totals["tokens"]], "words": [totals["words"]]})
 
     ngrams = texts.mapInArrow(count, _schema(_NGRAMS, "trie long", "pairs long", "ngrams long"))
