@@ -45,7 +45,7 @@ SLICE_BYTES = 16 << 20
 SCORED_BYTES = 8 << 20
 
 #: How much text the n-grams of one trie file come from, on average.
-PART_BYTES = 24 << 20
+PART_BYTES = 32 << 20
 
 
 class Model(NamedTuple):
@@ -81,7 +81,7 @@ def pair_part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 _NGRAMS = ("words", "first", "second", "sizes", "third", "counts")
-_WORDS = {"words": np.uint64, "counts": np.int64, "kept": np.float32}
+_WORDS = ("words", "counts", "kept")
 
 
 def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Array]:
@@ -103,23 +103,28 @@ def _schema(columns: Iterable[str], *others: str) -> str:
     return ", ".join([*others, *(f"{name} binary" for name in columns)])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All highest bytes together, and so on: they are alike and shuffle small."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
 def _narrow(values: np.ndarray) -> bytes:
     """Numbers in as few bytes each as the largest needs."""
-    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
+    return _planes(values.astype(np.min_scalar_type(int(values.max()))))
 
 
 def _wide(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // count}")
+    planes = np.frombuffer(data, np.uint8).reshape(-1, count)
+    return np.ascontiguousarray(planes.T).view(f"u{len(planes)}").ravel()
 
 
 def _gaps(words: np.ndarray) -> bytes:
-    """Ascending hashes as differences, highest bytes together: these are nearly
-    all 0 and leave little to shuffle."""
-    return np.diff(words, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending hashes as differences, whose highest bytes are nearly all 0."""
+    return _planes(np.diff(words, prepend=np.uint64(0)))
 
 
 def _from_gaps(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_wide(data, len(data) // 8), dtype=np.uint64)
 
 
 def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int) -> Iterator[tuple]:
@@ -190,19 +195,21 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["trie", "pairs", "ngrams", *_NGRAMS])
 
     def write_pairs(key: tuple, group: pa.Table) -> pa.Table:
-        data, *of_words = build(*joined_ngrams(group))
+        data, words, counts, kept = build(*joined_ngrams(group))
         path = _write(folder, ".trie", data)
-        where = part(of_words[0], word_parts)
+        where = part(words, word_parts)
         by_part = np.argsort(where, kind="stable")
         edges = np.searchsorted(where[by_part], np.arange(word_parts + 1))
         filled = np.flatnonzero(np.diff(edges))
-        return pa.table({"trie": [key[0].as_py()] * len(filled), "path": [path] * len(filled), "part": filled} | {
-            name: pa.array([values[by_part[edges[k]:edges[k + 1]]].astype(kind).tobytes() for k in filled], pa.binary())
-            for (name, kind), values in zip(_WORDS.items(), of_words, strict=True)})
+        chosen = [by_part[edges[k]:edges[k + 1]] for k in filled]
+        return pa.table({"trie": [key[0].as_py()] * len(filled), "path": [path] * len(filled), "part": filled, "words": [_gaps(words[x]) for x in chosen],
+                         "counts": [_narrow(counts[x]) for x in chosen], "kept": [kept[x].astype(np.float32).tobytes() for x in chosen]})
 
     def write_words(key: tuple, group: pa.Table) -> pa.Table:
-        data, totals = build_words(*(np.frombuffer(b"".join(group[name].to_pylist()), kind).astype(wide) for (name, kind), wide in
-                                      zip(_WORDS.items(), (np.uint64, np.int64, np.float64), strict=True)))
+        held = list(zip(*(group[name].to_pylist() for name in _WORDS), strict=True))
+        data, totals = build_words(np.concatenate([_from_gaps(words) for words, _, _ in held]),
+                                   np.concatenate([_wide(counts, len(words) // 8).astype(np.int64) for words, counts, _ in held]),
+                                   np.concatenate([np.frombuffer(kept, np.float32).astype(np.float64) for _, _, kept in held]))
         return pa.table({"part": [key[0].as_py()], "path": [_write(folder, ".words", data)], "tokens": [totals["tokens"]], "words": [totals["words"]]})
 
     ngrams = texts.mapInArrow(count, _schema(_NGRAMS, "trie long", "pairs long", "ngrams long"))
