@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from factorlake.llm.ngram_trie import NOTHING, Trie, Words, amount, build, build_words, runs
 from factorlake.llm.storage import create_file, map_file, stored
-from factorlake.llm.text import hash_spans, lower_ascii, mix, slices, sums, words
+from factorlake.llm.text import free_memory, hash_spans, lower_ascii, mix, slices, sums, words
 from factorlake.session import fresh_dir
 
 #: The hash of the end of a text.
@@ -45,7 +45,7 @@ SLICE_BYTES = 16 << 20
 SCORED_BYTES = 8 << 20
 
 #: How much text the n-grams of one trie file come from, on average.
-PART_BYTES = 32 << 20
+PART_BYTES = 24 << 20
 
 
 class Model(NamedTuple):
@@ -197,6 +197,7 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
     def write_pairs(key: tuple, group: pa.Table) -> pa.Table:
         data, words, counts, kept = build(*joined_ngrams(group))
         path = _write(folder, ".trie", data)
+        free_memory()
         where = part(words, word_parts)
         by_part = np.argsort(where, kind="stable")
         edges = np.searchsorted(where[by_part], np.arange(word_parts + 1))
