@@ -47,6 +47,9 @@ PART_BITS = 22
 
 SLICE_BYTES = 16 << 20
 
+#: How much of a slice is hashed at a time.
+PIECE_BYTES = 4 << 20
+
 _SALTS = (np.uint64(0), np.uint64(0xD6E8FEB86659FD93))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,6 +83,16 @@ def _cells(windows: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (mix(windows + _SALTS[row]) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
+def window_hashes(texts: pa.Array, width: int) -> np.ndarray:
+    """The hashes of all windows of a slice of texts."""
+    found = [np.zeros(0, np.uint64)]
+    for _, _, data, offsets in slices(texts, PIECE_BYTES):
+        starts, ends, first = words(data, offsets)
+        hashes = hash_spans(data, starts, ends)
+        found.append(_chained(hashes, _windows(hashes, first, width), width))
+    return np.concatenate(found)
+
+
 def _packed(cells: np.ndarray) -> bytes:
     """Ascending numbers as compressed steps."""
     return pa.compress(np.diff(cells, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
@@ -105,10 +118,8 @@ def repeated_windows(texts: DataFrame, width: int = WIDTH, bits: int | None = No
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
-                starts, ends, first = words(data, offsets)
-                hashes = hash_spans(data, starts, ends)
-                windows = _chained(hashes, _windows(hashes, first, width), width)
+            for low, high, _, _ in slices(batch.column(0), SLICE_BYTES):
+                windows = window_hashes(batch.column(0).slice(low, high - low), width)
                 for row in range(len(_SALTS)):
                     cells = np.sort(_cells(windows, row, bits))
                     cells = cells[np.concatenate((np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]))]  # twice is enough
@@ -181,6 +192,25 @@ def _second_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.
     return (_chained(hashes, at, width) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def shared_windows(texts: pa.Array, width: int, rows: list[np.ndarray], bits: int) -> tuple[np.ndarray, ...]:
+    """The windows of a slice of texts that the rows of a sketch cannot call
+    unique: the number of the text, the first word's place in it, and both hashes."""
+    none = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    found = [none]
+    for low, _, data, offsets in slices(texts, PIECE_BYTES):
+        starts, ends, first = words(data, offsets)
+        hashes = hash_spans(data, starts, ends)
+        at = _windows(hashes, first, width)
+        one = _chained(hashes, at, width)
+        for number, row in enumerate(rows):
+            cells = _cells(one, number, bits)
+            left = (row[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+            at, one = at[left], one[left]
+        owner = owners(first)[at]
+        found.append(((owner + low).astype(np.int32), (at - first[owner]).astype(np.int32), one, _second_hash(data, starts, ends, at, width)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 _FOUND = "id long, version int, run long, settled boolean, one long, two int"
 
 
@@ -193,19 +223,11 @@ def _candidates(docs: DataFrame, sketch: Sketch, width: int) -> DataFrame:
         rows = _loaded(sketch)
         for batch in batches:
             numbers, versions = (batch.column(k).to_numpy() for k in (0, 1))
-            for low, high, data, offsets in slices(batch.column(2), SLICE_BYTES):
-                starts, ends, first = words(data, offsets)
-                hashes = hash_spans(data, starts, ends)
-                at = _windows(hashes, first, width)
-                one = _chained(hashes, at, width)
-                for number, row in enumerate(rows):
-                    cells = _cells(one, number, sketch.bits)
-                    left = (row[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
-                    at, one = at[left], one[left]
-                two, owner = _second_hash(data, starts, ends, at, width), owners(first)[at]
-                at, number = at - first[owner], numbers[low:high][owner]
+            for low, high, _, _ in slices(batch.column(2), SLICE_BYTES):
+                owner, at, one, two = shared_windows(batch.column(2).slice(low, high - low), width, rows, sketch.bits)
+                number = numbers[low:high][owner]
                 order = np.lexsort((number, two, one))
-                at, one, two, owner, number = at[order], one[order], two[order], owner[order], number[order]
+                at, one, two, owner, number = at[order].astype(np.int64), one[order], two[order], owner[order], number[order]
                 new = np.flatnonzero(np.concatenate((np.ones(min(1, len(at)), bool), (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
                 later = number > np.repeat(number[new], np.diff(np.append(new, len(at))))
                 of, begin, length = joined_runs(owner[later], at[later], np.full(later.sum(), width))

@@ -8,9 +8,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +108,20 @@ def test_repeated_and_missing_ids_lose_no_row(spark):
     assert repeated_passages.cleaned(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_windows_of_a_slice_take_little_memory():
+    start = np.random.default_rng(5)
+    letters = start.integers(97, 123, 16 << 20, dtype=np.uint8)
+    letters[start.random(len(letters)) < 0.17] = 0x20
+    texts = pa.array([letters[k:k + 4096].tobytes().decode() for k in range(0, len(letters), 4096)])
+    full = [np.full(1 << 19, 255, np.uint8)] * 2  # a sketch that calls no window unique
+    tracemalloc.start()
+    owner, _, one, _ = repeated_passages.shared_windows(texts, 13, full, 22)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(owner) == len(repeated_passages.window_hashes(texts, 13)) > 2_000_000 and (np.diff(owner) >= 0).all()
+    assert len(np.unique(one)) == len(one) and peak < 10 * len(letters)
+
+
 def test_products_equal_dense_ones():
     start = np.random.default_rng(2)
     left, right = (start.integers(0, 3, shape) * (start.random(shape) < 0.3) for shape in ((17, 23), (11, 23)))
