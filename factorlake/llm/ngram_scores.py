@@ -14,7 +14,7 @@ A text begins after an end, and its first word has no longer context. The
 probabilities of all words, with one for all unknown ones, sum to 1.
 
 N-grams are counted in each task, dealt out by their first two words and written
-as trie files, the more the larger the texts are: a frequent word's successors
+as trie files (on the way there, frequent words travel as short numbers), the more the larger the texts are: a frequent word's successors
 spread over all of them. What the files hold of single words is summed up in a
 second step. Scoring tasks map the files and read what they look up; no count is
 left out, and none passes the driver.
@@ -30,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.ngram_trie import NOTHING, Trie, Words, amount, build, build_words, runs
@@ -41,11 +41,15 @@ from factorlake.session import fresh_dir
 #: The hash of the end of a text.
 END = np.uint64(0x5851F42D4C957F2D)
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+
+#: How many frequent words may have a short number; this one stands for all others.
+NUMBERED = 1 << 18
+
 SCORED_BYTES = 8 << 20
 
 #: How much text the n-grams of one trie file come from, on average.
-PART_BYTES = 24 << 20
+PART_BYTES = 16 << 20
 
 
 class Model(NamedTuple):
@@ -80,7 +84,7 @@ def pair_part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-_NGRAMS = ("words", "first", "second", "sizes", "third", "counts")
+_NGRAMS = ("first", "second", "sizes", "third", "counts")
 _WORDS = ("words", "counts", "kept")
 
 
@@ -105,7 +109,7 @@ def _schema(columns: Iterable[str], *others: str) -> str:
 
 def _planes(values: np.ndarray) -> bytes:
     """All highest bytes together, and so on: they are alike and shuffle small."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def _narrow(values: np.ndarray) -> bytes:
@@ -114,6 +118,8 @@ def _narrow(values: np.ndarray) -> bytes:
 
 
 def _wide(data: bytes, count: int) -> np.ndarray:
+    if not count:
+        return np.zeros(0, np.uint64)
     planes = np.frombuffer(data, np.uint8).reshape(-1, count)
     return np.ascontiguousarray(planes.T).view(f"u{len(planes)}").ravel()
 
@@ -127,11 +133,55 @@ def _from_gaps(data: bytes) -> np.ndarray:
     return np.cumsum(_wide(data, len(data) // 8), dtype=np.uint64)
 
 
-def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int) -> Iterator[tuple]:
+def _pressed(data: bytes) -> bytes:
+    return len(data).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _released(data: bytes) -> bytes:
+    return pa.decompress(data[4:], decompressed_size=int.from_bytes(data[:4], "little"), codec="zstd", asbytes=True)
+
+
+class Numbers:
+    """Short numbers of frequent words. Any others travel as whole hashes, so
+    the choice of words matters for size alone."""
+
+    def __init__(self, frequent: np.ndarray):
+        self.frequent = frequent
+        self._order = np.argsort(frequent)
+        self._sorted = frequent[self._order]
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word; `NUMBERED` for those without one."""
+        at = np.minimum(np.searchsorted(self._sorted, words), len(self._sorted) - 1)
+        return np.where(self._sorted[at] == words, self._order[at], NUMBERED).astype(np.uint32)
+
+    def packed(self, numbers: np.ndarray, words: np.ndarray) -> bytes:
+        """Words with their numbers: three bytes each, then the hashes of those without one."""
+        return _pressed(_planes(numbers)[:3 * len(numbers)] + _planes(words[numbers == NUMBERED]))
+
+    def packed_ascending(self, numbers: np.ndarray, words: np.ndarray) -> bytes:
+        """The same for words in ascending order of number and hash, as differences."""
+        return _pressed(_planes(np.diff(numbers, prepend=np.uint32(0)))[:3 * len(numbers)] + _gaps(words[numbers == NUMBERED]))
+
+    def unpacked(self, data: bytes, count: int, ascending: bool = False) -> np.ndarray:
+        data = _released(data)
+        numbers, hashes = _wide(data[:3 * count] + bytes(count), count), data[3 * count:]
+        if ascending:
+            numbers = np.cumsum(numbers, dtype=np.uint32)
+        words, rare = np.empty(count, np.uint64), numbers == NUMBERED
+        words[rare] = _from_gaps(hashes) if ascending else _wide(hashes, len(hashes) // 8)
+        words[~rare] = self.frequent[numbers[~rare]]
+        return words
+
+
+def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int, numbers: Numbers) -> Iterator[tuple]:
     """The counted n-grams of a slice of texts for each part that has any: the
-    number of pairs and of n-grams, and the columns of `_NGRAMS`. Each part has a
-    list of its words, and its n-grams have places in that list."""
+    number of pairs and of n-grams, and the columns of `_NGRAMS`."""
     words, rank = np.unique(np.append(hashes, [END, NOTHING]), return_inverse=True)
+    known = numbers.of(words)
+    by_number, place = np.argsort(known, kind="stable"), np.empty(len(words), np.int64)
+    place[by_number] = np.arange(len(words))
+    words, known, rank = words[by_number], known[by_number], place[rank]
     end, nothing, second = rank[-2], rank[-1], rank[:-2]
     context = np.append(end, second[:-1])
     context[first[:-1]] = end
@@ -147,28 +197,44 @@ def slice_ngrams(hashes: np.ndarray, first: np.ndarray, order: int, parts: int)
     pairs = runs(keys)
     ends, chosen = np.append(pairs, len(keys)), by_key[pairs]
     edges = np.searchsorted(where[chosen], np.arange(parts + 1))
-    place = np.zeros(len(words), np.int64)
     for k in np.flatnonzero(np.diff(edges)):
         of_pairs, of_ngrams = slice(edges[k], edges[k + 1]), slice(ends[edges[k]], ends[edges[k + 1]])
-        ranks = (context[chosen[of_pairs]], second[chosen[of_pairs]], third[of_ngrams])
-        used = np.unique(np.concatenate(ranks))
-        place[used] = np.arange(len(used))
-        one, two, three = (_narrow(place[x]) for x in ranks)
-        yield k, len(ranks[0]), len(ranks[2]), _gaps(words[used]), one, two, _narrow(np.diff(ends[edges[k]:edges[k + 1] + 1])), three, _narrow(counts[of_ngrams])
+        one, two, three = context[chosen[of_pairs]], second[chosen[of_pairs]], third[of_ngrams]
+        yield (k, len(one), len(three), numbers.packed_ascending(known[one], words[one]), numbers.packed(known[two], words[two]),
+               _pressed(_narrow(np.diff(ends[edges[k]:edges[k + 1] + 1]))), numbers.packed(known[three], words[three]), _pressed(_narrow(counts[of_ngrams])))
 
 
-def joined_ngrams(group: pa.Table) -> list[np.ndarray]:
+def joined_ngrams(group: pa.Table, numbers: Numbers) -> list[np.ndarray]:
     """The n-grams of one part, of all slices: what `build` takes."""
-    columns = [[] for _ in _NGRAMS[1:]]
+    columns = [[] for _ in _NGRAMS]
     for row in zip(*(group[name].to_pylist() for name in ("pairs", "ngrams", *_NGRAMS)), strict=True):
-        pairs, ngrams, words, first, second, sizes, third, counts = row
-        words = _from_gaps(words)
-        for column, values in zip(columns, (words[_wide(first, pairs)], words[_wide(second, pairs)], _wide(sizes, pairs).astype(np.uint32),
-                                            words[_wide(third, ngrams)], _wide(counts, ngrams).astype(np.uint32)), strict=True):
+        pairs, ngrams, first, second, sizes, third, counts = row
+        for column, values in zip(columns, (numbers.unpacked(first, pairs, ascending=True), numbers.unpacked(second, pairs),
+                                            _wide(_released(sizes), pairs).astype(np.uint32), numbers.unpacked(third, ngrams),
+                                            _wide(_released(counts), ngrams).astype(np.uint32)), strict=True):
             column.append(values)
     return [np.concatenate(column) for column in columns]
 
 
+def frequent_words(texts: DataFrame, most: int = NUMBERED, groups: int = 64) -> Numbers:
+    """Numbers for the most frequent words of the first column, low ones for the
+    most frequent of all. Words that no slice of the texts holds three times are
+    left out; of each group of hashes, the same number of words is taken."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
+                found, counts = np.unique(tokens(data, offsets)[0], return_counts=True)
+                often = counts > 2
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["word", "count"])
+
+    counted = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    place = F.row_number().over(Window.partitionBy(F.pmod("word", F.lit(groups))).orderBy(F.desc("count"), "word"))
+    top = counted.withColumn("place", place).where(F.col("place") <= most // groups - 1).select("word", "count").toArrow()  # 4 MB at most
+    words, counts = (top[name].to_numpy() for name in ("word", "count"))
+    return Numbers(np.append(NOTHING, words[np.lexsort((words, -counts))].view(np.uint64)))
+
+
 def _write(folder: str, suffix: str, data: bytes) -> str:
     stream, path = create_file(folder, suffix)
     with stream:
@@ -187,15 +253,16 @@ def learn(texts: DataFrame, order: int = 2, parts: int | None = None, folder: st
         size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
         parts = max(1, -(-size // PART_BYTES))
     folder = folder or fresh_dir(spark, "ngram-trie")
+    numbers = frequent_words(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts_of_slice in gathered(batches, SLICE_BYTES):
             for _, _, data, offsets in slices(texts_of_slice, SLICE_BYTES):
-                columns = list(zip(*slice_ngrams(*tokens(data, offsets), order, parts), strict=True))
+                columns = list(zip(*slice_ngrams(*tokens(data, offsets), order, parts, numbers), strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["trie", "pairs", "ngrams", *_NGRAMS])
 
     def write_pairs(key: tuple, group: pa.Table) -> pa.Table:
-        data, words, counts, kept = build(*joined_ngrams(group))
+        data, words, counts, kept = build(*joined_ngrams(group, numbers))
         path = _write(folder, ".trie", data)
         free_memory()
         where = part(words, word_parts)

@@ -296,6 +296,24 @@ def test_an_untrained_model_finds_nothing_toxic(spark, known):
     assert all(0 <= row.score < 0.01 for row in found)
 
 
+def test_ngrams_take_no_more_room_in_many_parts():
+    start = np.random.default_rng(7)  # made-up words, a few of them frequent
+    hashes = ngram_scores.mix((start.zipf(1.3, 400_000) % 10**6).astype(np.uint64) + np.uint64(1))
+    first = np.arange(0, len(hashes) + 1, 400)
+    found, counts = np.unique(hashes, return_counts=True)
+    numbers = ngram_scores.Numbers(np.append(ngram_scores.NOTHING, found[counts > 2]))
+    sizes, ngrams = [], []
+    for parts in (4, 250):
+        rows = list(ngram_scores.slice_ngrams(hashes, first, 3, parts, numbers))
+        sizes.append(sum(len(x) for row in rows for x in row[3:]))
+        names = ["trie", "pairs", "ngrams", *ngram_scores._NGRAMS]
+        one, two, follow, three, times = ngram_scores.joined_ngrams(pa.table(dict(zip(names, zip(*rows), strict=True))), numbers)
+        every = np.stack([np.repeat(one, follow), np.repeat(two, follow), three, times.astype(np.uint64)])
+        ngrams.append(every[:, np.lexsort(every)])
+    assert (ngrams[0] == ngrams[1]).all() and ngrams[0][3].sum() == len(hashes)
+    assert sizes[1] < 1.5 * sizes[0]
+
+
 def test_language_model_is_exact_where_it_counts(spark, docs, texts):
     model = ngram_scores.learn(docs.where("doc_id % 3 != 0").select("text"), parts=5)
     counts = Counter()
