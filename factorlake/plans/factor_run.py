@@ -28,7 +28,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.functions.dates import date_lit, days_before
+from factorlake.functions.dates import date_key_of, date_lit, days_before
 from factorlake.functions.numeric import is_finite, is_infinite, is_missing
 from factorlake.operators.cross_section import standardize, with_sector
 from factorlake.operators.custom import CustomFactor
@@ -308,6 +308,15 @@ def range_or_history(inp: ResearchInputs, start, end):
     return (start if start is not None else lo), (end if end is not None else hi)
 
 
+def most_values(inp: ResearchInputs, start, end) -> int:
+    """No backfill of the range stores many more values than this: one for each
+    daily factor and delivered price."""
+    feed = inp.price_feed
+    if start is not None:
+        feed = feed.where(F.col("date_key").between(date_key_of(start), date_key_of(end)))
+    return len(DAILY_FACTORS) * feed.count()
+
+
 def run_backfill(inp: ResearchInputs, start, end, staging_path: str | None = None,
                  log_path: str | None = None, dry_run: bool = False) -> DataFrame:
     """Backfill a range; unless ``dry_run``, upsert into staging and log one

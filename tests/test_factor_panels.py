@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlake import entrypoints as ep
+from factorlake import session
 from factorlake.operators.custom import CustomFactor
 from factorlake.operators.factor_panel import factor_multicollinearity
 from factorlake.operators.returns import time_series_momentum
@@ -215,3 +216,17 @@ def test_the_calendar(spark, odd_dir):
     leap = rows[dt.date(2024, 2, 29)].asDict()
     assert leap["date_key"] == 20240229 and leap["day_of_week"] == 4 and not leap["is_weekend"] and leap["is_month_end"]
     assert rows[dt.date(2023, 12, 31)].day_of_week == 7 and rows[dt.date(2023, 12, 31)].is_weekend
+
+
+def test_a_larger_panel_is_dealt_out_to_more_tasks(spark, small_dir, monkeypatch):
+    name, used = "spark.sql.shuffle.partitions", []
+    before, write = spark.conf.get(name), ep.replace_date_range
+
+    def spied(panel, *others):
+        used.append(int(spark.conf.get(name)))
+        write(panel, *others)
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(ep, "replace_date_range", spied)
+    rows = ep.factor_history_panel(spark, small_dir, "2025-12-22", "2025-12-31").count()
+    assert used[0] > int(before) and used[0] * 5 >= rows > 0 and spark.conf.get(name) == before
