@@ -18,7 +18,7 @@ from factorlake.operators.custom import CustomFactor
 from factorlake.operators.factor_panel import factor_multicollinearity
 from factorlake.operators.returns import time_series_momentum
 from factorlake.operators.valuation import METRIC_COLUMNS
-from factorlake.plans import backtest, factor_run, lookback
+from factorlake.plans import backtest, factor_run, lookback, restate, sinks
 from factorlake.plans.inputs import ResearchInputs
 from factorlake.session import fresh_dir
 from tests.compare import differences
@@ -230,3 +230,17 @@ def test_a_larger_panel_is_dealt_out_to_more_tasks(spark, small_dir, monkeypatch
     monkeypatch.setattr(ep, "replace_date_range", spied)
     rows = ep.factor_history_panel(spark, small_dir, "2025-12-22", "2025-12-31").count()
     assert used[0] > int(before) and used[0] * 5 >= rows > 0 and spark.conf.get(name) == before
+
+
+def test_a_restatement_reads_the_stored_values_once(spark, small_dir, monkeypatch):
+    folder, reads = fresh_dir(spark, "restated-once"), []
+    read = sinks.stored_rows
+
+    def spied(*given):
+        reads.append(given[1])
+        return read(*given)
+
+    for module in (sinks, restate):
+        monkeypatch.setattr(module, "stored_rows", spied)
+    assert ep.restate_factor_values(spark, small_dir, SINCE, folder).count() > 0
+    assert reads == [f"{folder}/stg_factor_values"]
